@@ -32,34 +32,39 @@ def parse_object(text) -> Column:
     return F.when(one_object(text), F.try_parse_json(trim_ws(text)))
 
 
-def field_type(v, name: str) -> Column:
-    """JSON type name of a top-level field: STRING, BIGINT, DOUBLE, VOID (null) ...
+def field(v, name: str) -> Column:
+    """A top-level field of a VARIANT object as a VARIANT; null when absent."""
+    return F.try_variant_get(col_(v), f"$.{name}", "variant")
 
-    Null when the field is absent.
-    """
-    return F.schema_of_variant(F.try_variant_get(col_(v), f"$.{name}", "variant"))
 
+def json_type(f) -> Column:
+    """JSON type name of a VARIANT value: STRING, BIGINT, DOUBLE, VOID (null) ..."""
+    return F.schema_of_variant(col_(f))
 
-def string_field(v, name: str) -> Column:
-    """The field's text when it is a JSON string, else null."""
-    return F.when(field_type(v, name) == "STRING", F.try_variant_get(col_(v), f"$.{name}", "string"))
 
+def string_field(f) -> Column:
+    """The value's text when it is a JSON string, else null."""
+    f = col_(f)
+    return F.when(json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
-def number_field(v, name: str) -> Column:
-    """The field as a double when it is a JSON number, else null."""
-    return F.when(field_type(v, name).rlike(NUMERIC_TYPE),
-                  F.try_variant_get(col_(v), f"$.{name}", "double"))
 
+def number_field(f) -> Column:
+    """The value as a double when it is a JSON number, else null."""
+    f = col_(f)
+    return F.when(json_type(f).rlike(NUMERIC_TYPE), F.try_variant_get(f, "$", "double"))
 
-def number_or_numeric_text(v, name: str) -> Column:
+
+def number_or_numeric_text(f) -> Column:
     """A JSON number, or a string holding a decimal number, as a double."""
-    t = field_type(v, name)
-    s = F.try_variant_get(col_(v), f"$.{name}", "string")
-    return (F.when(t.rlike(NUMERIC_TYPE), F.try_variant_get(col_(v), f"$.{name}", "double"))
+    f = col_(f)
+    t = json_type(f)
+    s = F.try_variant_get(f, "$", "string")
+    return (F.when(t.rlike(NUMERIC_TYPE), F.try_variant_get(f, "$", "double"))
             .when((t == "STRING") & s.rlike(DECIMAL_TEXT), s.try_cast("double")))
 
 
-def whole_number_field(v, name: str) -> Column:
+def whole_number_field(f) -> Column:
     """A JSON number with no fractional part, as a bigint, else null."""
-    d = number_field(v, name)
-    return F.when(d == F.floor(d), F.try_variant_get(col_(v), f"$.{name}", "bigint"))
+    f = col_(f)
+    d = number_field(f)
+    return F.when(d == F.floor(d), F.try_variant_get(f, "$", "bigint"))

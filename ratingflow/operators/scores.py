@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import gauge_band, gauge_pct, gauge_rating
-from ratingflow.functions.json_fields import number_or_numeric_text, parse_object
+from ratingflow.functions.json_fields import field, number_or_numeric_text, parse_object
 
 USER_REPORT_COLUMNS = ["name", "member_since", "review_count", "average_stars", "useful", "image"]
 BUSINESS_REPORT_COLUMNS = ["name", "address", "city", "state", "categories", "review_count",
@@ -19,7 +19,7 @@ def score_from_payload(payload) -> F.Column:
     A JSON number or a string holding a decimal number counts; anything else
     (not one object, no field, null, 'NaN', other types) gives null.
     """
-    return number_or_numeric_text(parse_object(payload), "score")
+    return number_or_numeric_text(field(parse_object(payload), "score"))
 
 
 def parse_scores(payloads: DataFrame, column: str = "payload") -> DataFrame:
