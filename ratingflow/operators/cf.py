@@ -119,8 +119,9 @@ def train_means(train: DataFrame) -> Means:
     return Means(mu, users, businesses)
 
 
-def baseline_expr(mu: float | None):
-    mu_c = F.lit(mu).cast("double")
+def baseline_expr(mu):
+    """Bias baseline from mean_u and mean_i columns; ``mu`` is a number or a column."""
+    mu_c = mu if isinstance(mu, F.Column) else F.lit(mu).cast("double")
     return clamp(mu_c + F.coalesce(F.col("mean_u") - mu_c, F.lit(0.0))
                  + F.coalesce(F.col("mean_i") - mu_c, F.lit(0.0)))
 
@@ -135,7 +136,8 @@ def baseline_predictions(pairs: DataFrame, means: Means) -> DataFrame:
 
 
 def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
-                           k: int = DEFAULT_K, key_cols: tuple[str, ...] = ()) -> DataFrame:
+                           k: int = DEFAULT_K, key_cols: tuple[str, ...] = (),
+                           keep_position: bool = False) -> DataFrame:
     """For each pair (u, i): up to k neighbors j of i that u rated, best rank first.
 
     Pairs join the bounded neighbor list first (at most 200 rows per i), then
@@ -148,8 +150,8 @@ def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFr
                                    F.col("stars").alias("r")),
                       [*key_cols, "user_id", "neighbor_id"])
     w = Window.partitionBy(*key_cols, "user_id", "business_id").orderBy("rank")
-    return (rated.withColumn("_pos", F.row_number().over(w))
-            .where(F.col("_pos") <= k).drop("_pos"))
+    out = rated.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
+    return out if keep_position else out.drop("_pos")
 
 
 def cf_sums(contrib: DataFrame, business_means: DataFrame, key_cols: tuple[str, ...] = (),
@@ -164,7 +166,7 @@ def cf_sums(contrib: DataFrame, business_means: DataFrame, key_cols: tuple[str,
                  F.count(F.lit(1)).cast("int").alias("n_neighbors")))
 
 
-def cf_score_expr(mu: float | None):
+def cf_score_expr(mu):
     """CF score when neighbors exist, else the bias baseline; never null."""
     cf = clamp(F.col("mean_i") + F.col("s") / F.col("w"))
     return F.when(F.col("n_neighbors") > 0, cf).otherwise(baseline_expr(mu))
