@@ -81,3 +81,8 @@ def score_band_daily(payloads: DataFrame) -> DataFrame:
     return (scored.withColumn("band", band_or_unscored("score"))
             .groupBy("served_date", "band")
             .agg(F.count(F.lit(1)).alias("n_payloads"), F.avg("score").alias("mean_score")))
+
+
+def band_or_unscored_from_payload(payload_col: str = "payload") -> F.Column:
+    s = score_from_payload(payload_col)
+    return F.coalesce(gauge_band(gauge_pct(s)), F.lit("unscored"))

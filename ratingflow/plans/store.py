@@ -27,16 +27,24 @@ class TableStore:
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         return version, f"{self.root}/{name}/v={version}"
 
-    def record(self, name: str, version: str) -> None:
-        (self.spark.createDataFrame([(version,)], "version string")
+    def record(self, name: str, version: str, batch_id: int | None = None) -> None:
+        (self.spark.createDataFrame([(version, batch_id)], "version string, batch_id long")
          .coalesce(1).write.mode("append").parquet(self._log(name)))
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
+    def publish(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
         version, path = self.new_version_path(name)
         df.write.mode("errorifexists").parquet(path)
-        self.record(name, version)
+        self.record(name, version, batch_id)
         return self.spark.read.parquet(path)
 
+    def last_batch(self, name: str) -> int:
+        """Highest stream batch id applied to ``name``, or -1."""
+        try:
+            row = self.spark.read.parquet(self._log(name)).agg(F.max("batch_id")).first()
+        except Exception:  # nothing published yet
+            return -1
+        return -1 if row is None or row[0] is None else int(row[0])
+
     def current_version(self, name: str) -> str | None:
         try:
             row = self.spark.read.parquet(self._log(name)).agg(F.max("version")).first()
