@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from ratingflow.operators import boosted as B, catalog as C, cf, features as FT, hybrid as H
 from ratingflow.operators import ratings as R, scores as S
 from ratingflow.operators.evaluate import compare_to_reference, long_scores, rmse_table
+from ratingflow.plans.catalog import POSITIONS_CTE as _POSITIONS_CTE
+from ratingflow.plans.quality import MEMBER_DATE_CTE as _MEMBER_DATE_CTE
+from ratingflow.plans.recommender import RATINGS_CTE as _RATINGS_CTE
 from ratingflow.plans.recommender import CFModel
+from ratingflow.plans.recommender import cf_cte as _cf_cte
+from ratingflow.plans.recommender import similarity_cte as _similarity_cte
 from ratingflow.plans.store import TableStore
 from ratingflow.plans.workspace import materialize, run_dir
 from ratingflow.sources.tables import Tables
@@ -234,11 +239,6 @@ def score_selected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ SQL statements (DuckDB)
 
-from ratingflow.plans.catalog import POSITIONS_CTE as _POSITIONS_CTE  # noqa: E402
-from ratingflow.plans.quality import MEMBER_DATE_CTE as _MEMBER_DATE_CTE  # noqa: E402
-from ratingflow.plans.recommender import RATINGS_CTE as _RATINGS_CTE, cf_cte as _cf_cte  # noqa: E402
-from ratingflow.plans.recommender import similarity_cte as _similarity_cte  # noqa: E402
-
 _CATALOG_FEATURES_CTE = rf"""{_MEMBER_DATE_CTE},
 ucat AS (
   SELECT u.user_id, u.review_count, u.average_stars, u.useful,
