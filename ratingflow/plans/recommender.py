@@ -270,3 +270,9 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     longf = long_scores(scored, {"baseline": "baseline", "item_cf": "score"},
                         keys=("user_id", "business_id", "stars", "activity"))
     return rmse_table(longf, ("model", "activity")).select("model", "activity", "n", "rmse")
+
+
+def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate business pairs from MinHash LSH over training rater sets, with estimated Jaccard."""
+    from ratingflow.operators.minhash import approx_item_similarity as minhash_similarity
+    return minhash_similarity(R.train_rows(ratings_table(spark, data_dir)))
