@@ -12,7 +12,7 @@ from tests.conftest import data_dir, duck
 FIELDS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", "corrupt"]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_quarantine_matches_python_rules(spark, folder):
     d = data_dir(folder)
     got = {r.line_id: r.reason for r in feed.quarantine_review_feed(spark, d).collect()}
