@@ -137,18 +137,20 @@ def baseline_predictions(pairs: DataFrame, means: Means) -> DataFrame:
 
 def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
                            k: int = DEFAULT_K, key_cols: tuple[str, ...] = (),
-                           keep_position: bool = False) -> DataFrame:
+                           keep_position: bool = False, train_keyed: bool = True) -> DataFrame:
     """For each pair (u, i): up to k neighbors j of i that u rated, best rank first.
 
     Pairs join the bounded neighbor list first (at most 200 rows per i), then
     u's ratings on (user_id, neighbor_id), so fan-out never depends on how
-    many ratings a heavy user has.
+    many ratings a heavy user has.  ``train_keyed=False`` joins ratings shared
+    by every key, such as every setting of a parameter grid.
     """
     cand = pairs.join(neighbors.select(*key_cols, "business_id", "neighbor_id", "similarity", "rank"),
                       [*key_cols, "business_id"])
-    rated = cand.join(train.select(*key_cols, "user_id", F.col("business_id").alias("neighbor_id"),
+    tk = key_cols if train_keyed else ()
+    rated = cand.join(train.select(*tk, "user_id", F.col("business_id").alias("neighbor_id"),
                                    F.col("stars").alias("r")),
-                      [*key_cols, "user_id", "neighbor_id"])
+                      [*tk, "user_id", "neighbor_id"])
     w = Window.partitionBy(*key_cols, "user_id", "business_id").orderBy("rank")
     out = rated.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
     return out if keep_position else out.drop("_pos")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import is_blank, trim_ws, valid_stars
+from ratingflow.plans.workspace import shared_root
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 # 'H:M-H:M' with one or two digits per field.
@@ -27,10 +28,6 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
-def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
-    return ids.select(col).distinct().withColumn(flag, F.lit(True))
-
-
 def _unknown_count(distinct_reviews: DataFrame, catalog: DataFrame, col: str) -> DataFrame:
     """Rows whose non-null ``col`` is not in the catalog.
 
@@ -43,11 +40,23 @@ def _unknown_count(distinct_reviews: DataFrame, catalog: DataFrame, col: str) ->
 
 
 def validate_reviews(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Row counts of the twelve kinds of data problem; every issue always present."""
+    """Row counts of the twelve kinds of data problem; every issue always present.
+
+    The review log is read once.  Per-row flags (blank text, late load) are
+    computed before the shuffle, so the long text never crosses the network;
+    one grouped pass by review_id yields the distinct rows with their copy
+    counts, and that narrow table is checkpointed for the remaining counts.
+    """
     spark = reviews.sparkSession
-    d = dedupe_reviews(reviews)
+    shared_root(spark)
     stars = F.col("stars")
     late = F.col("loaded_at") > (F.col("review_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_LOAD_DAYS} DAYS"))
+    narrow = reviews.select("review_id", "user_id", "business_id", "stars", "review_date",
+                            is_blank("text").alias("_blank"), F.coalesce(late, F.lit(False)).alias("_late"))
+    d = (narrow.groupBy("review_id")
+         .agg(F.count(F.lit(1)).alias("_copies"),
+              *[F.first(c).alias(c) for c in ("user_id", "business_id", "stars", "review_date", "_blank", "_late")])
+         .checkpoint(eager=True))
     checks = {
         "null_user_id": F.col("user_id").isNull(),
         "null_business_id": F.col("business_id").isNull(),
@@ -55,34 +64,44 @@ def validate_reviews(reviews: DataFrame, users: DataFrame, businesses: DataFrame
         "stars_out_of_range": stars.isNotNull() & ~valid_stars(stars),
         "stars_not_whole": valid_stars(stars) & (stars != F.floor(stars)),
         "null_review_date": F.col("review_date").isNull(),
-        "blank_text": is_blank("text"),
-        "late_load": F.coalesce(late, F.lit(False)),
+        "blank_text": F.col("_blank"),
+        "late_load": F.col("_late"),
     }
-    counts = d.agg(*[F.sum(F.when(c, 1).otherwise(0)).alias(k) for k, c in checks.items()])
+    counts = d.agg(F.sum(F.col("_copies") - 1).alias("repeated_row"),
+                   *[F.sum(F.when(c, 1).otherwise(0)).alias(k) for k, c in checks.items()])
+    names = ["repeated_row", *checks]
     simple = counts.select(F.explode(F.map_from_arrays(
-        F.array(*[F.lit(k) for k in checks]), F.array(*[F.col(k) for k in checks]))).alias("issue", "n_rows"))
-    repeated_row = (reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("copies"))
-                    .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("n_rows"))
-                    .select(F.lit("repeated_row").alias("issue"), "n_rows"))
+        F.array(*[F.lit(k) for k in names]), F.array(*[F.col(k).cast("long") for k in names]))).alias("issue", "n_rows"))
     pairs = (d.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
              .groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
              .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_rows"))
              .select(F.lit("repeated_pair").alias("issue"), "n_rows"))
     uu = _unknown_count(d, users, "user_id").select(F.lit("unknown_user").alias("issue"), "n_rows")
     ub = _unknown_count(d, businesses, "business_id").select(F.lit("unknown_business").alias("issue"), "n_rows")
-    out = simple.unionByName(repeated_row).unionByName(pairs).unionByName(uu).unionByName(ub)
+    out = simple.unionByName(pairs).unionByName(uu).unionByName(ub)
     order = spark.createDataFrame([(i, k) for k, i in enumerate(ISSUES)], "issue string, ord int")
-    return (out.join(F.broadcast(order), "issue")
+    return (order.join(out, "issue", "left")
             .select("issue", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")))
 
 
+def _unknown_ids(distinct_reviews: DataFrame, catalog: DataFrame, col: str, flag: str) -> DataFrame:
+    """Ids used by reviews but missing from the catalog, flagged ``flag``.
+
+    The distinct ids are taken with a map-side-combined aggregate, so a hot id
+    costs one row per partition, and only the (small) set of unknown ids is
+    joined back to the reviews.
+    """
+    return (distinct_reviews.where(F.col(col).isNotNull()).select(col).distinct()
+            .join(catalog.select(col), col, "left_anti").withColumn(flag, F.lit(True)))
+
+
 def orphan_reviews(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews whose non-null user or business id is missing from its catalog."""
     d = dedupe_reviews(reviews).select("review_id", "user_id", "business_id")
-    flagged = (d.join(_known(users, "user_id", "_u"), "user_id", "left")
-               .join(_known(businesses, "business_id", "_b"), "business_id", "left"))
-    miss_u = F.col("user_id").isNotNull() & F.col("_u").isNull()
-    miss_b = F.col("business_id").isNotNull() & F.col("_b").isNull()
+    flagged = (d.join(_unknown_ids(d, users, "user_id", "_mu"), "user_id", "left")
+               .join(_unknown_ids(d, businesses, "business_id", "_mb"), "business_id", "left"))
+    miss_u = F.coalesce(F.col("_mu"), F.lit(False))
+    miss_b = F.coalesce(F.col("_mb"), F.lit(False))
     return (flagged.where(miss_u | miss_b)
             .select("review_id", "user_id", "business_id",
                     F.when(miss_u & miss_b, "both").when(miss_u, "user").otherwise("business").alias("missing")))

@@ -37,9 +37,9 @@ def tune_item_cf_table(fit: DataFrame, validation: DataFrame, ks=K_GRID, min_com
     nb = cf.similar_businesses(sim, top_k, key_cols=("min_common",))
     pairs = validation.select("user_id", "business_id", "stars").withColumn(
         "min_common", F.explode(_lits(min_commons)))
-    fit_k = fit.select("user_id", "business_id", "stars").withColumn("min_common", F.explode(_lits(min_commons)))
-    contrib = cf.neighbor_contributions(pairs.select("min_common", "user_id", "business_id"), fit_k, nb,
-                                        k=max(ks), key_cols=("min_common",), keep_position=True)
+    contrib = cf.neighbor_contributions(pairs.select("min_common", "user_id", "business_id"), fit, nb,
+                                        k=max(ks), key_cols=("min_common",), keep_position=True,
+                                        train_keyed=False)
     contrib = contrib.withColumn("k", F.explode(F.filter(_lits(ks), lambda k: k >= F.col("_pos"))))
     s = cf.cf_sums(contrib, means.businesses, extra_keys=("min_common", "k"))
     grid = pairs.withColumn("k", F.explode(_lits(ks)))
