@@ -50,7 +50,7 @@ def validate_reviews(reviews: DataFrame, users: DataFrame, businesses: DataFrame
     spark = reviews.sparkSession
     shared_root(spark)
     stars = F.col("stars")
-    late = F.col("loaded_at") > (F.col("review_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_LOAD_DAYS} DAYS"))
+    late = F.col("loaded_at") > (F.col("review_date").cast("timestamp_ntz") + F.expr(f"INTERVAL {LATE_LOAD_DAYS} DAYS"))
     narrow = reviews.select("review_id", "user_id", "business_id", "stars", "review_date",
                             is_blank("text").alias("_blank"), F.coalesce(late, F.lit(False)).alias("_late"))
     d = (narrow.groupBy("review_id")

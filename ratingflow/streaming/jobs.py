@@ -197,7 +197,8 @@ def score_band_counts_stream(spark: SparkSession, payloads_path: str, schema: St
                            S.band_or_unscored_from_payload("payload").alias("band"))
     counts = (banded.withWatermark("event_time", LATE_PAYLOADS)
               .groupBy(F.window("event_time", "1 hour"), "band").agg(F.count(F.lit(1)).alias("n_payloads"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+              .select(F.col("window.start").alias("event_start"),
+                      F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("window.end").cast("timestamp_ntz").alias("window_end"),
                       "band", "n_payloads"))
 
@@ -205,15 +206,21 @@ def score_band_counts_stream(spark: SparkSession, payloads_path: str, schema: St
         if store.last_batch("band_counts") >= batch_id:
             return
         current = (store.read("band_counts") if store.has("band_counts")
-                   else spark.createDataFrame([], BAND_COUNT_SCHEMA))
-        upd = current.join(batch.select("window_start", "band"), ["window_start", "band"], "left_anti") \
-            .unionByName(batch.select(*BAND_COUNT_COLUMNS))
+                   else spark.createDataFrame([], "event_start TIMESTAMP, " + BAND_COUNT_SCHEMA))
+        keys = ["event_start", "band"]
+        upd = (current.join(batch.select(*keys), keys, "left_anti")
+               .unionByName(batch.select(*keys, *BAND_COUNT_COLUMNS[:2], "n_payloads")))
         store.publish("band_counts", upd, batch_id)
 
     q = (counts.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return store.read("band_counts") if store.has("band_counts") else spark.createDataFrame([], BAND_COUNT_SCHEMA)
+    if not store.has("band_counts"):
+        return spark.createDataFrame([], BAND_COUNT_SCHEMA)
+    # Two event-time windows can carry the same wall-clock hour (a repeated
+    # hour when clocks go back); their counts belong to one row.
+    return (store.read("band_counts").groupBy("window_start", "window_end", "band")
+            .agg(F.sum("n_payloads").alias("n_payloads")))
 
 
 # ---------------------------------------------------------------- score requests
