@@ -6,13 +6,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ratingflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_bytes: str = "256m") -> SparkSession:
     """Create or reuse a session.
 
     Adaptive execution stays on so Spark coalesces small shuffle partitions and
     splits skewed join partitions at run time (one business may hold a tenth of
-    all reviews).  The session time zone is pinned to UTC so dates derived from
-    timestamps do not move with the machine's zone.
+    all reviews).  ``shuffle_partitions`` is the starting partition count of
+    every shuffle; on a large cluster set it high (for example a few times the
+    total cores, or input size / 256 MB) and let adaptive execution merge
+    partitions towards ``advisory_partition_bytes``.  The session time zone is
+    pinned to UTC so dates derived from timestamps do not move with the
+    machine's zone.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "ratingflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
