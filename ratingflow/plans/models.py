@@ -22,7 +22,7 @@ from ratingflow.plans.recommender import CFModel
 from ratingflow.plans.recommender import cf_cte as _cf_cte
 from ratingflow.plans.recommender import similarity_cte as _similarity_cte
 from ratingflow.plans.store import TableStore
-from ratingflow.plans.workspace import materialize, run_dir
+from ratingflow.plans.workspace import materialize, run_dir, shared_root
 from ratingflow.sources.tables import Tables
 
 MODELS = ("global_mean", "baseline", "item_cf", "boosted", "hybrid")
@@ -52,9 +52,9 @@ class RecommenderArtifacts:
         t = self.tables
         self.ratings = self.store.publish("ratings", R.build_ratings(t.reviews))
         self.train = R.train_rows(self.ratings)
-        self.cf = CFModel(self.spark, self.train)
-        self.cf.similarity = self.store.publish("similarity", self.cf.similarity)
-        self.cf.neighbors = self.store.publish("neighbors", cf.similar_businesses(self.cf.similarity))
+        sim = self.store.publish("similarity", cf.item_similarity(self.train))
+        self.cf = CFModel(self.spark, self.train, similarity=sim,
+                          neighbors=self.store.publish("neighbors", cf.similar_businesses(sim)))
         self.mu = self.cf.means.mu
         feats = FT.pair_features(_rating_rows(self.ratings), self.train, t.users, t.businesses, self.mu)
         self.features = self.store.publish("features", feats)
@@ -67,11 +67,8 @@ class RecommenderArtifacts:
     def _load(self) -> None:
         self.ratings = self.store.read("ratings")
         self.train = R.train_rows(self.ratings)
-        self.cf = CFModel.__new__(CFModel)
-        self.cf.spark, self.cf.train = self.spark, self.train
-        self.cf.means = cf.train_means(self.train)
-        self.cf.similarity = self.store.read("similarity")
-        self.cf.neighbors = self.store.read("neighbors")
+        self.cf = CFModel(self.spark, self.train, similarity=self.store.read("similarity"),
+                          neighbors=self.store.read("neighbors"))
         self.mu = self.cf.means.mu
         self.features = self.store.read("features")
         self.model_path = f"{self.root}/boosted_model"
@@ -130,7 +127,6 @@ def fit_hybrid_alpha_table(spark: SparkSession, ratings: DataFrame, t: Tables) -
 
 def artifacts(spark: SparkSession, data_dir: str) -> RecommenderArtifacts:
     """Artifacts for ``data_dir``, trained once per process and shared folder."""
-    from ratingflow.plans.workspace import shared_root
     key = (shared_root(spark), data_dir)
     if key in _BUILT:
         return RecommenderArtifacts(spark, data_dir, _BUILT[key], build=False)
@@ -188,7 +184,6 @@ def compare_models(spark: SparkSession, data_dir: str, reference: str = "item_cf
 def build_recommender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every artifact afresh, store it, and report test accuracy per model."""
     a = RecommenderArtifacts(spark, data_dir)
-    from ratingflow.plans.workspace import shared_root
     _BUILT[(shared_root(spark), data_dir)] = a.root
     return a.compare_models()
 

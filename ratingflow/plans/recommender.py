@@ -183,16 +183,22 @@ class CFModel:
 
     def __init__(self, spark: SparkSession, train: DataFrame, min_common: int = cf.DEFAULT_MIN_COMMON,
                  max_items_per_user: int = cf.DEFAULT_MAX_ITEMS_PER_USER,
-                 top_k: int = cf.DEFAULT_TOP_K_NEIGHBORS, persist_dir: str | None = None):
+                 top_k: int = cf.DEFAULT_TOP_K_NEIGHBORS, persist_dir: str | None = None,
+                 similarity: DataFrame | None = None, neighbors: DataFrame | None = None):
+        """Fit on ``train``, or wrap stored ``similarity`` and ``neighbors`` tables."""
         self.spark = spark
         self.train = train
         self.means = cf.train_means(train)
-        self.similarity = cf.item_similarity(train, min_common, max_items_per_user)
-        if persist_dir:
-            self.similarity = materialize(self.similarity, f"{persist_dir}/similarity")
-        self.neighbors = cf.similar_businesses(self.similarity, top_k)
-        if persist_dir:
-            self.neighbors = materialize(self.neighbors, f"{persist_dir}/neighbors")
+        if similarity is None:
+            similarity = cf.item_similarity(train, min_common, max_items_per_user)
+            if persist_dir:
+                similarity = materialize(similarity, f"{persist_dir}/similarity")
+        self.similarity = similarity
+        if neighbors is None:
+            neighbors = cf.similar_businesses(similarity, top_k)
+            if persist_dir:
+                neighbors = materialize(neighbors, f"{persist_dir}/neighbors")
+        self.neighbors = neighbors
 
     def predict(self, pairs: DataFrame, k: int = cf.DEFAULT_K, keep: tuple[str, ...] = ()) -> DataFrame:
         return cf.predict_item_cf(pairs, self.train, self.neighbors, self.means, k, keep)
