@@ -45,8 +45,8 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | str) ->
     return _json.read_json_arrays(spark, path, schema)
 
 
-def write_json_array(df: DataFrame, path: str, shards: int = 8, order_by: str | None = None) -> None:
-    """Write whole records as at most ``shards`` JSON array files; no rows give ``[]``."""
+def write_json_array(df: DataFrame, path: str, shards: int | None = 8, order_by: str | None = None) -> None:
+    """Write whole records as at most ``shards`` JSON array files (``None``: sized by row count)."""
     _json.write_json_arrays(df, path, shards, order_by)
 
 
@@ -75,7 +75,7 @@ def reviews_for_businesses(reviews: DataFrame, ids: Iterable[str] | DataFrame) -
     return _cohorts.reviews_for_businesses(reviews, _ids(reviews.sparkSession, ids))
 
 
-def export_cohorts(reviews: DataFrame, user_ids, business_ids, dst: str, shards: int = 1) -> DataFrame:
+def export_cohorts(reviews: DataFrame, user_ids, business_ids, dst: str, shards: int | None = None) -> DataFrame:
     """Reviews of a user cohort and of a business cohort from one snapshot, as two JSON array outputs.
 
     Returns the snapshot rows with an ``output`` column ('user_reviews' or

@@ -29,21 +29,22 @@ def write_json_arrays_job(spark: SparkSession, data_dir: str, shards: int = 8) -
 
 
 def _cards(profiles: DataFrame, positions: DataFrame, key: str, columns: list[str],
-           name: str, shards: int) -> DataFrame:
+           name: str, shards: int | None) -> DataFrame:
     cards = profiles.join(positions, key).select(*columns)
-    snapshot = materialize(cards, f"{run_dir(cards.sparkSession, name)}/table")
-    write_json_arrays(snapshot, f"{run_dir(cards.sparkSession, name)}/json", shards, order_by="position")
+    base = run_dir(cards.sparkSession, name)
+    snapshot = materialize(cards, f"{base}/table")
+    write_json_arrays(snapshot, f"{base}/json", shards, order_by="position")
     return snapshot
 
 
-def publish_user_cards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+def publish_user_cards(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
     """Every user card with its catalog position, also written as ordered JSON arrays."""
     users = Tables(spark, data_dir).users
     return _cards(C.user_profiles(users), C.positions(users, "user_id"), "user_id",
                   USER_CARD_COLUMNS, "user_cards", shards)
 
 
-def publish_business_cards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+def publish_business_cards(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
     """Every business card with its catalog position, also written as ordered JSON arrays."""
     b = Tables(spark, data_dir).businesses
     return _cards(C.business_profiles(b), C.positions(b, "business_id"), "business_id",
@@ -51,11 +52,13 @@ def publish_business_cards(spark: SparkSession, data_dir: str, shards: int = 8)
 
 
 def export_review_cohorts(spark: SparkSession, data_dir: str, user_cohort: str = "user_panel_a",
-                          business_cohort: str = "business_panel_a", shards: int = 1) -> DataFrame:
+                          business_cohort: str = "business_panel_a", shards: int | None = None) -> DataFrame:
     """Reviews of a user cohort and of a business cohort, from one snapshot, as two JSON outputs.
 
     The flagged reviews are written once as a snapshot; both outputs are
-    filtered from that snapshot, so they see the same reviews.
+    filtered from that snapshot, so they see the same reviews.  Without
+    ``shards`` each output gets one file per million reviews, so a cohort
+    holding a hot business is still written by many tasks.
     """
     t = Tables(spark, data_dir)
     reviews = t.reviews

@@ -58,14 +58,25 @@ def _frame_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"value": ["]"]})
 
 
-def write_json_arrays(df: DataFrame, path: str, shards: int = 8, order_by: str | None = None) -> None:
+# Records per file when the shard count is derived from the data.
+RECORDS_PER_FILE = 1_000_000
+
+
+def write_json_arrays(df: DataFrame, path: str, shards: int | None = 8, order_by: str | None = None,
+                      records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``df`` as at most ``shards`` files, each one JSON array of whole records.
 
+    A JSON array file is written (and later parsed) by a single task, so the
+    number of files has to grow with the data: with ``shards=None`` it is
+    derived from the row count, one file per ``records_per_file`` rows.
     With ``order_by`` the rows are range-partitioned and sorted on that column,
     so reading the files in name order gives the records in that order.
     Zero rows give a single file holding ``[]``.
     """
     spark = df.sparkSession
+    if shards is None:
+        n = df.count()
+        shards = max(1, -(-n // records_per_file))
     if df.isEmpty():
         spark.createDataFrame([("[]",)], "value string").coalesce(1).write.text(path)
         return
