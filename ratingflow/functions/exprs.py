@@ -65,9 +65,12 @@ def bucket_fold(bucket_col="bucket", folds: int = 5) -> Column:
 
 
 def gauge_pct(score) -> Column:
-    """Percent of the five-star scale, halves rounded up: floor(score*100/5 + 0.5)."""
+    """Percent of the five-star scale, halves rounded up: floor(score*100/5 + 0.5).
+
+    A score too large for an integer percent gives null instead of failing.
+    """
     s = col_(score)
-    return F.floor(s * 100.0 / 5.0 + 0.5).cast("int")
+    return F.floor(s * 100.0 / 5.0 + 0.5).try_cast("int")
 
 
 def gauge_band(pct) -> Column:

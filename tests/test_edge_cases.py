@@ -96,3 +96,9 @@ def test_gauge(spark, score, pct, band, rating):
     r = S.score_bands(df).first()
     assert (r.pct, r.band) == (pct, band)
     assert abs(r.rating - rating) < 1e-9
+
+
+def test_huge_score_does_not_fail(spark):
+    df = spark.createDataFrame([(1, '{"score": 1e300}')], "payload_id long, payload string")
+    r = S.score_bands(df).first()
+    assert r.score == 1e300 and r.pct is None and r.band is None
