@@ -108,12 +108,29 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str,
     first = s.fields[0].name
     per_file = raw.groupBy(file_col).agg(F.max(F.col("_corrupt_record").isNotNull()).alias("_bad"),
                                          F.count(first).alias("_n"))
-    bad = per_file.where(F.col("_bad") & (F.col("_n") >= 0)).select(F.col(file_col).alias("file"))
+    parse_bad = per_file.where(F.col("_bad") & (F.col("_n") >= 0)).select(F.col(file_col).alias("file"))
+    bad = parse_bad.unionByName(_files_not_starting_with_array(spark, path)).distinct()
     rows = (raw.join(bad.withColumnRenamed("file", file_col), file_col, "left_anti")
             .select(*[f.name for f in s.fields]))
     return rows, bad
 
 
+def _files_not_starting_with_array(spark: SparkSession, path: str) -> DataFrame:
+    """Files whose first non-blank character is not '[' (a lone object, for example).
+
+    The files are read as text split at '[': the first record of a file is
+    everything before its first '[', which must be blank.  Only the first
+    split of each file is kept.
+    """
+    chunks = (spark.read.option("lineSep", "[").text(path)
+              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_b"),
+                      "value")
+              .where(F.col("_b") == 0)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    first = chunks.groupBy("file").agg(F.min_by("value", "_id").alias("_head"))
+    return first.where(~F.col("_head").rlike(r"(?U)^\s*$")).select("file")
+
+
 def parse_review_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the typed review fields and the corrupt flag of each JSON-lines line.
 

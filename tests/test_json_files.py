@@ -61,9 +61,13 @@ def test_corrupt_array_files_are_reported_whole(spark):
         h.write('[{"id": "c", "n": 1},\n{"id": "d", "n": 2},\n]')  # made-up broken file
     with open(os.path.join(out, "cut.json"), "w") as h:
         h.write('[{"id": "e", "n": 1}, {"id": "f", "n"')  # made-up truncated file
+    with open(os.path.join(out, "object.json"), "w") as h:
+        h.write(' {"id": "g", "n": 1, "nested": {"a": "[x]", "b": 2}}')  # made-up object, not an array
+    with open(os.path.join(out, "spaced.json"), "w") as h:
+        h.write('\n  [ {"id": "h", "text": "[not a start]"} ]\n')
     rows, bad = read_json_arrays(spark, out, SCHEMA)
-    assert sorted(r.id for r in rows.collect()) == ["a", "b"]
-    assert sorted(os.path.basename(r.file) for r in bad.collect()) == ["cut.json", "trailing.json"]
+    assert sorted(r.id for r in rows.collect()) == ["a", "b", "h"]
+    assert sorted(os.path.basename(r.file) for r in bad.collect()) == ["cut.json", "object.json", "trailing.json"]
 
 
 def test_review_lines_are_numbered_per_file(spark):
