@@ -44,30 +44,45 @@ def source(spark: SparkSession, path: str, schema: StructType, max_files: int |
 
 # ---------------------------------------------------------------- rating stats
 
-ACCEPTED_SCHEMA = "review_id STRING, business_id STRING, stars DOUBLE, loaded_at TIMESTAMP_NTZ"
+STATS_SCHEMA = "business_id STRING, n_reviews BIGINT, sum_stars DOUBLE, last_loaded_at TIMESTAMP_NTZ"
+# How far behind the newest load time a new review may still arrive.  Copies
+# of a review share its loaded_at, so a copy later than this is late data and
+# is dropped -- which is what a copy should be.
+MAX_LOAD_DISORDER = "1 day"
 
 
 def business_rating_stats_stream(spark: SparkSession, reviews_path: str, schema: StructType, root: str,
-                                 max_files: int | None = None) -> DataFrame:
+                                 max_files: int | None = None, max_disorder: str = MAX_LOAD_DISORDER) -> DataFrame:
     """Per-business review count, mean stars and latest load time, each review counted once.
 
-    Each batch keeps the reviews with a business and valid stars whose
-    review_id was not accepted by an earlier batch, and commits them.  The
-    statistics are an aggregate over the accepted reviews.
+    The stream is de-duplicated by review_id within a watermark on
+    ``loaded_at`` (state stays bounded), then aggregated per business in
+    update mode.  Each batch's updated running totals replace those keys in
+    a versioned table tagged with the batch id, so a replayed batch is skipped.
     """
-    log = BatchLog(spark, f"{root}/sink")
+    store = TableStore(spark, f"{root}/store")
+    stream = (source(spark, reviews_path, schema, max_files)
+              .where(F.col("business_id").isNotNull() & valid_stars("stars"))
+              .withColumn("_event", F.col("loaded_at").cast("timestamp"))
+              .withWatermark("_event", max_disorder)
+              .dropDuplicatesWithinWatermark(["review_id"])
+              .groupBy("business_id")
+              .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("sum_stars"),
+                   F.max("loaded_at").alias("last_loaded_at")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cand = (batch.where(F.col("business_id").isNotNull() & valid_stars("stars"))
-                .select("review_id", "business_id", "stars", "loaded_at").dropDuplicates(["review_id"]))
-        seen = log.read("accepted", ACCEPTED_SCHEMA).select("review_id")
-        log.write("accepted", cand.join(seen, "review_id", "left_anti"), batch_id)
-
-    run_available(source(spark, reviews_path, schema, max_files), process, f"{root}/checkpoint",
-                  "business_rating_stats")
-    return (log.read("accepted", ACCEPTED_SCHEMA).groupBy("business_id")
-            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars"),
-                 F.max("loaded_at").alias("last_loaded_at")))
+        if store.last_batch("stats") >= batch_id:
+            return
+        current = store.read("stats") if store.has("stats") else spark.createDataFrame([], STATS_SCHEMA)
+        upd = current.join(batch.select("business_id"), "business_id", "left_anti").unionByName(batch)
+        store.publish("stats", upd, batch_id)
+
+    q = (stream.writeStream.outputMode("update").foreachBatch(process)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    stats = store.read("stats") if store.has("stats") else spark.createDataFrame([], STATS_SCHEMA)
+    return stats.select("business_id", "n_reviews", (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars"),
+                        "last_loaded_at")
 
 
 # ---------------------------------------------------------------- feed ingest
