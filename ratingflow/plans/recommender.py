@@ -204,7 +204,8 @@ class CFModel:
         return cf.predict_item_cf(pairs, self.train, self.neighbors, self.means, k, keep)
 
 
-def _train_from_dir(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
+def _train_from_dir(spark: SparkSession, data_dir: str, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """(training rows, all ratings) of a data folder, the ratings written once under ``scratch``."""
     ratings = materialize(ratings_table(spark, data_dir), f"{scratch}/ratings")
     return R.train_rows(ratings), ratings
 
