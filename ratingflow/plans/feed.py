@@ -25,40 +25,40 @@ def merged_reviews_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.merge_reviews(t.reviews, latest)
 
 
-def parsed_feed_files(spark: SparkSession, feed_root: str, arrivals: DataFrame) -> DataFrame:
+def parsed_feed_files(spark: SparkSession, feed_root: str, arrivals: DataFrame,
+                      file_column: str | None = None) -> DataFrame:
     """Feed files read with the declared review schema, joined to their arrival record.
 
     ``arrivals`` holds (feed_file, line_no, line_id, arrived_at) for every
-    landed line; file paths are relative to ``feed_root``.
+    landed line; file names are as ``read_review_lines`` gives them.
     """
-    lines = read_review_lines(spark, feed_root)
+    lines = read_review_lines(spark, feed_root, file_column)
     return FD.with_reason(lines.join(arrivals, ["feed_file", "line_no"]))
 
 
 def ingest_feed_files(spark: SparkSession, dump: DataFrame, feed_root: str, arrivals: DataFrame,
-                      store: TableStore) -> DataFrame:
+                      store: TableStore, file_column: str | None = None) -> DataFrame:
     """Land feed files: quarantine bad lines, upsert valid reviews, publish both tables.
 
     Both tables are published as new versions in ``store``; a stopped run
     leaves the previous versions current, and a rerun on the same input
     publishes an identical table.
     """
-    parsed = parsed_feed_files(spark, feed_root, arrivals)
+    parsed = parsed_feed_files(spark, feed_root, arrivals, file_column)
     store.publish("feed_quarantine", FD.quarantine(parsed))
     merged = FD.merge_reviews(dump, FD.latest_versions(FD.feed_versions(parsed)))
     return store.publish("reviews_merged", merged)
 
 
-def convert_jsonl_to_arrays(spark: SparkSession, src_root: str, dst: str,
-                            shards: int = 8) -> tuple[DataFrame, DataFrame]:
+def convert_jsonl_to_arrays(spark: SparkSession, src_root: str, dst: str, shards: int = 8,
+                            file_column: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Rewrite JSON-lines review files as JSON array files.
 
     Lines that are one JSON object are written as whole review records; the
     others are returned as rejected (feed_file, line_no).  Returns the records
     read back from the written files and the rejected lines.
     """
-    lines = read_review_lines(spark, src_root)
-    staged = lines.checkpoint(eager=True)
+    staged = read_review_lines(spark, src_root, file_column)
     write_json_arrays(staged.where(~F.col("corrupt")).select(*REVIEW_LINE_FIELDS), dst, shards)
     rows, _bad = read_json_arrays(spark, dst, REVIEW_LINE_SCHEMA)
     rejected = staged.where(F.col("corrupt")).select("feed_file", "line_no")

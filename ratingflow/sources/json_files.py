@@ -162,20 +162,27 @@ def parse_review_line(df: DataFrame, line_col: str = "line") -> DataFrame:
         (~F.col("_ok")).alias("corrupt")).checkpoint(eager=True)
 
 
-def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, root: str, file_column: str | None = None) -> DataFrame:
     """Every line of the text files under ``root`` with its file and 1-based line number.
 
     Files are read split by split.  Within a split the rows keep file order,
     so a row's index in its split is its ``monotonically_increasing_id``
     minus the smallest id of the split; a per-split count table then gives
     each split's offset in its file.  Only that small table is aggregated.
+
+    ``feed_file`` is the file's path relative to ``root``.  When the files
+    sit in Hive-style folders ``<file_column>=<name>/`` (one file each), the
+    folder value is the file name instead.
     """
     base = root.rstrip("/")
     shared_root(spark)
-    text = (spark.read.option("recursiveFileLookup", True).text(base)
-            .select(F.col("value").alias("line"),
-                    F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_block"))
+    reader = spark.read if file_column else spark.read.option("recursiveFileLookup", True)
+    raw = reader.text(base)
+    name = F.col(file_column) if file_column else None
+    text = (raw.select(F.col("value").alias("line"),
+                       F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       *([name.cast("string").alias("_name")] if file_column else []))
             .withColumn("_id", F.monotonically_increasing_id())
             .checkpoint(eager=True))
     blocks = text.groupBy("_path", "_block").agg(F.min("_id").alias("_first"),
@@ -183,8 +190,9 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_path", "_block", "_first",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    feed_file = F.col("_name") if file_column else relative_path(F.col("_path"), base)
     return (text.join(blocks, ["_path", "_block"])
-            .select(relative_path(F.col("_path"), base).alias("feed_file"),
+            .select(feed_file.alias("feed_file"),
                     (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
                     "line"))
 
@@ -195,9 +203,10 @@ def relative_path(path_col, base: str):
     return F.regexp_replace(path_col, r"^.*?" + re.escape(tail) + "/", "")
 
 
-def read_review_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_review_lines(spark: SparkSession, root: str, file_column: str | None = None) -> DataFrame:
     """Review records of the JSON-lines files under ``root``, one row per line.
 
     Columns: feed_file, line_no, the declared review fields and ``corrupt``.
+    See ``numbered_lines`` for ``file_column``.
     """
-    return parse_review_line(numbered_lines(spark, root)).drop("line")
+    return parse_review_line(numbered_lines(spark, root, file_column)).drop("line")
