@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import feed as FD
 from ratingflow.plans.store import TableStore
-from ratingflow.plans.workspace import run_dir
 from ratingflow.sources.json_files import (REVIEW_LINE_FIELDS, REVIEW_LINE_SCHEMA, read_json_arrays,
                                            read_review_lines, write_json_arrays)
 from ratingflow.sources.tables import Tables
@@ -63,7 +62,3 @@ def convert_jsonl_to_arrays(spark: SparkSession, src_root: str, dst: str, shards
     rows, _bad = read_json_arrays(spark, dst, REVIEW_LINE_SCHEMA)
     rejected = staged.where(F.col("corrupt")).select("feed_file", "line_no")
     return rows, rejected
-
-
-def refresh_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, run_dir(spark, "feed_store"))
