@@ -42,3 +42,28 @@ CASES = [
 def test_matches_sql(spark, folder, name, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def test_paginate_businesses_with_prefix(spark, sf01):
+    sql = """
+    WITH m AS (SELECT business_id AS id, row_number() OVER (ORDER BY business_id) - 1 AS pos
+               FROM businesses WHERE starts_with(business_id, 'A')),
+    t AS (SELECT count(*) AS n FROM m)
+    SELECT id, CAST(pos // 3 + 1 AS BIGINT) AS page, CAST(pos % 3 + 1 AS INT) AS slot,
+           (pos // 3 + 1) * 3 < n AS has_more FROM m CROSS JOIN t"""
+    assert_same_rows(cat.paginate_catalog(spark, sf01, kind="business", prefix="A", size=3), duck(sf01), sql)
+
+
+def test_browse_second_page(spark, sf01):
+    sql = """
+    WITH m AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS pos FROM users
+               WHERE starts_with(user_id, 'a'))
+    SELECT user_id, CAST(pos - 10 + 1 AS INT) AS slot, (SELECT count(*) FROM m) > 20 AS has_more
+    FROM m WHERE pos >= 10 AND pos < 20"""
+    assert_same_rows(cat.browse_user_ids(spark, sf01, page=2), duck(sf01), sql)
+
+
+@pytest.mark.parametrize("cohort", ["user_panel_b", "user_panel_c", "no_such_cohort"])
+def test_other_user_cohorts(spark, sf01, cohort):
+    assert_same_rows(q.reviews_for_users(spark, sf01, cohort), duck(sf01),
+                     q.REVIEWS_FOR_USERS_SQL.replace("user_panel_a", cohort))
