@@ -29,26 +29,28 @@ def write_json_arrays_job(spark: SparkSession, data_dir: str, shards: int = 8) -
 
 
 def _cards(profiles: DataFrame, positions: DataFrame, key: str, columns: list[str],
-           name: str, shards: int | None) -> DataFrame:
+           name: str, shards: int | None, out: str | None) -> DataFrame:
     cards = profiles.join(positions, key).select(*columns)
-    base = run_dir(cards.sparkSession, name)
+    base = out or run_dir(cards.sparkSession, name)
     snapshot = materialize(cards, f"{base}/table")
     write_json_arrays(snapshot, f"{base}/json", shards, order_by="position")
     return snapshot
 
 
-def publish_user_cards(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
-    """Every user card with its catalog position, also written as ordered JSON arrays."""
+def publish_user_cards(spark: SparkSession, data_dir: str, shards: int | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Every user card with its catalog position, also written as ordered JSON arrays under ``out/json``."""
     users = Tables(spark, data_dir).users
     return _cards(C.user_profiles(users), C.positions(users, "user_id"), "user_id",
-                  USER_CARD_COLUMNS, "user_cards", shards)
+                  USER_CARD_COLUMNS, "user_cards", shards, out)
 
 
-def publish_business_cards(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
-    """Every business card with its catalog position, also written as ordered JSON arrays."""
+def publish_business_cards(spark: SparkSession, data_dir: str, shards: int | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Every business card with its catalog position, also written as ordered JSON arrays under ``out/json``."""
     b = Tables(spark, data_dir).businesses
     return _cards(C.business_profiles(b), C.positions(b, "business_id"), "business_id",
-                  BUSINESS_CARD_COLUMNS, "business_cards", shards)
+                  BUSINESS_CARD_COLUMNS, "business_cards", shards, out)
 
 
 def export_review_cohorts(spark: SparkSession, data_dir: str, user_cohort: str = "user_panel_a",
@@ -72,10 +74,10 @@ def export_review_cohorts(spark: SparkSession, data_dir: str, user_cohort: str =
     return snap.select(F.explode("outputs").alias("output"), *reviews.columns)
 
 
-def export_rating_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write train and test ratings as JSON-lines folders and read them back."""
+def export_rating_splits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write train and test ratings as JSON-lines folders (``split=train``, ``split=test``) and read them back."""
     ratings = R.build_ratings(Tables(spark, data_dir).reviews)
-    out = run_dir(spark, "rating_splits")
+    out = out or run_dir(spark, "rating_splits")
     (ratings.select("user_id", "business_id", "stars", "review_date", "split")
      .write.partitionBy("split").options(**JSON_OPTIONS).json(out))
     return (spark.read.schema("user_id STRING, business_id STRING, stars DOUBLE, review_date DATE")
@@ -83,11 +85,11 @@ def export_rating_splits(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_id", "business_id", "stars", "review_date", F.col("split").cast("string")))
 
 
-def render_score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score page content for every served score, also written as one JSON record per page."""
+def render_score_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Score page content for every served score, also written as one JSON record per page under ``out/json``."""
     t = Tables(spark, data_dir)
     pages = S.score_pages(t.score_payloads, t.users, t.businesses)
-    base = run_dir(spark, "score_pages")
+    base = out or run_dir(spark, "score_pages")
     snap = materialize(pages, f"{base}/table")
     snap.write.options(**JSON_OPTIONS).json(f"{base}/json")
     return snap
