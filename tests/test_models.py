@@ -99,3 +99,39 @@ def test_score_selected_pairs(spark, art):
     for r in rows:
         assert 1 <= r.score <= 5
         assert r.pct == math.floor(r.score * 100 / 5 + 0.5)
+
+
+def test_test_labels_never_reach_features(spark):
+    from ratingflow.operators import features as FT, ratings as R
+    d = data_dir("sf0.01")
+    users = spark.read.parquet(f"{d}/users.parquet")
+    businesses = spark.read.parquet(f"{d}/businesses.parquet")
+    ratings = R.build_ratings(spark.read.parquet(f"{d}/reviews.parquet")).cache()
+    flipped = ratings.withColumn("stars", F.when(F.col("split") == "test", 6.0 - F.col("stars"))
+                                 .otherwise(F.col("stars")))
+    cols = ["user_id", "business_id", "split", *FT.FEATURE_COLUMNS]
+
+    def feats(r):
+        train = R.train_rows(r)
+        mu = train.agg(F.avg("stars")).first()[0]
+        rows = r.select("user_id", "business_id", "stars", "bucket", "split")
+        return sorted(tuple(x) for x in FT.pair_features(rows, train, users, businesses, mu).select(*cols).collect())
+
+    assert feats(ratings) == feats(flipped)
+
+
+def test_own_label_is_left_out(spark):
+    from ratingflow.operators import features as FT
+    # Made-up ratings of one user: the training row in a fold must not count itself.
+    rows = [("u", f"b{i}", float(1 + i % 5), f"{i:02x}", "train") for i in range(0x33, 0x33 + 10)]
+    df = spark.createDataFrame(rows, "user_id string, business_id string, stars double, bucket string, split string")
+    empty = spark.createDataFrame([], "user_id string, member_since string, review_count bigint, "
+                                      "average_stars double, useful bigint")
+    ebiz = spark.createDataFrame([], "business_id string, review_count bigint, stars double, categories string, "
+                                     "hours struct<Saturday:string>")
+    got = {r.business_id: r for r in FT.pair_features(df, df, empty, ebiz, 3.0).collect()}
+    for b, stars, bucket, *_ in [(r[1], r[2], r[3]) for r in rows]:
+        fold = int(bucket, 16) % 5
+        others = [s for (_u, _b, s, bk, _sp) in rows if int(bk, 16) % 5 != fold]
+        assert got[b].u_n == len(others)
+        assert abs(got[b].u_mean - sum(others) / len(others)) < 1e-9
