@@ -14,7 +14,7 @@ DEDUPE_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
 
 VALIDATE_REVIEWS_SQL = r"""
 WITH d AS (SELECT DISTINCT * FROM reviews)
-SELECT 'repeated_row' AS issue, (SELECT count(*) FROM reviews) - (SELECT count(*) FROM d) AS n_rows
+SELECT 'repeated_row' AS issue, CAST((SELECT count(*) FROM reviews) - (SELECT count(*) FROM d) AS BIGINT) AS n_rows
 UNION ALL SELECT 'null_user_id', count(*) FILTER (WHERE user_id IS NULL) FROM d
 UNION ALL SELECT 'null_business_id', count(*) FILTER (WHERE business_id IS NULL) FROM d
 UNION ALL SELECT 'null_stars', count(*) FILTER (WHERE stars IS NULL) FROM d
@@ -28,7 +28,7 @@ UNION ALL SELECT 'unknown_user', count(*) FILTER (WHERE user_id IS NOT NULL
 UNION ALL SELECT 'unknown_business', count(*) FILTER (WHERE business_id IS NOT NULL
           AND business_id NOT IN (SELECT business_id FROM businesses)) FROM d
 UNION ALL SELECT 'late_load', count(*) FILTER (WHERE loaded_at > CAST(review_date AS TIMESTAMP) + INTERVAL 30 DAY) FROM d
-UNION ALL SELECT 'repeated_pair', coalesce(sum(n - 1), 0) FROM (
+UNION ALL SELECT 'repeated_pair', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
   SELECT count(*) AS n FROM d WHERE user_id IS NOT NULL AND business_id IS NOT NULL
   GROUP BY user_id, business_id) p"""
 
