@@ -19,7 +19,7 @@ def reviews_with_key_in(reviews: DataFrame, ids: DataFrame, key: str) -> DataFra
     its measured size is small and otherwise shuffles; adaptive execution
     splits the partition of a hot business if it is skewed.
     """
-    return reviews.join(ids.withColumnRenamed("id", key), key, "left_semi")
+    return reviews.join(ids.withColumnRenamed("id", key), key, "left_semi").select(*reviews.columns)
 
 
 def reviews_for_users(reviews: DataFrame, ids: DataFrame) -> DataFrame:
