@@ -1,0 +1 @@
+"""Column expressions shared by the operators: clamping, display text, JSON field typing, gauge values."""

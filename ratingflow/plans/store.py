@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +42,14 @@ class TableStore:
         """Highest stream batch id applied to ``name``, or -1."""
         try:
             row = self.spark.read.parquet(self._log(name)).agg(F.max("batch_id")).first()
-        except Exception:  # nothing published yet
+        except AnalysisException:  # nothing published yet
             return -1
         return -1 if row is None or row[0] is None else int(row[0])
 
     def current_version(self, name: str) -> str | None:
         try:
             row = self.spark.read.parquet(self._log(name)).agg(F.max("version")).first()
-        except Exception:  # no version logged yet
+        except AnalysisException:  # no version logged yet
             return None
         return row[0] if row else None
 

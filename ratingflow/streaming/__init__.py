@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpoints and exactly-once foreachBatch sinks."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +29,7 @@ class BatchLog:
     def _commits(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._log(name))
-        except Exception:  # nothing committed yet
+        except AnalysisException:  # nothing committed yet
             return None
 
     def committed(self, name: str, batch_id: int) -> bool:
