@@ -9,6 +9,8 @@ input is cut into batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -144,6 +146,14 @@ def _upsert_versions(current: DataFrame, arriving: DataFrame) -> DataFrame:
                     "v.arrived_at", "v.line_id"))
 
 
+# The dump stream runs before the feed stream; tags order their batches in one store.
+DUMP_STREAM, FEED_STREAM = 0, 1
+
+
+def _batch_tag(stream: int, batch_id: int) -> int:
+    return (stream << 40) + batch_id
+
+
 def ratings_upsert_stream(spark: SparkSession, reviews_path: str, reviews_schema: StructType,
                           feed_path: str, feed_schema: StructType, root: str,
                           max_files: int | None = None) -> DataFrame:
@@ -163,7 +173,8 @@ def ratings_upsert_stream(spark: SparkSession, reviews_path: str, reviews_schema
         ratings = (store.read("ratings") if store.has("ratings")
                    else spark.createDataFrame([], "user_id string, business_id string, stars double, "
                                               "review_date date, review_id string, bucket string, split string"))
-        arriving = materialize(arriving, f"{root}/arriving/{batch_tag}")
+        # A replayed batch writes a fresh folder; an unfinished one is never read.
+        arriving = materialize(arriving, f"{root}/arriving/{batch_tag}-{uuid.uuid4().hex[:8]}")
         touched = touched_pairs(versions, arriving)
         new_versions = _upsert_versions(versions, arriving)
         v_path = store.publish("versions", new_versions, batch_tag)
@@ -175,13 +186,13 @@ def ratings_upsert_stream(spark: SparkSession, reviews_path: str, reviews_schema
         rows = batch.select("review_id", "user_id", "business_id", "stars", "review_date",
                             F.lit(0).alias("kind"), F.col("loaded_at").alias("arrived_at"),
                             F.lit(None).cast("long").alias("line_id"))
-        apply(rows, batch_id * 2)
+        apply(rows, _batch_tag(DUMP_STREAM, batch_id))
 
     def feed_batch(batch: DataFrame, batch_id: int) -> None:
         v = FD.feed_versions(FD.parse_feed(batch))
         rows = v.select("review_id", "user_id", "business_id", "stars", "review_date",
                         F.lit(1).alias("kind"), "arrived_at", "line_id")
-        apply(rows, 1_000_000_000 + batch_id)
+        apply(rows, _batch_tag(FEED_STREAM, batch_id))
 
     run_available(source(spark, reviews_path, reviews_schema, max_files), dump_batch,
                   f"{root}/checkpoint_reviews", "ratings_from_reviews")
@@ -249,8 +260,9 @@ def score_requests_stream(spark: SparkSession, requests_path: str, schema: Struc
                           max_files: int | None = None) -> DataFrame:
     """Answer score requests as they arrive against catalogs and a CF model fixed beforehand."""
     log = BatchLog(spark, f"{root}/sink")
-    up = materialize(C.positions(users, "user_id"), f"{root}/user_positions")
-    bp = materialize(C.positions(businesses, "business_id"), f"{root}/business_positions")
+    run = uuid.uuid4().hex[:8]  # a restart with the same root takes new folders
+    up = materialize(C.positions(users, "user_id"), f"{root}/user_positions-{run}")
+    bp = materialize(C.positions(businesses, "business_id"), f"{root}/business_positions-{run}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         resolved = C.resolve_pairs(batch, up, bp).select("request_id", "user_id", "business_id")
