@@ -17,7 +17,11 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A data folder under TEST_DATA_DIR; the small ``odd`` copy is optional."""
+    path = os.path.join(data_root(), name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
