@@ -41,3 +41,23 @@ def user_category_preferences(train: DataFrame, businesses: DataFrame) -> DataFr
     return (per.join(user_mean, "user_id")
             .select("user_id", "category", "n_ratings", "mean_stars",
                     (F.col("mean_stars") - F.col("_user_mean")).alias("lift")))
+
+
+def neighbor_report(similarity: DataFrame, neighbors: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
+    """Each business's k best neighbors with both names and the number of shared raters.
+
+    ``similarity`` holds each unordered pair once (business_id < neighbor_id);
+    the shared-rater count is joined back for both directions of a neighbor
+    edge.  Names come from the catalog; unknown businesses get a null name.
+    """
+    n_common = similarity.select(F.least("business_id", "neighbor_id").alias("_a"),
+                                 F.greatest("business_id", "neighbor_id").alias("_b"), "n_common")
+    names = businesses.select("business_id", "name")
+    top = neighbors.where(F.col("rank") <= k)
+    return (top.join(n_common, (F.least(top.business_id, top.neighbor_id) == F.col("_a"))
+                     & (F.greatest(top.business_id, top.neighbor_id) == F.col("_b")))
+            .join(names.withColumnRenamed("name", "business_name"), "business_id", "left")
+            .join(names.select(F.col("business_id").alias("neighbor_id"), F.col("name").alias("neighbor_name")),
+                  "neighbor_id", "left")
+            .select("business_id", "business_name", "rank", "neighbor_id", "neighbor_name", "similarity",
+                    "n_common"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.operators import insights as I, ratings as R
+from ratingflow.operators import cf, insights as I, ratings as R
 from ratingflow.plans.quality import CATEGORIES_CTE
-from ratingflow.plans.recommender import RATINGS_CTE
+from ratingflow.plans.recommender import RATINGS_CTE, similarity_cte
 from ratingflow.sources.tables import Tables
 
 BUSINESS_RATING_TREND_SQL = """
@@ -28,6 +28,16 @@ SELECT p.user_id, p.category, p.n_ratings, p.mean_stars, p.mean_stars - um.user_
 FROM p JOIN um USING (user_id)"""
 
 
+NEIGHBOR_REPORT_SQL = f"""WITH {RATINGS_CTE},{similarity_cte()}
+SELECT nb.business_id, b.name AS business_name, nb.rank, nb.neighbor_id, n.name AS neighbor_name,
+       nb.similarity, s.n_common
+FROM nb JOIN sim s ON s.business_id = least(nb.business_id, nb.neighbor_id)
+                  AND s.neighbor_id = greatest(nb.business_id, nb.neighbor_id)
+LEFT JOIN businesses b ON b.business_id = nb.business_id
+LEFT JOIN businesses n ON n.business_id = nb.neighbor_id
+WHERE nb.rank <= 10"""
+
+
 def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-month review count and mean stars per business, with the change."""
     return I.business_rating_trend(Tables(spark, data_dir).reviews)
@@ -37,3 +47,10 @@ def user_category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and category: training ratings, mean stars and lift over the user's mean."""
     t = Tables(spark, data_dir)
     return I.user_category_preferences(R.train_rows(R.build_ratings(t.reviews)), t.businesses)
+
+
+def neighbor_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each business's k best neighbors by item similarity, with names and shared raters."""
+    t = Tables(spark, data_dir)
+    sim = cf.item_similarity(R.train_rows(R.build_ratings(t.reviews)))
+    return I.neighbor_report(sim, cf.similar_businesses(sim), t.businesses, k)

@@ -11,6 +11,7 @@ from tests.conftest import data_dir, duck
 CASES = [
     ("business_rating_trend", insights.business_rating_trend, insights.BUSINESS_RATING_TREND_SQL),
     ("user_category_preferences", insights.user_category_preferences, insights.USER_CATEGORY_PREFERENCES_SQL),
+    ("neighbor_report", insights.neighbor_report, insights.NEIGHBOR_REPORT_SQL),
 ]
 
 

@@ -20,7 +20,7 @@ JOBS = [recommender.build_ratings, recommender.item_similarity, recommender.simi
         quality.reviews_for_users, quality.approx_distinct_reviewers, quality.approx_star_quantiles,
         models.user_features, models.business_features, models.pair_features,
         models.score_requests_item_cf, tuning.tune_item_cf, insights.business_rating_trend,
-        insights.user_category_preferences]
+        insights.user_category_preferences, insights.neighbor_report]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
