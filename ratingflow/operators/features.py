@@ -106,17 +106,21 @@ def pair_features(rows: DataFrame, train: DataFrame, users: DataFrame, businesse
     if statistics_target is not None:
         target = statistics_target
     base = rows.withColumn("fold", fold).withColumn("target", target)
-    us = out_of_fold_stats(train, "user_id", "u_")
-    bs = out_of_fold_stats(train, "business_id", "b_")
-    uc = user_catalog_features(users, as_of)
-    bc = business_catalog_features(businesses)
-    j = (base.join(us, ["user_id", "target"], "left").join(bs, ["business_id", "target"], "left")
-         .join(uc.select("user_id", F.col("review_count").alias("u_review_count"),
-                         F.col("average_stars").alias("u_average_stars"), F.col("useful").alias("u_useful"),
-                         F.col("days_member").alias("u_days_member")), "user_id", "left")
-         .join(bc.select("business_id", F.col("review_count").alias("b_review_count"),
-                         F.col("stars").alias("b_stars"), F.col("n_categories").alias("b_n_categories"),
-                         F.col("has_saturday_hours").alias("b_has_saturday")), "business_id", "left"))
+    # Statistics and catalog fields are combined per (id, target) first --
+    # small tables, one row per id and target -- so the rating rows take one
+    # join per side instead of two.
+    targets = F.explode(F.array(*[F.lit(t) for t in [ALL_TRAIN, *range(FOLDS)]]))
+    uc = user_catalog_features(users, as_of).select(
+        "user_id", F.col("review_count").alias("u_review_count"), F.col("average_stars").alias("u_average_stars"),
+        F.col("useful").alias("u_useful"), F.col("days_member").alias("u_days_member"))
+    bc = business_catalog_features(businesses).select(
+        "business_id", F.col("review_count").alias("b_review_count"), F.col("stars").alias("b_stars"),
+        F.col("n_categories").alias("b_n_categories"), F.col("has_saturday_hours").alias("b_has_saturday"))
+    uside = out_of_fold_stats(train, "user_id", "u_").join(uc.withColumn("target", targets),
+                                                            ["user_id", "target"], "full")
+    bside = out_of_fold_stats(train, "business_id", "b_").join(bc.withColumn("target", targets),
+                                                                ["business_id", "target"], "full")
+    j = base.join(uside, ["user_id", "target"], "left").join(bside, ["business_id", "target"], "left")
     m = F.lit(float(mu) if mu is not None else 0.0)
     zero_l = F.lit(0).cast("long")
     filled = {
