@@ -76,6 +76,11 @@ def search_businesses(businesses: DataFrame, prefix: str = "a", column: str = "b
     return search_prefix(businesses, prefix, column).select(column)
 
 
+def _shuffle_partitions(spark) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def positions(ids: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
     """Zero-based position of every id in ascending byte order, computed in parallel.
 
@@ -88,7 +93,7 @@ def positions(ids: DataFrame, id_col: str, partitions: int | None = None) -> Dat
     """
     spark = ids.sparkSession
     shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(spark)
     ranged = (ids.select(F.col(id_col).alias("id"))
               .repartitionByRange(n, "id").sortWithinPartitions("id")
               .withColumn("_mid", F.monotonically_increasing_id())
