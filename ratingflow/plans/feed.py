@@ -32,7 +32,9 @@ def parsed_feed_files(spark: SparkSession, feed_root: str, arrivals: DataFrame,
     landed line; file names are as ``read_review_lines`` gives them.
     """
     lines = read_review_lines(spark, feed_root, file_column)
-    return FD.with_reason(lines.join(arrivals, ["feed_file", "line_no"]))
+    # A line with no arrival record is kept (its arrival is unknown and ranks
+    # below any recorded one) rather than lost.
+    return FD.with_reason(lines.join(arrivals, ["feed_file", "line_no"], "left"))
 
 
 def ingest_feed_files(spark: SparkSession, dump: DataFrame, feed_root: str, arrivals: DataFrame,
