@@ -20,7 +20,8 @@ SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_LOWER = _BYTE[_LOWER]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -57,8 +58,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return run(int(_BASE)), run(pow(int(_BASE), -1, 2**64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every word, in order; ASCII letters count as lower case.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every word, in order; with ``lower``, ASCII letters count as lower case.
 
     A word's hash is a polynomial in its bytes modulo 2**64, taken from one
     running sum over the whole piece.
@@ -75,7 +76,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     powers, inverse = _powers(1 << max(20, int(len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * powers[:len(data)], out=sums[1:])
+    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * powers[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return hashes, np.searchsorted(offsets, starts, "right") - 1
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm.arrow_text import shingles, text_pieces, word_hashes
+from ratingflow.llm.arrow_text import mix, shingles, text_pieces, word_hashes
 from ratingflow.llm.tables import WORD, stored
 from ratingflow.sources.tables import load
 
@@ -68,6 +68,10 @@ def find_seeds(docs: DataFrame, text: str, key: str) -> DataFrame:
                 hashes, rows = word_hashes(data, offsets)
                 runs, at = shingles(hashes, rows, SEED_WORDS)
                 if len(runs):
+                    # In one word said over and over all runs are equal; their number tells them apart.
+                    new = np.concatenate([[True], (runs[1:] != runs[:-1]) | (rows[at[1:]] != rows[at[:-1]])])
+                    number = np.arange(len(runs)) - np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
+                    runs = np.where(new, runs, mix(runs + number.astype(np.uint64)))
                     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
                     picked = seed_places(runs, rows[at])
                     at = at[picked]
