@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ratingflow.llm.arrow_text import text_pieces
 from ratingflow.sources.tables import load
 
-UNITS = 8
+UNITS = 4
 #: Training windows per language, and bytes in each.
 SAMPLE_WINDOWS, WINDOW_BYTES = 1_500, 80
 STEPS, BATCH, RATE = 300, 128, 0.02
@@ -43,13 +43,32 @@ def _gates(inputs: np.ndarray, h: np.ndarray, p: dict[str, np.ndarray]) -> tuple
 
 
 def read(codes: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:
-    """States (time, row, unit) of one direction over byte codes (time, row)."""
-    h = np.zeros((codes.shape[1], UNITS), np.float32)
-    out = np.empty((*codes.shape, UNITS), np.float32)
+    """States (time, unit, row) of one direction over byte codes (time, row).
+
+    Units stand before rows and results go into arrays that exist already:
+    most of the time goes into these few operations.
+    """
+    # A sigmoid is a tanh of half its argument.
+    half = np.repeat(np.float32([0.5, 1.0]), [2 * UNITS, UNITS])
+    inputs, recurrent = (p["W"] * half).T.copy(), (np.concatenate([p["U"], p["Q"]], axis=1) * half).T.copy()
+    out = np.empty((len(codes), UNITS, codes.shape[1]), np.float32)
+    h = np.zeros_like(out[0])
+    x, r = np.empty((2, 3 * UNITS, codes.shape[1]), np.float32)
+    gates, new = x[:2 * UNITS], x[2 * UNITS:]
     for t, row in enumerate(codes):
-        keep, _, _, new = _gates(p["W"][row], h, p)
-        h = new + keep * (h - new)
-        out[t] = h
+        np.take(inputs, row, axis=1, out=x, mode="clip")
+        np.matmul(recurrent, h, out=r)
+        gates += r[:2 * UNITS]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        r[2 * UNITS:] *= gates[UNITS:]
+        new += r[2 * UNITS:]
+        np.tanh(new, out=new)
+        before, h = h, out[t]
+        np.subtract(before, new, out=h)
+        h *= gates[:UNITS]
+        h += new
     return out
 
 
@@ -90,9 +109,14 @@ class Network:
     output: dict[str, np.ndarray]
 
     def positions(self, codes: np.ndarray) -> np.ndarray:
-        """Probabilities (time, row, language) at every position."""
-        states = np.concatenate([read(codes, self.forward), read(codes[::-1], self.backward)[::-1]], axis=2)
-        return _softmax(states @ self.output["V"] + self.output["b"])
+        """Probabilities (time, language, row) at every position."""
+        v = self.output["V"].T
+        scores = np.matmul(v[:, :UNITS], read(codes, self.forward))
+        scores += np.matmul(v[:, UNITS:], read(codes[::-1], self.backward)[::-1])
+        scores += self.output["b"][:, None]
+        np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
 
 def train(texts: list[str], languages: list[str], seed: int = 3) -> Network:
@@ -114,7 +138,7 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> Network:
     for step in range(1, STEPS + 1):
         chosen = random.integers(0, len(labels), BATCH)
         x, y = codes[:, chosen], labels[chosen]
-        a, b = read(x, net.forward), read(x[::-1], net.backward)
+        a, b = (read(c, p).transpose(0, 2, 1) for c, p in ((x, net.forward), (x[::-1], net.backward)))
         states = np.concatenate([a, b[::-1]], axis=2)
         error = _softmax(states @ net.output["V"] + net.output["b"])
         error[:, np.arange(BATCH), y] -= 1
@@ -147,7 +171,7 @@ def pooled(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         codes = np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0)
         found = net.positions(codes)[AROUND:-AROUND]
         letters = (_LETTER[codes] * inside)[AROUND:-AROUND]
-        total[a:a + 2048] = np.einsum("tbl,tb->bl", found, letters)
+        total[a:a + 2048] = np.einsum("tlb,tb->bl", found, letters)
         weight[a:a + 2048] = letters.sum(axis=0)
     sums = np.zeros((len(sizes), len(net.languages)))
     np.add.at(sums, rows, total)
