@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.tables import stored
-from ratingflow.llm.tokens import default_tokenizer, encode_documents, unpack
+from ratingflow.llm.tokens import END_ID, default_tokenizer, encoder, text_groups
 from ratingflow.sources.tables import load
 
 CAPACITY = 2048
@@ -78,24 +78,26 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, kee
     A longer one is cut into full pieces, with the remainder in front.  A null
     text is an empty one and has its end id only.
     """
-    encoded = encode_documents(docs, tokenizer, key=key)
-    kind = encoded.schema[key].dataType.simpleString()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enc = encoder(tokenizer)
+        end = np.asarray([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows: list[tuple] = []
-            for k, raw, wide in zip(*batch.columns):
-                ids = unpack(raw.as_py(), wide.as_py())
-                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    part = ids[a:b].tobytes()
-                    rows.append((k.as_py(), i, a, b - a, zlib.crc32(part), part if keep_ids else None))
-            if rows:
+            keys, types[0] = batch.column(0).to_pylist(), batch.column(0).type
+            for first, texts in text_groups(batch.column(1)):
+                rows: list[tuple] = []
+                for k, raw in zip(keys[first:], enc.encode(texts)):
+                    raw += end
+                    n = len(raw) // 4
+                    cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
+                    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                        part = raw[4 * a:4 * b]
+                        rows.append((k, i, a, b - a, zlib.crc32(part), part if keep_ids else None))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     names = ["key", "piece", "start", "length", "ids_crc32", "ids"]
     types = [None, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    out = encoded.mapInArrow(run, f"key {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
+    kind = docs.select(key).schema[0].dataType.simpleString()
+    out = docs.select(key, "text").mapInArrow(run, f"key {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
     return (out if keep_ids else out.drop("ids")).withColumnRenamed("key", key)
 
 

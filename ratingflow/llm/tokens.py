@@ -14,7 +14,7 @@ are lost; a vocabulary table beside them gives the id of each rank.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +29,7 @@ from ratingflow.sources.tables import load
 
 END_ID = 0
 #: Distinct words that a worker remembers the ids of before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Ids per block, about; a longer document is a block of its own.
 BLOCK_IDS = 1 << 17
 
@@ -38,13 +38,52 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class Words(dict):
+    """Ids of space-separated parts of lines, after ``space``: part -> little-endian 32-bit ids.
+
+    A part that starts with white space, or is empty, has no ids of its own
+    (None): how it splits depends on its neighbors.  The words of an ``older``
+    collection are taken over as they come up again.
+    """
+
+    letters = _byte_letters()
+
+    def __init__(self, tokenizer, space: str, older: dict[str, bytes]):
+        super().__init__()
+        self.space, self.space_letter = space, self.letters[32] if space else ""
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, older
+        self.marks = {c: array("I", tokenizer.encode(c, add_special_tokens=False).ids).tobytes() for c in ".,;:!?"}
+
+    def __missing__(self, part: str) -> bytes | None:
+        if part in self.older:
+            ids = self.older[part]
+        elif not part or part[0].isspace():
+            ids = None
+        elif part[-1] in self.marks and part[:-1].isalpha():
+            ids = self[part[:-1]] + self.marks[part[-1]]
+        elif part.isalpha() and len(part.encode()) <= 2 * len(part):
+            # Letters alone are one piece for the model, so the steps before it can be left out.
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(self.space_letter + written)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(self.space + part, add_special_tokens=False).ids).tobytes()
+        self[part] = ids
+        return ids
+
+
 class Encoder:
     """Ids of whole texts by a byte-level BPE tokenizer that splits before a space and a word.
 
-    Such a tokenizer never joins a word with what stands before its space, so a
-    text's ids are those of its space-separated parts in turn, and parts that
-    came before need no second encoding.  A part that starts with more white
-    space breaks this rule; its text is encoded as a whole.
+    Such a tokenizer never joins a word with what stands before its space or
+    line, so a text's ids are those of its parts in turn, and parts that came
+    before need no second encoding.
     """
 
     def __init__(self, path: str):
@@ -53,32 +92,30 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.odd: set[str] = set()
+        self.first, self.later = Words(self.tokenizer, "", {}), Words(self.tokenizer, " ", {})
+        self.line_end = self.whole("\n")
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _renewed(self, words: Words) -> Words:
+        if len(words) <= REMEMBERED_WORDS:
+            return words
+        words.older = {}
+        return Words(self.tokenizer, words.space, words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        parts = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            parts.append([first, *[" " + p for p in rest]] if rest else [first])
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        known = self.known
-        new = list({p for ps in parts for p in ps if p not in known})
-        for at in range(0, len(new), 10_000):
-            known.update(zip(new[at:at + 10_000], self._ids(new[at:at + 10_000])))
-        self.odd.update(p for p in new if p.startswith(" ") and (len(p) == 1 or p[1].isspace()))
+        """32-bit ids of each text."""
+        first, later = self.first, self.later = self._renewed(self.first), self._renewed(self.later)
         out = []
-        for text, ps in zip(texts, parts):
-            if self.odd.isdisjoint(ps):
-                out.append(b"".join([known[p] for p in ps]))
-            else:
-                out.extend(self._ids([text]))
+        for text in texts:
+            parts = []
+            for line in text.split("\n"):
+                start, *rest = line.split(" ")
+                parts.append(self.line_end)
+                parts.append(first[start])
+                parts += [later[p] for p in rest]
+            out.append(self.whole(text) if None in parts else b"".join(parts[1:]))
         return out
 
 
