@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m ratingflow JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m ratingflow JOB DATA_DIR [--out PATH] [--show N] [--master URL] [--checkpoint-dir PATH]
 
 Without ``--out`` the first rows are printed; with it the result is written
 as parquet to PATH (which must not exist yet).  ``python -m ratingflow list``
@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables")
     args = parser.parse_args(argv)
     table = jobs()
     if args.job == "list":
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.data_dir:
         parser.error(f"unknown job or missing data_dir; jobs: {', '.join(sorted(table))}")
-    spark = build_session(args.master)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     df = table[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

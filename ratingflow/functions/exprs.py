@@ -14,7 +14,7 @@ UNICODE_TRIM = r"(?U)^\s+|\s+$"
 UNICODE_BLANK = r"(?U)^\s*$"
 # A decimal number written as text: optional sign, digits, optional fraction
 # and exponent, nothing else.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def col_(c) -> Column:

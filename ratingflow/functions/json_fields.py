@@ -10,7 +10,7 @@ string or the other way round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import DECIMAL_TEXT, col_, trim_ws
@@ -19,7 +19,12 @@ NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def one_object(text) -> Column:
-    """True when ``text``, ignoring surrounding white space, is one JSON object."""
+    """True when ``text``, ignoring surrounding white space, is one JSON object.
+
+    A field name may repeat; the last value counts.  Spark refuses that unless
+    the session allows it, so it is allowed here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = trim_ws(text)
     single = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
     with_tail = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))

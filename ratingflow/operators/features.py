@@ -41,7 +41,7 @@ def business_catalog_features(businesses: DataFrame) -> DataFrame:
     sat = F.col("hours.Saturday")
     return businesses.select(
         "business_id", "review_count", "stars",
-        F.coalesce(F.size(category_entries("categories")), F.lit(0)).cast("int").alias("n_categories"),
+        F.coalesce(F.array_size(category_entries("categories")), F.lit(0)).cast("int").alias("n_categories"),
         (F.col("hours").isNotNull() & sat.isNotNull() & (sat != "")).alias("has_saturday_hours"))
 
 
@@ -89,7 +89,7 @@ def out_of_fold_stats(train: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def pair_features(rows: DataFrame, train: DataFrame, users: DataFrame, businesses: DataFrame,
-                  mu: float, as_of: str = DEFAULT_AS_OF, statistics_target=None) -> DataFrame:
+                  mu: float, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One complete numeric feature row per input row; no column is null.
 
     ``rows`` needs user_id, business_id and either ``split`` and ``bucket``
@@ -103,8 +103,6 @@ def pair_features(rows: DataFrame, train: DataFrame, users: DataFrame, businesse
     else:
         fold = F.lit(None).cast("int")
         target = F.lit(ALL_TRAIN)
-    if statistics_target is not None:
-        target = statistics_target
     base = rows.withColumn("fold", fold).withColumn("target", target)
     # Statistics and catalog fields are combined per (id, target) first --
     # small tables, one row per id and target -- so the rating rows take one

@@ -18,7 +18,7 @@ REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "fun
                   "review_date"]
 MERGED_COLUMNS = REVIEW_COLUMNS + ["source"]
 # 'YYYY-MM-DD', optionally followed by ' HH:MM:SS'.
-FEED_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+FEED_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def failure_reason() -> F.Column:

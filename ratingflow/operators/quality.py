@@ -10,7 +10,7 @@ from ratingflow.plans.workspace import shared_root
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 # 'H:M-H:M' with one or two digits per field.
-HOURS_PATTERN = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$"
+HOURS_PATTERN = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})\z"
 ISSUES = ("repeated_row", "null_user_id", "null_business_id", "null_stars", "stars_out_of_range",
           "stars_not_whole", "null_review_date", "blank_text", "unknown_user", "unknown_business",
           "late_load", "repeated_pair")
@@ -145,10 +145,10 @@ def member_date(col: str = "member_since") -> tuple[F.Column, F.Column]:
     as 31/02/2015 fail to parse and count as invalid.
     """
     t = trim_ws(col)
-    dt_ = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+    dt_ = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
                  F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
-    d_ = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
-    df_ = F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
+    d_ = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
+    df_ = F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.try_to_date(t, "dd/MM/yyyy"))
     fmt = (F.when(F.col(col).isNull() | (t == ""), "missing")
            .when(dt_.isNotNull(), "datetime").when(d_.isNotNull(), "date")
            .when(df_.isNotNull(), "day_first").otherwise("invalid"))

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from ratingflow.functions.exprs import valid_stars
 from ratingflow.operators.quality import dedupe_reviews
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates far inside 5%.
-DISTINCT_RSD = 0.01
+# A sketch has up to 2**14 registers (0.8% standard error), but stays as small as a small group.
+DISTINCT_LG_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers(reviews: DataFrame, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     return (reviews.where(F.col("business_id").isNotNull())
             .groupBy("business_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("user_id", rsd).alias("reviewers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_size))).alias("reviewers")))
 
 
 def approx_star_quantiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

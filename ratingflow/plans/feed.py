@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import feed as FD
 from ratingflow.plans.store import TableStore
+from ratingflow.plans.workspace import materialize
 from ratingflow.sources.json_files import (REVIEW_LINE_FIELDS, REVIEW_LINE_SCHEMA, read_json_arrays,
                                            read_review_lines, write_json_arrays)
 from ratingflow.sources.tables import Tables
@@ -51,16 +52,18 @@ def ingest_feed_files(spark: SparkSession, dump: DataFrame, feed_root: str, arri
     return store.publish("reviews_merged", merged)
 
 
-def convert_jsonl_to_arrays(spark: SparkSession, src_root: str, dst: str, shards: int = 8,
+def convert_jsonl_to_arrays(spark: SparkSession, src_root: str, dst: str, shards: int | None = None,
                             file_column: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Rewrite JSON-lines review files as JSON array files.
 
     Lines that are one JSON object are written as whole review records; the
-    others are returned as rejected (feed_file, line_no).  Returns the records
-    read back from the written files and the rejected lines.
+    others are listed as rejected (feed_file, line_no) in the folder
+    ``<dst>-rejected``.  The number of files follows the number of records
+    unless ``shards`` is given.  Returns the records read back from the written
+    files and the rejected lines.
     """
     staged = read_review_lines(spark, src_root, file_column)
     write_json_arrays(staged.where(~F.col("corrupt")).select(*REVIEW_LINE_FIELDS), dst, shards)
     rows, _bad = read_json_arrays(spark, dst, REVIEW_LINE_SCHEMA)
-    rejected = staged.where(F.col("corrupt")).select("feed_file", "line_no")
+    rejected = materialize(staged.where(F.col("corrupt")).select("feed_file", "line_no"), f"{dst.rstrip('/')}-rejected")
     return rows, rejected

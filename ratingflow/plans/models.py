@@ -23,7 +23,7 @@ from ratingflow.plans.recommender import cf_cte as _cf_cte
 from ratingflow.plans.recommender import similarity_cte as _similarity_cte
 from ratingflow.plans.store import TableStore
 from ratingflow.plans.workspace import materialize, run_dir, shared_root
-from ratingflow.sources.tables import Tables
+from ratingflow.sources.tables import Tables, load
 
 MODELS = ("global_mean", "baseline", "item_cf", "boosted", "hybrid")
 _BUILT: dict[tuple[str, str], str] = {}
@@ -125,9 +125,15 @@ def fit_hybrid_alpha_table(spark: SparkSession, ratings: DataFrame, t: Tables) -
     return H.fit_alpha(bst.join(cfp, ["user_id", "business_id"]))
 
 
+def _file_state(spark: SparkSession, data_dir: str, table: str) -> int:
+    """A number that changes when a file of the table is added, removed or rewritten."""
+    files = load(spark, data_dir, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0] or 0
+
+
 def artifacts(spark: SparkSession, data_dir: str) -> RecommenderArtifacts:
-    """Artifacts for ``data_dir``, trained once per process and shared folder."""
-    key = (shared_root(spark), data_dir)
+    """Artifacts for ``data_dir``, trained once per process, shared folder and state of the input files."""
+    key = (shared_root(spark), data_dir, *(_file_state(spark, data_dir, t) for t in ("reviews", "users", "businesses")))
     if key in _BUILT:
         return RecommenderArtifacts(spark, data_dir, _BUILT[key], build=False)
     a = RecommenderArtifacts(spark, data_dir)

@@ -80,7 +80,7 @@ def export_rating_splits(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or run_dir(spark, "rating_splits")
     (ratings.select("user_id", "business_id", "stars", "review_date", "split")
      .write.partitionBy("split").options(**JSON_OPTIONS).json(out))
-    return (spark.read.schema("user_id STRING, business_id STRING, stars DOUBLE, review_date DATE")
+    return (spark.read.schema("user_id STRING, business_id STRING, stars DOUBLE, review_date DATE, split STRING")
             .option("dateFormat", "yyyy-MM-dd").json(out)
             .select("user_id", "business_id", "stars", "review_date", F.col("split").cast("string")))
 

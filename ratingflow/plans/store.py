@@ -8,7 +8,6 @@ leaves the previous version current.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,7 +24,9 @@ class TableStore:
         return f"{self.root}/{name}/_versions"
 
     def new_version_path(self, name: str) -> tuple[str, str]:
-        version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        """Versions count up, whatever the clocks of the machines say."""
+        number = int((self.current_version(name) or "0").split("-")[0]) + 1
+        version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
         return version, f"{self.root}/{name}/v={version}"
 
     def record(self, name: str, version: str, batch_id: int | None = None) -> None:
@@ -46,19 +47,21 @@ class TableStore:
             return -1
         return -1 if row is None or row[0] is None else int(row[0])
 
-    def current_version(self, name: str) -> str | None:
+    def current_version(self, name: str, batch_id: int | None = None) -> str | None:
+        """The latest version, or the latest that stream batch ``batch_id`` published."""
         try:
-            row = self.spark.read.parquet(self._log(name)).agg(F.max("version")).first()
+            log = self.spark.read.parquet(self._log(name))
+            row = (log if batch_id is None else log.where(F.col("batch_id") == batch_id)).agg(F.max("version")).first()
         except AnalysisException:  # no version logged yet
             return None
         return row[0] if row else None
 
-    def path(self, name: str) -> str | None:
-        v = self.current_version(name)
+    def path(self, name: str, batch_id: int | None = None) -> str | None:
+        v = self.current_version(name, batch_id)
         return None if v is None else f"{self.root}/{name}/v={v}"
 
-    def read(self, name: str) -> DataFrame:
-        p = self.path(name)
+    def read(self, name: str, batch_id: int | None = None) -> DataFrame:
+        p = self.path(name, batch_id)
         if p is None:
             raise FileNotFoundError(f"no published version of {name} under {self.root}")
         return self.spark.read.parquet(p)

@@ -10,6 +10,7 @@ created and registered as the checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ratingflow-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -43,7 +43,8 @@ def _frame_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn a partition's JSON records into the lines of one JSON array.
 
     The first record is prefixed with '[', the others with ',', and a final
-    ']' line closes the array.  Batches stream through; memory stays bounded.
+    ']' line closes the array.  A partition without records gives ``[]``.
+    Batches stream through; memory stays bounded.
     """
     started = False
     for pdf in batches:
@@ -54,8 +55,7 @@ def _frame_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             prefix.iloc[0] = "["
             started = True
         yield pd.DataFrame({"value": prefix + pdf["j"]})
-    if started:
-        yield pd.DataFrame({"value": ["]"]})
+    yield pd.DataFrame({"value": ["]" if started else "[]"]})
 
 
 # Records per file when the shard count is derived from the data.
@@ -109,7 +109,8 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str,
     per_file = raw.groupBy(file_col).agg(F.max(F.col("_corrupt_record").isNotNull()).alias("_bad"),
                                          F.count(first).alias("_n"))
     parse_bad = per_file.where(F.col("_bad") & (F.col("_n") >= 0)).select(F.col(file_col).alias("file"))
-    bad = parse_bad.unionByName(_files_not_starting_with_array(spark, path)).distinct()
+    bad = (parse_bad.unionByName(_files_not_starting_with_array(spark, path))
+           .unionByName(_files_with_more_than_an_array(spark, path)).distinct())
     rows = (raw.join(bad.withColumnRenamed("file", file_col), file_col, "left_anti")
             .select(*[f.name for f in s.fields]))
     return rows, bad
@@ -131,6 +132,18 @@ def _files_not_starting_with_array(spark: SparkSession, path: str) -> DataFrame:
     return first.where(~F.col("_head").rlike(r"(?U)^\s*$")).select("file")
 
 
+def _files_with_more_than_an_array(spark: SparkSession, path: str) -> DataFrame:
+    """Files with content after their first array, which Spark's JSON source ignores.
+
+    Inside brackets of its own, one array is one element, and two with ``,0``.
+    """
+    t = F.col("value")
+    single = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2)
+    return (spark.read.text(path, wholetext=True).where(~F.coalesce(single, F.lit(False)))
+            .select(F.col("_metadata.file_path").alias("file")))
+
+
 def parse_review_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the typed review fields and the corrupt flag of each JSON-lines line.
 

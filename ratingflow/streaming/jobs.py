@@ -26,8 +26,6 @@ from ratingflow.plans.workspace import materialize, run_dir
 from ratingflow.sources.tables import table_path
 from ratingflow.streaming.sinks import BatchLog, run_available
 
-LATE_PAYLOADS = "3 days"
-
 
 def source(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A parquet file stream over a landing folder, or over one table file.
@@ -47,27 +45,21 @@ def source(spark: SparkSession, path: str, schema: StructType, max_files: int |
 # ---------------------------------------------------------------- rating stats
 
 STATS_SCHEMA = "business_id STRING, n_reviews BIGINT, sum_stars DOUBLE, last_loaded_at TIMESTAMP_NTZ"
-# How far behind the newest load time a new review may still arrive.  Copies
-# of a review share its loaded_at, so a copy later than this is late data and
-# is dropped -- which is what a copy should be.
-MAX_LOAD_DISORDER = "1 day"
 
 
 def business_rating_stats_stream(spark: SparkSession, reviews_path: str, schema: StructType, root: str,
-                                 max_files: int | None = None, max_disorder: str = MAX_LOAD_DISORDER) -> DataFrame:
+                                 max_files: int | None = None) -> DataFrame:
     """Per-business review count, mean stars and latest load time, each review counted once.
 
-    The stream is de-duplicated by review_id within a watermark on
-    ``loaded_at`` (state stays bounded), then aggregated per business in
-    update mode.  Each batch's updated running totals replace those keys in
+    The stream remembers every review_id, so reviews count once in whatever
+    order and however late they arrive, and is then aggregated per business in
+    update mode.  ``build_session`` keeps this state in RocksDB, on disk.  Each batch's updated running totals replace those keys in
     a versioned table tagged with the batch id, so a replayed batch is skipped.
     """
     store = TableStore(spark, f"{root}/store")
     stream = (source(spark, reviews_path, schema, max_files)
               .where(F.col("business_id").isNotNull() & valid_stars("stars"))
-              .withColumn("_event", F.col("loaded_at").cast("timestamp"))
-              .withWatermark("_event", max_disorder)
-              .dropDuplicatesWithinWatermark(["review_id"])
+              .dropDuplicates(["review_id"])
               .groupBy("business_id")
               .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("sum_stars"),
                    F.max("loaded_at").alias("last_loaded_at")))
@@ -112,7 +104,8 @@ def ingest_feed_stream(spark: SparkSession, dump: DataFrame, feed_path: str, fee
 
     The store keeps the latest feed version of every fed review_id; each
     batch publishes a new version of it, tagged with the batch id.  The
-    review table is the dump with those versions upserted.
+    review table, the dump with those versions upserted, is published as
+    ``reviews`` in the same store.
     """
     store = TableStore(spark, f"{root}/store")
     log = BatchLog(spark, f"{root}/sink")
@@ -130,7 +123,7 @@ def ingest_feed_stream(spark: SparkSession, dump: DataFrame, feed_path: str, fee
     run_available(source(spark, feed_path, feed_schema, max_files), process, f"{root}/checkpoint", "ingest_feed")
     latest = (store.read("feed_latest") if store.has("feed_latest")
               else spark.createDataFrame([], _feed_latest_schema(spark)))
-    return FD.merge_reviews(dump, latest.select(*FD.REVIEW_COLUMNS))
+    return store.publish("reviews", FD.merge_reviews(dump, latest.select(*FD.REVIEW_COLUMNS)))
 
 
 # ---------------------------------------------------------------- ratings upsert
@@ -161,15 +154,18 @@ def ratings_upsert_stream(spark: SparkSession, reviews_path: str, reviews_schema
 
     Each batch upserts the latest version per review_id (any feed version
     beats a dump row; feed versions by arrival, then line_id), rebuilds the
-    ratings of the pairs it touches, and commits both tables in one log
-    record per batch.
+    ratings of the pairs it touches, and publishes both tables.  A batch counts
+    as done once its ratings are published: a stop between the two leaves
+    versions that nobody reads, and the replay starts from those that belong
+    to the last published ratings.
     """
     store = TableStore(spark, f"{root}/store")
 
     def apply(arriving: DataFrame, batch_tag: int) -> None:
         if store.last_batch("ratings") >= batch_tag:
             return
-        versions = store.read("versions") if store.has("versions") else spark.createDataFrame([], VERSION_SCHEMA)
+        done = store.last_batch("ratings")
+        versions = store.read("versions", done) if done >= 0 else spark.createDataFrame([], VERSION_SCHEMA)
         ratings = (store.read("ratings") if store.has("ratings")
                    else spark.createDataFrame([], "user_id string, business_id string, stars double, "
                                               "review_date date, review_id string, bucket string, split string"))
@@ -209,33 +205,26 @@ BAND_COUNT_COLUMNS = ["window_start", "window_end", "band", "n_payloads"]
 
 def score_band_counts_stream(spark: SparkSession, payloads_path: str, schema: StructType, root: str,
                              max_files: int | None = None) -> DataFrame:
-    """Served scores per hour of served_at and band, accepting payloads up to three days late.
+    """Served scores per hour of served_at and band, however late the payloads arrive.
 
-    A windowed streaming count with a three-day watermark keeps only recent
-    windows in state; each batch's updated counts replace those keys in a
-    versioned table.
+    The state is one count per hour and band.  Each batch's updated counts
+    replace those keys in a versioned table.  Hours are cut from served_at as
+    it is written, so no time zone moves them.
     """
     store = TableStore(spark, f"{root}/store")
     stream = source(spark, payloads_path, schema, max_files)
-    # served_at is a timestamp without zone; event time must be a TIMESTAMP.
-    # Hour windows map back to the same wall-clock hours in whole-hour zones.
-    banded = stream.select(F.col("served_at").cast("timestamp").alias("event_time"),
-                           S.band_or_unscored_from_payload("payload").alias("band"))
-    counts = (banded.withWatermark("event_time", LATE_PAYLOADS)
-              .groupBy(F.window("event_time", "1 hour"), "band").agg(F.count(F.lit(1)).alias("n_payloads"))
-              .select(F.col("window.start").alias("event_start"),
-                      F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-                      "band", "n_payloads"))
+    hour = F.col("served_at") - F.make_dt_interval(mins=F.minute("served_at"), secs=F.expr("extract(SECOND FROM served_at)"))
+    counts = (stream.select(hour.alias("window_start"), S.band_or_unscored_from_payload("payload").alias("band"))
+              .groupBy("window_start", "band").agg(F.count(F.lit(1)).alias("n_payloads"))
+              .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).select(*BAND_COUNT_COLUMNS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch("band_counts") >= batch_id:
             return
         current = (store.read("band_counts") if store.has("band_counts")
-                   else spark.createDataFrame([], "event_start TIMESTAMP, " + BAND_COUNT_SCHEMA))
-        keys = ["event_start", "band"]
-        upd = (current.join(batch.select(*keys), keys, "left_anti")
-               .unionByName(batch.select(*keys, *BAND_COUNT_COLUMNS[:2], "n_payloads")))
+                   else spark.createDataFrame([], BAND_COUNT_SCHEMA))
+        keys = ["window_start", "band"]
+        upd = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         store.publish("band_counts", upd, batch_id)
 
     q = (counts.writeStream.outputMode("update").foreachBatch(process)
@@ -243,10 +232,7 @@ def score_band_counts_stream(spark: SparkSession, payloads_path: str, schema: St
     q.awaitTermination()
     if not store.has("band_counts"):
         return spark.createDataFrame([], BAND_COUNT_SCHEMA)
-    # Two event-time windows can carry the same wall-clock hour (a repeated
-    # hour when clocks go back); their counts belong to one row.
-    return (store.read("band_counts").groupBy("window_start", "window_end", "band")
-            .agg(F.sum("n_payloads").alias("n_payloads")))
+    return store.read("band_counts").select(*BAND_COUNT_COLUMNS)
 
 
 # ---------------------------------------------------------------- score requests

@@ -89,3 +89,27 @@ def test_review_lines_are_numbered_per_file(spark):
     for k, p in want.items():
         for f, v in p.items():
             assert getattr(got[k], f) == v, (k, f)
+
+
+def test_repeated_field_names_and_numbers_before_a_line_end(spark):
+    from ratingflow.api import parse_scores
+
+    # made-up payloads
+    payloads = spark.createDataFrame([('{"score":4,"m":"a","m":"b"}',), ('{"score":"4\\n"}',), ('{"score":"4"}',)], "payload string")
+    got = {r["payload"]: r["score"] for r in parse_scores(payloads, "payload").collect()}
+    assert got == {'{"score":4,"m":"a","m":"b"}': 4.0, '{"score":"4\\n"}': None, '{"score":"4"}': 4.0}
+
+
+def test_content_after_the_first_array_is_reported(spark, tmp_path):
+    # made-up files, all but one corrupt
+    for name, text in (("good", '[{"a":1}]\n'), ("two", '[{"a":2}][{"a":3}]'), ("junk", '[{"a":4}] x'), ("object", '{"a":5}')):
+        (tmp_path / f"{name}.json").write_text(text)
+    rows, bad = read_json_arrays(spark, str(tmp_path), "a INT")
+    assert [r["a"] for r in rows.collect()] == [1]
+    assert sorted(r["file"].rsplit("/", 1)[1] for r in bad.collect()) == ["junk.json", "object.json", "two.json"]
+
+
+def test_every_shard_of_a_short_table_is_an_array(spark, tmp_path):
+    write_json_arrays(spark.range(1), str(tmp_path / "out"), 8)
+    files = [p.read_text() for p in (tmp_path / "out").glob("part-*")]
+    assert files and sum(len(json.loads(text)) for text in files) == 1
