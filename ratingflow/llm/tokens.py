@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from ratingflow.sources.tables import load
 
 END_ID = 0
 #: Distinct words that a worker remembers the ids of before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 #: Ids per block, about; a longer document is a block of its own.
 BLOCK_IDS = 1 << 17
 
@@ -64,14 +65,14 @@ class Words(dict):
     def __missing__(self, part: str) -> bytes | None:
         if part in self.older:
             ids = self.older[part]
+        elif part.isalpha() and (part.isascii() or len(part.encode()) <= 2 * len(part)):
+            # Letters alone are one piece for the model, so the steps before it can be left out.
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(self.space_letter + written)]).tobytes()
         elif not part or part[0].isspace():
             ids = None
         elif part[-1] in self.marks and part[:-1].isalpha():
             ids = self[part[:-1]] + self.marks[part[-1]]
-        elif part.isalpha() and len(part.encode()) <= 2 * len(part):
-            # Letters alone are one piece for the model, so the steps before it can be left out.
-            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.model.tokenize(self.space_letter + written)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(self.space + part, add_special_tokens=False).ids).tobytes()
         self[part] = ids
@@ -199,8 +200,9 @@ def rank_ids(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids, wide in zip(batch.column(0), batch.column(1)):
-                seen = np.bincount(unpack(ids.as_py(), wide.as_py()))
+            for wide in (False, True):
+                column = batch.column(0).filter(pc.equal(batch.column(1), wide))
+                seen = np.bincount(unpack(b"".join(column.to_pylist()), wide))
                 if len(seen) > len(total):
                     total = np.concatenate([total, np.zeros(len(seen) - len(total), np.int64)])
                 total[:len(seen)] += seen
