@@ -108,15 +108,17 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text."""
         first, later = self.first, self.later = self._renewed(self.first), self._renewed(self.later)
-        out = []
+        line_end, later_ids, out = self.line_end, later.__getitem__, []
         for text in texts:
-            parts = []
+            parts: list[bytes | None] = []
             for line in text.split("\n"):
                 start, *rest = line.split(" ")
-                parts.append(self.line_end)
-                parts.append(first[start])
-                parts += [later[p] for p in rest]
-            out.append(self.whole(text) if None in parts else b"".join(parts[1:]))
+                parts += (line_end, first[start])
+                parts += map(later_ids, rest)
+            try:
+                out.append(b"".join(parts[1:]))
+            except TypeError:  # a part without ids of its own
+                out.append(self.whole(text))
         return out
 
 
