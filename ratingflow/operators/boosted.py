@@ -23,10 +23,10 @@ def _numeric(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.col(c).cast("double").alias(f"_x_{c}") for c in FEATURE_COLUMNS])
 
 
-def train_boosted(features: DataFrame, **params) -> PipelineModel:
-    """Fit on rows of ``features`` (pass training rows only); target ``label``."""
+def train_boosted(features: DataFrame, inputs: list[str] = FEATURE_COLUMNS, **params) -> PipelineModel:
+    """Fit ``label`` from the ``inputs`` columns of ``features`` (pass training rows only)."""
     p = {**GBT_PARAMS, **params}
-    assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in FEATURE_COLUMNS], outputCol="_features")
+    assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in inputs], outputCol="_features")
     gbt = GBTRegressor(featuresCol="_features", labelCol="label", predictionCol="_prediction", **p)
     train = _numeric(features.where(F.col("label").isNotNull()))
     return Pipeline(stages=[assembler, gbt]).fit(train)

@@ -137,20 +137,27 @@ def baseline_predictions(pairs: DataFrame, means: Means) -> DataFrame:
 
 def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
                            k: int = DEFAULT_K, key_cols: tuple[str, ...] = (),
-                           keep_position: bool = False, train_keyed: bool = True) -> DataFrame:
+                           keep_position: bool = False, train_keyed: bool = True,
+                           history_first: bool = False) -> DataFrame:
     """For each pair (u, i): up to k neighbors j of i that u rated, best rank first.
 
     Pairs join the bounded neighbor list first (at most 200 rows per i), then
     u's ratings on (user_id, neighbor_id), so fan-out never depends on how
     many ratings a heavy user has.  ``train_keyed=False`` joins ratings shared
     by every key, such as every setting of a parameter grid.
+
+    ``history_first`` joins u's ratings first and then neighbors on both ids.
+    It suits pairs that are bounded per user, such as recommendation
+    candidates: the rows in between are then a bounded multiple of the ratings,
+    and no business meets its neighbor list in one task.
     """
-    cand = pairs.join(neighbors.select(*key_cols, "business_id", "neighbor_id", "similarity", "rank"),
-                      [*key_cols, "business_id"])
     tk = key_cols if train_keyed else ()
-    rated = cand.join(train.select(*tk, "user_id", F.col("business_id").alias("neighbor_id"),
-                                   F.col("stars").alias("r")),
-                      [*tk, "user_id", "neighbor_id"])
+    history = train.select(*tk, "user_id", F.col("business_id").alias("neighbor_id"), F.col("stars").alias("r"))
+    near = neighbors.select(*key_cols, "business_id", "neighbor_id", "similarity", "rank")
+    if history_first:
+        rated = pairs.join(history, [*tk, "user_id"]).join(near, [*key_cols, "business_id", "neighbor_id"])
+    else:
+        rated = pairs.join(near, [*key_cols, "business_id"]).join(history, [*tk, "user_id", "neighbor_id"])
     w = Window.partitionBy(*key_cols, "user_id", "business_id").orderBy("rank")
     out = rated.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
     return out if keep_position else out.drop("_pos")
@@ -176,7 +183,7 @@ def cf_score_expr(mu):
 
 def predict_item_cf(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
                     means: Means | None = None, k: int = DEFAULT_K,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), history_first: bool = False) -> DataFrame:
     """Item-CF score for each distinct pair, falling back to the baseline.
 
     ``pairs`` must hold distinct (user_id, business_id); extra columns listed
@@ -184,8 +191,9 @@ def predict_item_cf(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
     n_neighbors, baseline, plus ``keep``.
     """
     means = means or train_means(train)
-    sums = cf_sums(neighbor_contributions(pairs.select("user_id", "business_id"), train, neighbors, k),
-                   means.businesses)
+    contrib = neighbor_contributions(pairs.select("user_id", "business_id"), train, neighbors, k,
+                                     history_first=history_first)
+    sums = cf_sums(contrib, means.businesses)
     out = (pairs.join(sums, ["user_id", "business_id"], "left")
            .join(means.users.select("user_id", "mean_u"), "user_id", "left")
            .join(means.businesses, "business_id", "left")
@@ -230,5 +238,6 @@ def recommend_top_n(train: DataFrame, neighbors: DataFrame, n: int = 10, k: int
     """Best unseen businesses per user, ranked by item-CF score."""
     means = means or train_means(train)
     cand = candidate_strengths(train, neighbors)
-    scored = predict_item_cf(cand.select("user_id", "business_id"), train, neighbors, means, k)
+    scored = predict_item_cf(cand.select("user_id", "business_id"), train, neighbors, means, k,
+                             history_first=True)
     return rank_recommendations(scored, n)

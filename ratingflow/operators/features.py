@@ -24,6 +24,14 @@ FEATURE_COLUMNS = ["u_n", "u_mean", "u_std", "u_min", "u_max", "u_review_count",
                    "u_useful", "u_days_member", "u_missing", "b_n", "b_mean", "b_std", "b_min", "b_max",
                    "b_review_count", "b_stars", "b_n_categories", "b_has_saturday", "b_missing"]
 
+# Inputs that are mined together, from one source.
+FEATURE_GROUPS = {
+    "user_ratings": ["u_n", "u_mean", "u_std", "u_min", "u_max", "u_missing"],
+    "business_ratings": ["b_n", "b_mean", "b_std", "b_min", "b_max", "b_missing"],
+    "user_profile": ["u_review_count", "u_average_stars", "u_useful", "u_days_member"],
+    "business_profile": ["b_review_count", "b_stars", "b_n_categories", "b_has_saturday"],
+}
+
 
 def _stats(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("stars").alias("mean_stars"),

@@ -61,3 +61,42 @@ def neighbor_report(similarity: DataFrame, neighbors: DataFrame, businesses: Dat
                   "neighbor_id", "left")
             .select("business_id", "business_name", "rank", "neighbor_id", "neighbor_name", "similarity",
                     "n_common"))
+
+
+#: Stands for "the review has a term" among the counted terms; no term is empty.
+ANY_TERM = ""
+
+
+def review_term_counts(reviews: DataFrame) -> DataFrame:
+    """(business_id, term, n_reviews): the business's reviews that hold the term, each counted once.
+
+    A term is a run of letters and combining marks in lower case.  The row of
+    ``ANY_TERM`` counts the reviews that hold any term.  Texts are reduced to
+    their distinct terms before repeated rows are removed.
+    """
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), F.lower))
+    rows = (reviews.where(F.col("business_id").isNotNull() & F.col("text").isNotNull())
+            .select("review_id", "business_id", terms.alias("terms")).where(F.size("terms") > 0))
+    return (dedupe_reviews(rows)
+            .select("business_id", F.explode(F.array_append("terms", F.lit(ANY_TERM))).alias("term"))
+            .groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("n_reviews")))
+
+
+def typical_terms(counts: DataFrame, min_reviews: int = 3, k: int = 10) -> DataFrame:
+    """Each business's k terms that its reviews hold most above their share of all reviews.
+
+    The score is the number of standard deviations between the reviews that
+    hold the term and those expected from its share p of all reviews.
+    """
+    is_term = F.col("term") != ANY_TERM
+    totals = counts.where(~is_term).select("business_id", F.col("n_reviews").alias("n"))
+    total = totals.agg(F.sum("n")).first()[0] or 0
+    shares = (counts.where(is_term).groupBy("term").agg((F.sum("n_reviews") / F.lit(float(total))).alias("p"))
+              .where(F.col("p") < 1))
+    n, p = F.col("n"), F.col("p")
+    score = F.round((F.col("n_reviews") - n * p) / F.sqrt(n * p * (1 - p)), 6)
+    w = Window.partitionBy("business_id").orderBy(F.col("score").desc(), F.col("term").asc())
+    return (counts.where(is_term & (F.col("n_reviews") >= min_reviews)).join(totals, "business_id").join(shares, "term")
+            .withColumn("score", score).where(F.col("score") > 0)
+            .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("business_id", "term", "n_reviews", "score", "rank"))

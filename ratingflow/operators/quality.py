@@ -171,6 +171,11 @@ def business_categories(businesses: DataFrame) -> DataFrame:
             .select("business_id", F.explode(category_entries("categories")).alias("category")))
 
 
+def businesses_in_category(businesses: DataFrame, category: str) -> DataFrame:
+    """Whole rows of the businesses that carry ``category`` as an entry of their list."""
+    return businesses.where(F.array_contains(category_entries("categories"), category.strip().lower()))
+
+
 def category_rating_summary(businesses: DataFrame, ratings: DataFrame) -> DataFrame:
     """Businesses, ratings and mean stars per category.
 

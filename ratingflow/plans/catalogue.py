@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.plans import catalog, feed, insights, models, publish, quality, recommender, refresh, scores, tuning
+from ratingflow.plans import (catalog, feed, insights, models, publish, quality, recommender, refresh, scores, suggestions,
+                              tuning)
 from ratingflow.streaming import jobs as streaming
 
-MODULES = (recommender, catalog, scores, quality, feed, publish, models, tuning, refresh, insights, streaming)
+MODULES = (recommender, catalog, scores, quality, feed, publish, models, tuning, refresh, insights, suggestions, streaming)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,7 +9,7 @@ process the artifacts built for a data folder are reused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingflow.operators import boosted as B, catalog as C, cf, features as FT, hybrid as H
@@ -26,7 +26,7 @@ from ratingflow.plans.workspace import materialize, run_dir, shared_root
 from ratingflow.sources.tables import Tables, load
 
 MODELS = ("global_mean", "baseline", "item_cf", "boosted", "hybrid")
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 
 
 def _rating_rows(ratings: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ class RecommenderArtifacts:
     def predict_boosted(self, pairs: DataFrame) -> DataFrame:
         return B.predict_boosted(self.model, self.pair_features(pairs))
 
-    def predict_hybrid(self, pairs: DataFrame) -> DataFrame:
+    def predict_hybrid(self, pairs: DataFrame, history_first: bool = False) -> DataFrame:
         """cf, n_neighbors, boosted and the blended score for distinct pairs."""
-        cfp = self.cf.predict(pairs.select("user_id", "business_id")).select(
+        cfp = self.cf.predict(pairs.select("user_id", "business_id"), history_first=history_first).select(
             "user_id", "business_id", F.col("score").alias("cf"), "n_neighbors")
         bst = self.predict_boosted(pairs).select("user_id", "business_id", F.col("score").alias("boosted"))
         return H.blend(cfp.join(bst, ["user_id", "business_id"]), self.alpha).select(
@@ -131,9 +131,13 @@ def _file_state(spark: SparkSession, data_dir: str, table: str) -> int:
     return files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0] or 0
 
 
+def _build_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (shared_root(spark), data_dir, *(_file_state(spark, data_dir, t) for t in ("reviews", "users", "businesses")))
+
+
 def artifacts(spark: SparkSession, data_dir: str) -> RecommenderArtifacts:
     """Artifacts for ``data_dir``, trained once per process, shared folder and state of the input files."""
-    key = (shared_root(spark), data_dir, *(_file_state(spark, data_dir, t) for t in ("reviews", "users", "businesses")))
+    key = _build_key(spark, data_dir)
     if key in _BUILT:
         return RecommenderArtifacts(spark, data_dir, _BUILT[key], build=False)
     a = RecommenderArtifacts(spark, data_dir)
@@ -187,10 +191,31 @@ def compare_models(spark: SparkSession, data_dir: str, reference: str = "item_cf
     return artifacts(spark, data_dir).compare_models(reference)
 
 
+def measure_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the boosted model with every input, and its rise when one group of inputs is left out."""
+    a = artifacts(spark, data_dir)
+    train = a.features.where(F.col("split") == "train")
+    test = a.features.where(F.col("split") == "test")
+    squares = None
+    for left_out, group in {"none": [], **FT.FEATURE_GROUPS}.items():
+        inputs = [c for c in FT.FEATURE_COLUMNS if c not in group]
+        model = B.train_boosted(train, inputs) if group else a.model
+        rows = B.predict_boosted(model, test, keep=("label",)).select(
+            F.lit(left_out).alias("left_out"), F.lit(len(inputs)).alias("n_features"),
+            F.pow(F.col("score") - F.col("label"), 2).alias("square"))
+        squares = rows if squares is None else squares.unionByName(rows)
+    errors = squares.groupBy("left_out", "n_features").agg(F.count(F.lit(1)).alias("n"),
+                                                           F.sqrt(F.avg("square")).alias("rmse"))
+    # One row per fit: the window over all of them is tiny.
+    whole = F.max(F.when(F.col("left_out") == "none", F.col("rmse"))).over(Window.partitionBy())
+    return errors.withColumn("rmse_increase", F.col("rmse") - whole)
+
+
 def build_recommender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every artifact afresh, store it, and report test accuracy per model."""
+    key = _build_key(spark, data_dir)
     a = RecommenderArtifacts(spark, data_dir)
-    _BUILT[(shared_root(spark), data_dir)] = a.root
+    _BUILT[key] = a.root
     return a.compare_models()
 
 
@@ -198,7 +223,7 @@ def recommend_top_n_hybrid(spark: SparkSession, data_dir: str, n: int = 10) -> D
     """Top-n unseen businesses per user by hybrid score, written as a table."""
     a = artifacts(spark, data_dir)
     cand = cf.candidate_strengths(a.train, a.cf.neighbors)
-    scored = a.predict_hybrid(cand.select("user_id", "business_id"))
+    scored = a.predict_hybrid(cand.select("user_id", "business_id"), history_first=True)
     return a.store.publish("recommendations_hybrid", cf.rank_recommendations(scored, n))
 
 

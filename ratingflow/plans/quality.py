@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators import cohorts as K, quality as Q, ratings as R, sketches
 from ratingflow.plans.recommender import RATINGS_CTE
-from ratingflow.sources.tables import Tables
+from ratingflow.plans.workspace import materialize, run_dir
+from ratingflow.sources.tables import Tables, table_path
 
 DISTINCT_CTE = "d AS (SELECT DISTINCT * FROM reviews)"
 
@@ -84,6 +85,9 @@ cats AS (
 
 BUSINESS_CATEGORIES_SQL = f"WITH {CATEGORIES_CTE}\nSELECT business_id, category FROM cats"
 
+PREPARE_RESTAURANT_DATA_SQL = f"""WITH {CATEGORIES_CTE}
+SELECT DISTINCT * FROM reviews WHERE business_id IN (SELECT business_id FROM cats WHERE category = 'restaurants')"""
+
 CATEGORY_RATING_SUMMARY_SQL = f"""WITH {RATINGS_CTE},{CATEGORIES_CTE}
 SELECT c.category, count(DISTINCT c.business_id) AS n_businesses, count(r.stars) AS n_ratings,
        avg(r.stars) AS mean_stars
@@ -163,6 +167,24 @@ def business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.business_categories(Tables(spark, data_dir).businesses)
 
 
+def prepare_restaurant_data(spark: SparkSession, data_dir: str, category: str = "restaurants",
+                            out: str | None = None) -> DataFrame:
+    """Cut the dump down to the businesses of one category, their reviews and the people who wrote them.
+
+    The three tables are written as ``reviews``, ``businesses`` and ``users``
+    parquet tables under ``out``, which other jobs take as their data folder.
+    Rows stay unchanged; repeated review rows are kept once.
+    """
+    t = Tables(spark, data_dir)
+    out = out or run_dir(spark, "restaurant_data")
+    businesses = materialize(Q.businesses_in_category(t.businesses, category), table_path(out, "businesses"))
+    kept = t.reviews.join(businesses.select("business_id"), "business_id", "left_semi").select(*t.reviews.columns)
+    reviews = materialize(Q.dedupe_reviews(kept), table_path(out, "reviews"))
+    materialize(t.users.join(reviews.select("user_id").distinct(), "user_id", "left_semi").select(*t.users.columns),
+                table_path(out, "users"))
+    return reviews
+
+
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return Q.category_rating_summary(t.businesses, R.build_ratings(t.reviews))

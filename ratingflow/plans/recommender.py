@@ -200,8 +200,9 @@ class CFModel:
                 neighbors = materialize(neighbors, f"{persist_dir}/neighbors")
         self.neighbors = neighbors
 
-    def predict(self, pairs: DataFrame, k: int = cf.DEFAULT_K, keep: tuple[str, ...] = ()) -> DataFrame:
-        return cf.predict_item_cf(pairs, self.train, self.neighbors, self.means, k, keep)
+    def predict(self, pairs: DataFrame, k: int = cf.DEFAULT_K, keep: tuple[str, ...] = (),
+                history_first: bool = False) -> DataFrame:
+        return cf.predict_item_cf(pairs, self.train, self.neighbors, self.means, k, keep, history_first)
 
 
 def _train_from_dir(spark: SparkSession, data_dir: str, scratch: str) -> tuple[DataFrame, DataFrame]:
@@ -227,7 +228,7 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.baseline_predictions(pairs, cf.train_means(train))
 
 
-def _cf_model(spark: SparkSession, data_dir: str, name: str) -> tuple[CFModel, DataFrame]:
+def cf_model(spark: SparkSession, data_dir: str, name: str) -> tuple[CFModel, DataFrame]:
     scratch = run_dir(spark, name)
     train, ratings = _train_from_dir(spark, data_dir, scratch)
     return CFModel(spark, train, persist_dir=scratch), ratings
@@ -235,7 +236,7 @@ def _cf_model(spark: SparkSession, data_dir: str, name: str) -> tuple[CFModel, D
 
 def predict_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-CF score and neighbor count for each distinct requested pair."""
-    model, _ = _cf_model(spark, data_dir, "predict_item_cf")
+    model, _ = cf_model(spark, data_dir, "predict_item_cf")
     pairs = R.distinct_pairs(Tables(spark, data_dir).pairs)
     return model.predict(pairs).select("user_id", "business_id", "score", "n_neighbors")
 
@@ -250,7 +251,7 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
 
 def _cf_test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    model, ratings = _cf_model(spark, data_dir, name)
+    model, ratings = cf_model(spark, data_dir, name)
     truth = R.test_rows(ratings).select("user_id", "business_id", "stars")
     scored = model.predict(truth, keep=("stars",))
     return (scored.join(model.means.users.select("user_id", "n_u"), "user_id", "left")
@@ -280,6 +281,6 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate business pairs from MinHash LSH over training rater sets, with estimated Jaccard."""
+    """Business pairs with similar sets of training raters, with their Jaccard similarity estimated by MinHash."""
     from ratingflow.operators.minhash import approx_item_similarity as minhash_similarity
     return minhash_similarity(R.train_rows(ratings_table(spark, data_dir)))
