@@ -35,6 +35,8 @@ LEAST_WORDS = 50
 LEAST_IDENTITY = 0.8
 #: Chain score lost per word that lies between two matches, on either side.
 GAP_COST = 0.25
+#: Parts that each seed's documents are dealt into, so that a very common seed is not matched by one task.
+SPREAD = 4
 
 
 def seed_places(runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -266,8 +268,10 @@ def find_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     with other ids only.
     """
     seeds = find_seeds(docs, text, key)
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"))
-    matches = (seeds.join(firsts, "seed").where("id != first.id")
+    firsts = (seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+              .select("seed", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
+    matches = (seeds.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+               .join(firsts, ["seed", "part"]).where("id != first.id")
                .select("id", "at", F.col("first.id").alias("source"), F.col("first.at").alias("source_at")))
     return align_chains(stored(chain_matches(matches), "passage-chains"), docs, text, key)
 
