@@ -124,9 +124,13 @@ def similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     for i in typical:
         if np.count_nonzero(labels == labels[i]) == 1:
             turn(i)
-    for i in typical:
-        if not done[i] and labels[i] != np.argmax(np.bincount(labels)):
-            turn(i)
+    turned = True
+    while turned:  # another component may have become the largest since a set was passed over
+        turned = False
+        for i in typical:
+            if not done[i] and labels[i] != np.argmax(np.bincount(labels)):
+                turn(i)
+                turned = True
     return links
 
 
