@@ -1,21 +1,23 @@
 """Passages that repeat across documents, exactly or with small changes.
 
-A passage is found from seeds: short runs of words that two documents share.
-Seeds are picked by their hashes, at least one in every ``WINDOW`` successive
-runs, so documents that share ``SEED_WORDS + WINDOW - 1`` words in a row share
-a seed.  Every seed is matched with its first occurrence in the corpus only.
-A passage that a third of all documents hold thus costs one match per seed and
-document, never one per pair of documents.
+A passage is found from seeds: all runs of ``SEED_WORDS`` words.  In a passage
+with a fifth of its words changed, some run of this length is always left.
+Every seed is matched with its first occurrence in the corpus only.  A passage
+that a third of all documents hold thus costs one match per seed and document,
+never one per pair of documents.
 
 Matches between two documents are chained in order, with a cost for the gap
 between successive ones; a Fenwick tree finds the best chain up to each match.
-Each chain is then aligned word by word: its ends grow as far as both texts
-agree, and the longest common subsequence gives its identity.
+Each chain is then aligned word by word: its ends grow as long as four of five
+words agree, and the longest common subsequence gives its identity.
+
+There are about as many seeds as words, so they travel in buckets: one row
+holds the seeds of many documents as plain bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,45 +29,77 @@ from ratingflow.llm.arrow_text import mix, shingles, text_pieces, word_hashes
 from ratingflow.llm.tables import WORD, stored
 from ratingflow.sources.tables import load
 
-SEED_WORDS = 6
-WINDOW = 12
+SEED_WORDS = 4
 #: A passage has this many words or more in both documents.
 LEAST_WORDS = 50
 #: Share of a passage's words that both texts have in the same order.
 LEAST_IDENTITY = 0.8
+#: Matches on one diagonal that start at most this many words apart are one segment.
+NEAR = 18
+#: Words from a chain's first match to the end of its last; shorter ones are chance.
+LEAST_CHAIN = 12
 #: Chain score lost per word that lies between two matches, on either side.
 GAP_COST = 0.25
-#: Parts that each seed's documents are dealt into, so that a very common seed is not matched by one task.
-SPREAD = 4
-
-
-def seed_places(runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Indexes of the runs that are the smallest of some window of ``WINDOW`` runs in their row."""
-    n = len(runs)
-    if n < 1:
-        return np.zeros(0, np.int64)
-    _, first = np.unique(rows, return_index=True)
-    ends = np.append(first[1:], n)
-    # A row's last window may be short; padding keeps windows from reaching into the next row.
-    width = WINDOW - 1
-    shift = np.repeat(np.arange(len(first)) * width, ends - first)
-    padded = np.full(n + len(first) * width, np.iinfo(np.uint64).max, np.uint64)
-    at = np.arange(n) + shift
-    padded[at] = runs
-    windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
-    lengths = ends - first
-    opens = np.concatenate([at[a:a + max(1, m - width)] for a, m in zip(first, lengths)])
-    picked = np.unique(opens + windows[opens].argmin(axis=1))
-    back = np.full(len(padded), -1)
-    back[at] = np.arange(n)
-    return back[picked]
-
-
-def find_seeds(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``seed``, ``id`` and ``at``, the place of the seed's first word, for every document."""
+#: Score lost per changed word where a chain's end grows; an agreeing word gains 1.  Growth ends this far below its best score.
+CHANGE_COST, GROWTH_DROP = 4, 12
+#: Characters of text whose seeds share a bucket, at most.
+BUCKET_CHARS = 8_000_000
+
+
+def deal(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Rows of ``bucket`` and ``data``, the columns' values whose keys fall into the bucket.
+
+    Bytes of the same rank stand together, which makes them easy to compress.
+    """
+    bucket = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, np.int64)
+    ordered = [c[order].view(np.uint8).reshape(len(order), c.itemsize) for c in columns]
+    data = [b"".join(c[a:b].T.tobytes() for c in ordered) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
+    return pa.record_batch([pa.array(bucket[cuts], pa.int32()), pa.array(data, pa.binary())], names=["bucket", "data"])
+
+
+def undeal(data: list[bytes], kinds: list[type]) -> list[np.ndarray]:
+    """The columns of ``deal`` again, from all rows of a bucket."""
+    width = sum(np.dtype(k).itemsize for k in kinds)
+    parts: list[list[np.ndarray]] = [[] for _ in kinds]
+    for row in data:
+        n, at = len(row) // width, 0
+        for part, kind in zip(parts, kinds):
+            size = np.dtype(kind).itemsize
+            part.append(np.frombuffer(row, np.uint8, n * size, at).reshape(size, n).T.copy().view(kind).ravel())
+            at += n * size
+    return [np.concatenate(p) for p in parts]
+
+
+def per_bucket(dealt: DataFrame, kinds: list[type], work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``work`` makes of the columns of each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, now = [], None
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for bucket, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if bucket != now and held:
+                    yield from work(*undeal(held, kinds))
+                    held = []
+                now = bucket
+                held.append(data.as_py())
+        if held:
+            yield from work(*undeal(held, kinds))
+
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
+
+
+DEALT = "bucket int, data binary"
+SEED_KINDS = [np.uint64, np.int64, np.int32]
+MATCH_KINDS = [np.int64, np.int32, np.int64, np.int32]
+
+
+def find_seeds(docs: DataFrame, text: str, key: str, buckets: int) -> DataFrame:
+    """Seeds with their document and the place of their first word, dealt by seed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for first, _, data, offsets in text_pieces(batch.column(1)):
                 hashes, rows = word_hashes(data, offsets)
                 runs, at = shingles(hashes, rows, SEED_WORDS)
@@ -75,12 +109,25 @@ def find_seeds(docs: DataFrame, text: str, key: str) -> DataFrame:
                     number = np.arange(len(runs)) - np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
                     runs = np.where(new, runs, mix(runs + number.astype(np.uint64)))
                     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-                    picked = seed_places(runs, rows[at])
-                    at = at[picked]
-                    yield pa.record_batch([pa.array(runs[picked].view(np.int64)), pa.array(ids[first + rows[at]]),
-                                           pa.array(place[at].astype(np.int32))], names=["seed", "id", "at"])
+                    yield deal(runs, [runs, ids[first + rows[at]], place[at].astype(np.int32)], buckets)
+
+    return docs.select(key, text).where(F.col(key).isNotNull()).mapInArrow(run, DEALT)
+
+
+def match_seeds(seeds: DataFrame, buckets: int) -> DataFrame:
+    """Every seed that two documents share: document, place, first document and place there, dealt by document."""
+    def run(seed: np.ndarray, doc: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((at, doc, seed))
+        seed, doc, at = seed[order], doc[order], at[order]
+        new = np.concatenate([[True], seed[1:] != seed[:-1]])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(seed)) - 1
+        group = np.cumsum(new) - 1
+        shared = np.flatnonzero((doc[first] != doc[last])[group])
+        source = first[group[shared]]
+        yield deal(doc[shared], [doc[shared], at[shared], doc[source], at[source]], buckets)
 
-    return docs.select(key, text).where(F.col(key).isNotNull()).mapInArrow(run, "seed long, id long, at int")
+    return per_bucket(seeds, SEED_KINDS, run, DEALT)
 
 
 class Fenwick:
@@ -141,52 +188,45 @@ def chains(x: np.ndarray, y: np.ndarray, length: np.ndarray) -> list[tuple[int,
     return out
 
 
-def _segments(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Matches that overlap or touch on one diagonal become one segment: (first match, length) of each."""
+def _segments(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Matches of ``words`` words near each other on one diagonal become one segment: (first match, length) of each."""
     order = np.lexsort((x, y - x, source, doc))
     doc, source, x, y = doc[order], source[order], x[order], y[order]
     new = np.ones(len(x), bool)
     new[1:] = ((doc[1:] != doc[:-1]) | (source[1:] != source[:-1]) | (y[1:] - x[1:] != y[:-1] - x[:-1])
-               | (x[1:] - x[:-1] > SEED_WORDS + WINDOW))
+               | (x[1:] - x[:-1] > NEAR))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(x)) - 1
-    return doc[first], source[first], x[first], y[first], x[last] + SEED_WORDS - x[first]
+    return doc[first], source[first], x[first], y[first], x[last] + words - x[first]
 
 
-def chain_matches(matches: DataFrame) -> DataFrame:
-    """Chains between documents from matched seeds (``id``, ``at``, ``source``, ``source_at``)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the rows of the last document, which may go on in the next batch
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = batch.to_pandas()
-            held = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            last = held["id"].iloc[-1]
-            ready = held[held["id"] != last]
-            if len(ready):
-                yield from chained(ready)
-                held = held[held["id"] == last]
-        if held is not None:
-            yield from chained(held)
-
-    def chained(rows: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-        doc, source, x, y, length = _segments(*[rows[c].to_numpy().astype(np.int64) for c in ("id", "source", "at", "source_at")])
-        order = np.lexsort((y, x, source, doc))
-        doc, source, x, y, length = (c[order] for c in (doc, source, x, y, length))
-        new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])]))
-        # The words between a passage's end and its outermost seeds are less than a window on each side.
-        least = LEAST_WORDS - 2 * WINDOW
-        reach = np.maximum.reduceat(x + length, new) - x[new]
-        out = [(doc[a], source[a], *c) for a, b, r in zip(new, np.append(new[1:], len(x)), reach) if r >= least
-               for c in (chains(x[a:b], y[a:b], length[a:b]) if b - a > 1 else [(x[a], x[a] + length[a], y[a], y[a] + length[a])])
-               if c[1] - c[0] >= least]
-        if out:
-            yield pa.record_batch([pa.array(np.asarray(c, np.int64)) for c in zip(*out)], names=names)
-
-    names = ["id", "source", "start", "end", "source_start", "source_end"]
-    return (matches.select("id", "at", "source", "source_at").repartition("id").sortWithinPartitions("id")
-            .mapInArrow(run, ", ".join(f"`{c}` long" for c in names)))
+CHAIN = ["id", "source", "start", "end", "source_start", "source_end"]
+
+
+def find_chains(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray, words: int) -> list[tuple[int, ...]]:
+    """Chains (the columns ``CHAIN``) between different documents from matches of ``words`` words."""
+    other = doc != source
+    if not other.any():
+        return []
+    doc, source, x, y, length = _segments(doc[other], source[other], at[other].astype(np.int64), source_at[other].astype(np.int64), words)
+    order = np.lexsort((y, x, source, doc))
+    doc, source, x, y, length = (c[order] for c in (doc, source, x, y, length))
+    new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])]))
+    reach = np.maximum.reduceat(x + length, new) - x[new]
+    far = reach >= LEAST_CHAIN
+    return [(doc[a], source[a], *c) for a, b in zip(new[far], np.append(new[1:], len(x))[far])
+            for c in (chains(x[a:b], y[a:b], length[a:b]) if b - a > 1 else [(x[a], x[a] + length[a], y[a], y[a] + length[a])])
+            if c[1] - c[0] >= LEAST_CHAIN]
+
+
+def chain_matches(matches: DataFrame, words: int) -> DataFrame:
+    """Chains between documents from the result of ``match_seeds``."""
+    def run(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = find_chains(*columns, words)
+        if found:
+            yield pa.record_batch([pa.array(np.asarray(c, np.int64)) for c in zip(*found)], names=CHAIN)
+
+    return per_bucket(matches, MATCH_KINDS, run, ", ".join(f"`{c}` long" for c in CHAIN))
 
 
 def common_words(a: list[int], b: list[int]) -> int:
@@ -202,19 +242,61 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """Words that two texts have in common from their start."""
+    n = min(len(a), len(b))
+    differ = a[:n] != b[:n]
+    first = int(differ.argmax()) if n else 0
+    return first if n and differ[first] else n
+
+
+def growth(a: np.ndarray, b: np.ndarray, credit: int | None = None) -> tuple[int, int]:
+    """Words of each text, from its start, in which both go on alike over single changed, added or missing words.
+
+    The end is where the score is best or, with ``credit``, the last place
+    where the score has not used it up.
+    """
+    i = j = score = 0
+    best = 0 if credit is None else -credit
+    end = (0, 0)
+    while score > best - GROWTH_DROP:
+        n = agreeing(a[i:], b[j:])
+        i, j, score = i + n, j + n, score + n
+        if n and score >= best:
+            best, end = score if credit is None else best, (i, j)
+        if i >= len(a) or j >= len(b):
+            break
+        skip = max(((1, 1), (1, 0), (0, 1)), key=lambda s: agreeing(a[i + s[0]:i + s[0] + NEAR], b[j + s[1]:j + s[1] + NEAR]))
+        i, j, score = i + skip[0], j + skip[1], score - CHANGE_COST
+    return end
+
+
 def align(a: np.ndarray, b: np.ndarray, start: int, end: int, other_start: int, other_end: int) -> tuple[int, int, int, int, float]:
-    """The chain with its ends grown while the words agree, and its identity."""
-    before = min(start, other_start)
-    differ = np.flatnonzero(a[start - before:start] != b[other_start - before:other_start])
-    grow = before - (differ[-1] + 1 if len(differ) else 0)
-    start, other_start = start - grow, other_start - grow
-    after = min(len(a) - end, len(b) - other_end)
-    differ = np.flatnonzero(a[end:end + after] != b[other_end:other_end + after])
-    grow = differ[0] if len(differ) else after
-    end, other_end = end + grow, other_end + grow
-    x, y = a[start:end], b[other_start:other_end]
-    same = len(x) if len(x) == len(y) and (x == y).all() else common_words(x.tolist(), y.tolist())
-    return start, end, other_start, other_end, same / max(len(x), len(y))
+    """The chain with its ends grown while the texts stay alike, and its identity.
+
+    If that is too short for a passage, its ends also take in agreeing words
+    behind changed ones, as far as its identity allows.
+    """
+    def identity() -> tuple[int, int]:
+        x, y = a[start:end], b[other_start:other_end]
+        same = len(x) if len(x) == len(y) and (x == y).all() else common_words(x.tolist(), y.tolist())
+        return same, max(len(x), len(y))
+
+    before, other_before = growth(a[:start][::-1], b[:other_start][::-1])
+    after, other_after = growth(a[end:], b[other_end:])
+    start, other_start, end, other_end = start - before, other_start - other_before, end + after, other_end + other_after
+    for backward in (True, False):
+        same, longest = identity()
+        credit = same - CHANGE_COST * (longest - same)
+        if min(end - start, other_end - other_start) < LEAST_WORDS and credit >= 0:
+            if backward:
+                more, other = growth(a[max(0, start - LEAST_WORDS):start][::-1], b[max(0, other_start - LEAST_WORDS):other_start][::-1], credit)
+                start, other_start = start - more, other_start - other
+            else:
+                more, other = growth(a[end:end + LEAST_WORDS], b[other_end:other_end + LEAST_WORDS], credit)
+                end, other_end = end + more, other_end + other
+    same, longest = identity()
+    return start, end, other_start, other_end, same / longest
 
 
 def _word_lists(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -230,7 +312,7 @@ def align_chains(found: DataFrame, docs: DataFrame, text: str, key: str) -> Data
     around it, so a source that very many documents repeat is read once.
     """
     texts = docs.select(F.col(key).alias("text_id"), F.col(text).alias("text"))
-    around = 2 * WINDOW
+    around = LEAST_WORDS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,13 +349,10 @@ def find_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     rows with a null id are left out, and rows that share an id are compared
     with other ids only.
     """
-    seeds = find_seeds(docs, text, key)
-    firsts = (seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-              .select("seed", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
-    matches = (seeds.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
-               .join(firsts, ["seed", "part"]).where("id != first.id")
-               .select("id", "at", F.col("first.id").alias("source"), F.col("first.at").alias("source_at")))
-    return align_chains(stored(chain_matches(matches), "passage-chains"), docs, text, key)
+    chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // BUCKET_CHARS)
+    matches = match_seeds(find_seeds(docs, text, key, buckets), buckets)
+    return align_chains(stored(chain_matches(matches, SEED_WORDS), "passage-chains"), docs, text, key).distinct()
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

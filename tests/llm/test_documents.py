@@ -89,6 +89,17 @@ def test_passages_are_found_and_cut(spark, texts):
     assert 3 not in left and left[0] == texts[0] and len(left[11].split()) == 100
 
 
+@pytest.mark.parametrize("every", [6, 10, 15])
+def test_passages_with_evenly_changed_words_are_found(spark, every):
+    rows = []
+    for k, n in enumerate((56, 80, 120, 200)):
+        shared = words(n, 100 + k)
+        changed = [f"changed{i}" if i % every == every - 1 and i < n - 1 else w for i, w in enumerate(shared)]
+        rows += [" ".join(words(40, 200 + k) + shared + words(40, 300 + k)), " ".join(words(30, 400 + k) + changed + words(30, 500 + k))]
+    found = {(r.id, r.source) for r in passages.find_passages(made_up(spark, rows)).collect()}
+    assert found == {(1, 0), (3, 2), (5, 4), (7, 6)}
+
+
 def test_mix_meets_targets(spark, texts):
     docs = made_up(spark, [" ".join(words(5 + i % 40, i)) for i in range(300)])
     sizes = mixing.word_sizes(docs)
