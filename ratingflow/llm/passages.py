@@ -6,6 +6,12 @@ Every seed is matched with its first occurrence in the corpus only.  A passage
 that a third of all documents hold thus costs one match per seed and document,
 never one per pair of documents.
 
+The parts of a passage may have their first occurrences in different documents,
+all too short there.  Every document that holds the passage then has the same
+first occurrences in the same order.  Stretches of ``LEAST_WORDS`` words with
+such mixed origins are seeds of their own, matched with their own first
+occurrence, so an exact repeat is found wherever its parts stood before.
+
 Matches between two documents are chained in order, with a cost for the gap
 between successive ones; a Fenwick tree finds the best chain up to each match.
 Each chain is then aligned word by word: its ends grow as long as four of five
@@ -200,6 +206,22 @@ def _segments(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray,
     return doc[first], source[first], x[first], y[first], x[last] + words - x[first]
 
 
+def mixed_stretches(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
+    """Hash, document and place of every stretch of ``LEAST_WORDS`` words whose seeds are all shared, but first stood apart."""
+    order = np.lexsort((at, doc))
+    doc, at, source, source_at = doc[order], at[order], source[order], source_at[order]
+    n = LEAST_WORDS - SEED_WORDS + 1
+    turns = np.cumsum(np.concatenate([[True], (source[1:] != source[:-1]) | (source_at[1:] - source_at[:-1] != 1)]))
+    start = np.arange(max(0, len(doc) - n + 1))
+    end = start + n - 1
+    start = start[(doc[end] == doc[start]) & (at[end] - at[start] == n - 1) & (turns[end] != turns[start])]
+    origin = mix(source.view(np.uint64) + mix(source_at.astype(np.uint64)))
+    total = np.zeros(len(start), np.uint64)
+    for j, factor in enumerate(mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)):
+        total += origin[start + j] * factor
+    return [mix(total), doc[start], at[start]]
+
+
 CHAIN = ["id", "source", "start", "end", "source_start", "source_end"]
 
 
@@ -219,14 +241,24 @@ def find_chains(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at:
             if c[1] - c[0] >= LEAST_CHAIN]
 
 
-def chain_matches(matches: DataFrame, words: int) -> DataFrame:
-    """Chains between documents from the result of ``match_seeds``."""
+def chain_matches(matches: DataFrame, words: int, buckets: int) -> DataFrame:
+    """Chains between documents from the result of ``match_seeds``.
+
+    For matches of single seeds, rows with ``bucket`` and ``data`` instead of a
+    chain hold the mixed stretches, dealt like seeds.
+    """
     def run(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = find_chains(*columns, words)
         if found:
-            yield pa.record_batch([pa.array(np.asarray(c, np.int64)) for c in zip(*found)], names=CHAIN)
+            yield pa.record_batch([*[pa.array(np.asarray(c, np.int64)) for c in zip(*found)], pa.nulls(len(found), pa.int32()),
+                                   pa.nulls(len(found), pa.binary())], names=names)
+        if words == SEED_WORDS:
+            stretches = mixed_stretches(*columns)
+            dealt = deal(stretches[0], stretches, buckets)
+            yield pa.record_batch([*[pa.nulls(dealt.num_rows, pa.int64())] * len(CHAIN), *dealt.columns], names=names)
 
-    return per_bucket(matches, MATCH_KINDS, run, ", ".join(f"`{c}` long" for c in CHAIN))
+    names = [*CHAIN, "bucket", "data"]
+    return per_bucket(matches, MATCH_KINDS, run, ", ".join([*[f"`{c}` long" for c in CHAIN], DEALT]))
 
 
 def common_words(a: list[int], b: list[int]) -> int:
@@ -352,7 +384,10 @@ def find_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // BUCKET_CHARS)
     matches = match_seeds(find_seeds(docs, text, key, buckets), buckets)
-    return align_chains(stored(chain_matches(matches, SEED_WORDS), "passage-chains"), docs, text, key).distinct()
+    found = stored(chain_matches(matches, SEED_WORDS, buckets), "passage-chains")
+    mixed = match_seeds(found.where("data IS NOT NULL").select("bucket", "data"), buckets)
+    both = found.where("data IS NULL").select(CHAIN).union(chain_matches(mixed, LEAST_WORDS, buckets).select(CHAIN))
+    return align_chains(stored(both, "passage-all-chains"), docs, text, key).distinct()
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

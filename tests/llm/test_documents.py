@@ -100,6 +100,15 @@ def test_passages_with_evenly_changed_words_are_found(spark, every):
     assert found == {(1, 0), (3, 2), (5, 4), (7, 6)}
 
 
+def test_passage_whose_parts_stood_apart_before_is_found(spark):
+    one, two = words(30, 21), words(30, 22)
+    rows = [one + words(20, 23), words(20, 24) + two, words(9, 25) + one[-12:] + two[:12],
+            words(30, 26) + one + two + words(30, 27), words(10, 28) + one + two + words(10, 29)]
+    found = [(r.id, r.start, r.end, r.source, r.source_start, r.source_end)
+             for r in passages.find_passages(made_up(spark, [" ".join(r) for r in rows])).collect()]
+    assert found == [(4, 10, 70, 3, 30, 90)]
+
+
 def test_mix_meets_targets(spark, texts):
     docs = made_up(spark, [" ".join(words(5 + i % 40, i)) for i in range(300)])
     sizes = mixing.word_sizes(docs)
