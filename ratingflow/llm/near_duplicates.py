@@ -7,6 +7,10 @@ its next arrival is later than all registers, so most runs need one or two
 draws.  Two signatures agree in a register with a probability that is the
 probability Jaccard similarity of the weighted runs.
 
+A text that repeats a run gets a second signature, in which all runs weigh the
+same.  Without repeats both are equal, so two texts always meet by the
+similarity of their plain sets too, which the exact comparison uses.
+
 Documents that agree in all registers of a band become candidates.  Candidates
 form groups, and within a group the exact Jaccard similarity of the sets of
 runs decides.  Copies with the same words are reduced to one document before.
@@ -69,6 +73,24 @@ def signatures(rows: np.ndarray, runs: np.ndarray, weights: np.ndarray, n: int)
     return winner.reshape(n, REGISTERS)
 
 
+def band_hashes(rows: np.ndarray, runs: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each band of the signatures of ``n`` rows."""
+    factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    signature = signatures(rows, runs, weights, n).reshape(n, BANDS, ROWS)
+    return mix((signature * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def text_bands(rows: np.ndarray, runs: np.ndarray, weights: np.ndarray, n: int) -> pa.Array:
+    """The bands of each row, and those of its plain set if the row repeats a run."""
+    repeats = np.bincount(rows[weights > 1], minlength=n) > 0
+    mine = repeats[rows]
+    plain = band_hashes((np.cumsum(repeats) - 1)[rows[mine]], runs[mine], np.ones(mine.sum()), repeats.sum()) if mine.any() else np.zeros((0, BANDS), np.int64)
+    owners = np.concatenate([np.arange(n), np.flatnonzero(repeats)])
+    values = np.concatenate([band_hashes(rows, runs, weights, n), plain])[np.argsort(owners, kind="stable")]
+    offsets = np.concatenate([[0], np.cumsum(BANDS * (1 + repeats))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()))
+
+
 def describe(docs: DataFrame, text: str, key: str) -> DataFrame:
     """``id``, ``n_words``, ``words_key`` (equal for texts with the same words, null without words), ``bands``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +102,9 @@ def describe(docs: DataFrame, text: str, key: str) -> DataFrame:
                 place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
                 whole = np.zeros(n, np.uint64)
                 np.add.at(whole, rows, mix(hashes + mix(place.astype(np.uint64))))
-                signature = signatures(*weighted_shingles(data, offsets), n)
-                factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-                bands = mix((signature.reshape(n, BANDS, ROWS) * factors).sum(axis=2, dtype=np.uint64)
-                            + np.arange(BANDS, dtype=np.uint64))
                 yield pa.record_batch([
                     batch.column(0).slice(first, n), pa.array(counts), pa.array(whole.view(np.int64), mask=counts == 0),
-                    pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))],
+                    text_bands(*weighted_shingles(data, offsets), n)],
                     names=["id", "n_words", "words_key", "bands"])
 
     return docs.select(key, text).where(F.col(key).isNotNull()).mapInArrow(run, "id long, n_words long, words_key long, bands array<long>")

@@ -79,6 +79,15 @@ def test_near_duplicate_classes_equal_brute_force(spark, texts):
     assert left.dtypes == docs.dtypes and {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_near_copies_that_repeat_a_line_are_found(spark):
+    rows = []
+    for k in range(10):
+        start, line = words(30, 600 + k), words(12, 700 + k)
+        rows += [" ".join(start + line), " ".join(start + 60 * line)]
+    found = {r.id: r.class_id for r in near_duplicates.near_duplicate_classes(made_up(spark, rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(20)}
+
+
 def test_passages_are_found_and_cut(spark, texts):
     docs = made_up(spark, texts)
     found = {(r.id, r.source): r for r in passages.find_passages(docs).collect()}
