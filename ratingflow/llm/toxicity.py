@@ -74,11 +74,14 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def _letter_class(c: str) -> int:
-    return ord(c) - 96 if "a" <= c <= "z" else 27
+    return 0 if c == " " else ord(c) - 96 if "a" <= c <= "z" else 27
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised token, in lower case."""
+    """The likeliest word behind a disguised token, in lower case.
+
+    A space in the token may part two words or stand between letters of one.
+    """
     states = {(0, 0): (0.0, "")}
     for i, char in enumerate(token):
         if char.isalpha():
@@ -86,6 +89,8 @@ def restore(token: str, model: np.ndarray) -> str:
             if i and token[i - 1] == char:
                 # Words rarely double a letter and never triple it.
                 options.append(("", 0.2 if token[i - 2:i] == char * 2 or token[i + 1:i + 2] == char else 3.0))
+        elif char == " ":
+            options = [("", 0.0), (" ", 0.0)]
         else:
             options = [(c, 1.0) for c in LOOKALIKES.get(char, "")]
             options.append(("", 9.0 if options else 0.5))
@@ -105,7 +110,8 @@ def restore(token: str, model: np.ndarray) -> str:
 
 _EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$|([@$])\1\1+$")
 _WORDS = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+(*._-]+[^\w\s]*[^\W\d_]|^[\d@$][^\W\d_]{2}|[^\W\d_]{2}[\d$@]$|([^\W\d_])\1\1")
+#: Signs between letters, a look-alike beside a letter, or a doubled letter.
+_DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[*._-]+[^\w\s]*[^\W\d_]|[^\W\d_][^\w\s]*[\d@$!|+(]|[\d@$!|+(][^\w\s]*[^\W\d_]|([^\W\d_])\1")
 _SPACED = re.compile(r"(?<!\S)(?:\w\s){2,}\w(?!\w)")
 #: Longer tokens are keys, links or numbers, not words; they count as they are written.
 LONGEST_WORD = 40
@@ -125,6 +131,8 @@ class Reader(dict):
         bare = _EDGES.sub("", token)
         if len(bare) <= LONGEST_WORD and _DISGUISED.search(bare):
             words.append(restore(bare, self.model))
+        if " " in token:
+            words = restore(token, self.model).split()
         if self.marks is None:
             found = tuple((w, 0.0) for w in words)
         else:
@@ -136,7 +144,8 @@ class Reader(dict):
         """The distinct marks of a text (or all its words, without marks) with their weights."""
         text = text.lower()
         tokens = set(text.split())
-        tokens.update(re.sub(r"\s", "", m) for m in _SPACED.findall(text))
+        for letters in _SPACED.findall(text):
+            tokens.update((re.sub(r"\s", "", letters), re.sub(r"\s", " ", letters)))
         return dict(pair for token in tokens for pair in self[token])
 
 

@@ -33,8 +33,8 @@ def test_languages_of_held_out_texts(spark):
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    hidden = ["z0rgat", "zorrrgat", "z o r g a t", "z.o.r.g.a.t"]
-    rows = [(i, text(ALPHA, 40, i, ["zorgat"] if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(400)]
+    hidden = ["z0rgat", "zorrrgat", "z o r g a t", "z.o.r.g.a.t", "zoorgat", "zorg47", "a z o r g a t"]
+    rows = [(i, text(ALPHA, 40, i, ["a", "a"] + (["zorgat"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
     rows += [(1000 + i, text(ALPHA, 30, i) + " " + word, 1) for i, word in enumerate(hidden)] + [(2000, None, 0), (2001, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     return rows, {r.doc_id: r.score for r in toxicity.score_toxicity(docs, docs.where("doc_id < 300"), ["doc_id"]).collect()}
