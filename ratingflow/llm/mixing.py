@@ -4,9 +4,10 @@ Every source gets a target number of words.  With a target of, say, 2.3 times
 the source, each of its documents is taken twice for certain and once more
 with probability 0.3.  The extra copies form a Pareto sample: documents are
 ranked by their random odds over their inclusion odds, and the first ones are
-taken until their words reach what the certain copies leave open.  One more
-document, the one whose size comes nearest to the words still missing, closes
-the gap.
+taken until their words reach what the certain copies leave open.  A document
+that is larger than what is still missing is passed over, and later ones that
+fit are taken.  One more document, the one whose size comes nearest to the
+words still missing, closes the gap.
 
 The random numbers are hashes of the document, so a rerun takes the same
 documents.  Rank sums come from counts per source and rank bucket, so no
@@ -25,6 +26,8 @@ from ratingflow.sources.tables import load
 MOST_COPIES = 3
 #: Rank buckets per source: a source's cut falls into one of them, which alone is sorted.
 BUCKETS = 4096
+#: Rounds of going on down the ranks, at most, and the share of a target that the closing document is left with.
+ROUNDS, SMALL_GAP = 8, 0.001
 
 
 def cycled_weight(source: str = "source") -> Column:
@@ -75,43 +78,60 @@ def _with_rank(rows: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("bucket", F.least(F.floor(BUCKETS * F.col("rank") / (1 + F.col("rank"))), F.lit(BUCKETS - 1)).cast("int")))
 
 
-def mixing_plan(sizes: DataFrame, weight: Column | None = None) -> DataFrame:
-    """One row per source that says which of its documents the mix takes.
-
-    ``sizes`` needs ``source``, ``size`` and ``seed``.  Besides the target, a
-    row holds the cut of the sample (bucket, and rank within that bucket) and
-    the seed of the document that closes the gap.
-    """
-    targets = stored(source_targets(sizes, weight), "mix-targets")
-    ranked = _with_rank(sizes, targets).where("rank IS NOT NULL").withColumn(
-        "missing", F.col("target") - F.col("certain") * F.col("source_size"))
+def _cuts(fitting: DataFrame) -> DataFrame:
+    """How far down the ranks each source's rows of ``fitting`` go until their words exceed ``missing``."""
     upto = Window.partitionBy("source").orderBy("bucket")
     cut = stored(
-        ranked.groupBy("source", "bucket", "missing").agg(F.sum("size").alias("words"))
-        .withColumn("through", F.sum("words").over(upto)).where("through > missing").groupBy("source")
-        .agg(F.min(F.struct("bucket", (F.col("through") - F.col("words")).alias("before"))).alias("cut"))
-        .select("source", F.col("cut.bucket").alias("cut_bucket"), "cut.before"), "mix-cuts")
-    at_cut = (ranked.alias("a").join(cut.alias("c"), _same_source("a", "c") & (F.col("a.bucket") == F.col("c.cut_bucket")))
+        fitting.groupBy("source", "bucket", "missing").agg(F.sum("size").alias("words"))
+        .withColumn("through", F.sum("words").over(upto)).groupBy("source", "missing")
+        .agg(F.min(F.when(F.col("through") > F.col("missing"), F.struct("bucket", (F.col("through") - F.col("words")).alias("before")))).alias("cut"))
+        .select("source", "missing", F.col("cut.bucket").alias("cut_bucket"), "cut.before"), "mix-cuts")
+    at_cut = (fitting.alias("a").join(cut.alias("c"), _same_source("a", "c") & (F.col("a.bucket") == F.col("c.cut_bucket")))
               .select("a.*", "c.before"))
     inside = Window.partitionBy("source").orderBy("rank")
     last = (at_cut.withColumn("through", F.col("before") + F.sum("size").over(inside)).where("through <= missing")
             .groupBy("source").agg(F.max("rank").alias("cut_rank")))
-    limits = (targets.alias("t").join(cut.alias("c"), _same_source("t", "c"), "left")
-              .join(last.alias("l"), _same_source("t", "l"), "left")
-              .select("t.*", "c.cut_bucket", "l.cut_rank"))
-    limits = stored(limits, "mix-limits")
-    sampled = _with_rank(sizes, limits).withColumn("taken", _copies() * F.col("size"))
-    left = sampled.groupBy("source").agg((F.max("target") - F.sum("taken")).alias("gap"))
-    off = F.abs(F.col("l.gap") - F.col("a.size"))
-    closing = (sampled.where("rank IS NOT NULL").where(~_in_sample()).alias("a").join(left.alias("l"), _same_source("a", "l"))
-               .where(off < F.col("l.gap")).groupBy("a.source")
-               .agg(F.min(F.struct(off.alias("off"), F.col("a.seed").alias("seed")))["seed"].alias("closing")))
-    return (limits.alias("t").join(closing.alias("c"), _same_source("t", "c"), "left").select("t.*", "c.closing"))
+    return (cut.alias("c").join(last.alias("l"), _same_source("c", "l"), "left")
+            .select("c.source", F.struct(F.col("c.missing").alias("most"), F.col("c.cut_bucket").alias("bucket"),
+                                         F.col("l.cut_rank").alias("rank")).alias("cut")))
+
+
+def mixing_plan(sizes: DataFrame, weight: Column | None = None) -> DataFrame:
+    """One row per source that says which of its documents the mix takes.
+
+    ``sizes`` needs ``source``, ``size`` and ``seed``.  Besides the target, a
+    row holds the cuts of the sample and the seed of the document that closes
+    the gap.  Each cut takes the documents of at most ``most`` words down to a
+    bucket, and a rank within that bucket.
+    """
+    plan = stored(source_targets(sizes, weight).withColumn(
+        "cuts", F.array().cast("array<struct<most: double, bucket: int, rank: double>>")), "mix-targets")
+    for turn in range(ROUNDS + 1):
+        sampled = _with_rank(sizes, plan)
+        left = stored(sampled.groupBy("source").agg((F.max("target") - F.sum(_copies() * F.col("size"))).alias("missing"),
+                                                    F.max("target").alias("target")), "mix-left")
+        others = (sampled.where(F.col("rank").isNotNull() & ~_in_sample()).alias("a").join(left.alias("l"), _same_source("a", "l"))
+                  .select("a.source", "a.size", "a.seed", "a.rank", "a.bucket", "l.missing", "l.target"))
+        fitting = others.where((F.col("size") <= F.col("missing")) & (F.col("missing") > SMALL_GAP * F.col("target")))
+        if turn == ROUNDS or fitting.isEmpty():
+            break
+        plan = stored(plan.alias("t").join(_cuts(fitting).alias("c"), _same_source("t", "c"), "left")
+                      .select(*[f"t.{c}" for c in plan.columns if c != "cuts"],
+                              F.when(F.col("c.cut").isNull(), F.col("t.cuts")).otherwise(F.array_append("t.cuts", F.col("c.cut"))).alias("cuts")),
+                      "mix-limits")
+    off = F.abs(F.col("missing") - F.col("size"))
+    closing = (others.where(off < F.col("missing")).groupBy("source")
+               .agg(F.min(F.struct(off.alias("off"), F.col("seed")))["seed"].alias("closing")))
+    return plan.alias("t").join(closing.alias("c"), _same_source("t", "c"), "left").select("t.*", "c.closing")
 
 
 def _in_sample() -> Column:
-    return F.coalesce(F.col("cut_bucket").isNull() | (F.col("bucket") < F.col("cut_bucket"))
-                      | ((F.col("bucket") == F.col("cut_bucket")) & (F.col("rank") <= F.col("cut_rank"))), F.lit(False))
+    def takes(cut: Column) -> Column:
+        return (F.col("size") <= cut["most"]) & F.coalesce(
+            cut["bucket"].isNull() | (F.col("bucket") < cut["bucket"]) | ((F.col("bucket") == cut["bucket"]) & (F.col("rank") <= cut["rank"])),
+            F.lit(False))
+
+    return F.exists("cuts", takes)
 
 
 def _copies() -> Column:
@@ -122,10 +142,13 @@ def _seed() -> Column:
     return F.xxhash64(F.col("doc_id"), F.col("source"), F.col("text"), F.lit("mix"))
 
 
+def _size() -> Column:
+    return F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
+
+
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words and the ``seed`` of a document's random number."""
-    size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"), _seed().alias("seed"))
+    return docs.select("doc_id", "source", _size().alias("size"), _seed().alias("seed"))
 
 
 def count_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -144,7 +167,8 @@ def mixed_documents(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     source.  Null is a source like any other.
     """
     plan = stored(mixing_plan(stored(word_sizes(docs), "mix-sizes"), weight), "mix-plan")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source"), _seed().alias("seed"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source"),
+                       _size().alias("size"), _seed().alias("seed"))
     taken = count_copies(rows, plan).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingflow.llm import fingerprints, mixing, near_duplicates, packing, passages, quality_rules, tokens
 
@@ -134,6 +135,20 @@ def test_mix_meets_targets(spark, texts):
     assert collections.Counter(r.doc_id for r in mixed.collect()) == collections.Counter({r.doc_id: r.copies for r in taken if r.copies})
 
 
+def test_mix_meets_targets_beside_a_dominant_document(spark):
+    rows = []
+    for s in range(12):  # in each source one document holds half of all words
+        rows += [(100 * s + i, f"s{s:02}", 1000 if i == 0 else 20, 7919 * (100 * s + i)) for i in range(51)]
+    sizes = (spark.createDataFrame(rows, "doc_id long, source string, size long, n long")
+             .select("doc_id", "source", "size", F.xxhash64("n").alias("seed")))
+    weight = F.when(F.col("source") < "s06", 1.0).otherwise(3.0)
+    got, targets = collections.Counter(), {}
+    for r in mixing.count_copies(sizes, mixing.mixing_plan(sizes, weight)).collect():
+        got[r.source] += r.copies * r["size"]
+        targets[r.source] = r.target
+    assert all(abs(got[s] - t) <= 20 for s, t in targets.items())
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
