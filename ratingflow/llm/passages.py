@@ -48,8 +48,8 @@ LEAST_CHAIN = 12
 GAP_COST = 0.25
 #: Score lost per changed word where a chain's end grows; an agreeing word gains 1.  Growth ends this far below its best score.
 CHANGE_COST, GROWTH_DROP = 4, 12
-#: Characters of text whose seeds share a bucket, at most.
-BUCKET_CHARS = 8_000_000
+#: Characters of text whose seeds share a bucket, about, and the fewest buckets.
+BUCKET_CHARS, LEAST_BUCKETS = 8_000_000, 64
 
 
 def deal(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -382,7 +382,7 @@ def find_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     with other ids only.
     """
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // BUCKET_CHARS)
+    buckets = max(LEAST_BUCKETS, chars // BUCKET_CHARS)
     matches = match_seeds(find_seeds(docs, text, key, buckets), buckets)
     found = stored(chain_matches(matches, SEED_WORDS, buckets), "passage-chains")
     mixed = match_seeds(found.where("data IS NOT NULL").select("bucket", "data"), buckets)
