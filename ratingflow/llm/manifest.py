@@ -38,9 +38,9 @@ class Manifest:
     table: list[DataFrame]
 
 
-def row_digest(*fields: Column) -> Column:
+def row_digest(*fields: Column | str) -> Column:
     """SHA-256 of the fields, each with its length in bytes before it, or ``-`` for null."""
-    texts = [f.cast("string") for f in fields]
+    texts = [(F.col(f) if isinstance(f, str) else f).cast("string") for f in fields]
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
