@@ -58,14 +58,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return run(int(_BASE)), run(pow(int(_BASE), -1, 2**64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every word, in order; with ``lower``, ASCII letters count as lower case.
-
-    A word's hash is a polynomial in its bytes modulo 2**64, taken from one
-    running sum over the whole piece.
-    """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and polynomial (in the bytes, modulo 2**64) of every word, from one running sum over ``data``."""
     inside = ~SPACE[data]
     rows = np.flatnonzero(offsets[1:] > offsets[:-1])
     opens, closes = inside.copy(), inside.copy()
@@ -77,8 +71,38 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     powers, inverse = _powers(1 << max(20, int(len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.searchsorted(offsets, starts, "right") - 1
+    return starts, ends, (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every word, in order; with ``lower``, ASCII letters count as lower case.
+
+    A text longer than a piece is read a piece at a time, and a word that
+    crosses from one to the next is put together from its parts.
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    if len(offsets) > 2 or len(data) <= PIECE_BYTES:
+        starts, _, values = _words(data, offsets, lower)
+        return mix(values), np.searchsorted(offsets, starts, "right") - 1
+    found: list[np.ndarray] = []
+    length = 0  # of the word that reaches the end of what has been read
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = data[at:at + PIECE_BYTES]
+        starts, ends, values = _words(piece, np.array([0, len(piece)]), lower)
+        if length and len(starts) and starts[0] == 0:
+            found[-1][-1] += values[0] * np.uint64(pow(int(_BASE), length, 2**64))
+            length += int(ends[0])
+            values = values[1:]
+            whole = ends[0] == len(piece)
+        else:
+            length, whole = 0, False
+        if len(values):
+            found.append(values)
+        if not whole:
+            length = int(ends[-1] - starts[-1]) if len(starts) and ends[-1] == len(piece) else 0
+    hashes = mix(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    return hashes, np.zeros(len(hashes), np.int64)
 
 
 def shingles(hashes: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

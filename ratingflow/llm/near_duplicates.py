@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.arrow_text import mix, shingles, text_pieces, word_hashes
@@ -36,8 +36,12 @@ THRESHOLD = 0.8
 #: 24 bands of 5 registers miss a pair of similarity 0.8 once in 14,000 times.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-#: Runs of words in a block; a candidate group of more than two blocks is compared block by block.
-BLOCK = 500_000
+#: Runs of words in a block, about; larger candidate groups are dealt into blocks.
+BLOCK = 1_000_000
+#: Documents of a large group that join all its blocks.
+PIVOTS = 8
+#: Words of 64 bits in the filter of candidates' ids.
+FILTER_WORDS = 1 << 18
 
 
 def weighted_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,27 +122,31 @@ def similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     every set outside the largest component takes its turn, so no link between
     two components is missed.
     """
+    if not sets:
+        return []
     sizes = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     owners = np.repeat(np.arange(len(sets)), sizes)
     starts = np.cumsum(sizes) - sizes
+    # For each member, the sets that have it.
+    holders = owners[np.argsort(codes, kind="stable")]
+    counts = np.bincount(codes, minlength=len(values))
+    firsts = np.cumsum(counts) - counts
     labels, done = np.arange(len(sets)), np.zeros(len(sets), bool)
-    marked = np.zeros(len(values), bool)
     links = []
 
     def turn(i: int) -> None:
         done[i] = True
         mine = codes[starts[i]:starts[i] + sizes[i]]
-        marked[mine] = True
-        shared = np.bincount(owners[marked[codes]], minlength=len(sets))
-        marked[mine] = False
+        n = counts[mine]
+        shared = np.bincount(holders[np.repeat(firsts[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
         near = np.flatnonzero(shared >= THRESHOLD * (sizes + sizes[i] - shared) - 1e-9)
         for label in np.unique(labels[near]):
             if label != labels[i]:
                 links.append((i, int(near[labels[near] == label][0])))
                 labels[labels == label] = labels[i]
 
-    typical = np.argsort(-np.add.reduceat(np.bincount(codes)[codes], starts) / sizes, kind="stable").tolist()
+    typical = np.argsort(-np.add.reduceat(counts[codes], starts) / sizes, kind="stable").tolist()
     for i in typical:
         if np.count_nonzero(labels == labels[i]) == 1:
             turn(i)
@@ -159,7 +167,8 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     for first, end, data, offsets in text_pieces(column):
         rows, runs, _ = weighted_shingles(data, offsets)
         sets += np.split(runs, np.searchsorted(rows, np.arange(1, end - first)))
-    links = similar_pairs(sets)
+    full = [i for i, s in enumerate(sets) if len(s)]
+    ids, links = ids[full], similar_pairs([sets[i] for i in full])
     return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"]).astype("int64")
 
 
@@ -172,34 +181,75 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     out.
     """
     described = stored(describe(docs, text, key), "near-described")
-    firsts = described.where("words_key IS NOT NULL").groupBy("words_key").agg(F.min("id").alias("first"))
-    same = stored(described.select("id", "words_key").join(firsts, "words_key"), "near-same")
+    # From here to the last step, the first document with the same words stands for all of them.
+    firsts = stored(described.where("words_key IS NOT NULL").groupBy("words_key").agg(F.min("id").alias("first"), F.count("*").alias("n")), "near-firsts")
     distinct = described.join(firsts, ["words_key"]).where("id = first").select("id", F.explode("bands").alias("band"))
     buckets = distinct.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     candidates = components(distinct.join(buckets, "band").select(F.col("id").alias("a"), "b"))
-    links = same.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).union(
-        compare_candidates(docs, stored(candidates.join(described.select(F.col("id").alias("node"), "n_words"), "node"),
-                                "near-groups"), text, key))
-    classes = components(links)
-    return (described.select("id").distinct().join(classes, F.col("id") == F.col("node"), "left")
-            .select("id", F.coalesce("component", "id").alias("class_id")))
+    groups = stored(candidates.join(described.select(F.col("id").alias("node"), "n_words"), "node"), "near-groups")
+    classes = components(compare_candidates(docs, groups, text, key).union(_same_id(described, firsts)))
+    named = firsts.join(classes, F.col("first") == F.col("node"), "left").select("words_key", F.coalesce("component", "first").alias("class_id"))
+    return (described.select("id", "words_key").join(named, "words_key", "left")
+            .groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id")))
+
+
+def _same_id(described: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Links between the different texts of rows that share an id."""
+    repeated = described.groupBy("id").agg(F.min("words_key").alias("low"), F.max("words_key").alias("high")).where("low < high")
+    keys = described.join(repeated, "id").select("words_key", "low").distinct()
+    return (keys.join(firsts, "words_key").join(firsts.select(F.col("words_key").alias("low"), F.col("first").alias("b")), "low")
+            .select(F.col("first").alias("a"), "b"))
+
+
+def texts_of(docs: DataFrame, nodes: DataFrame, text: str, key: str) -> DataFrame:
+    """``node`` and ``text`` of the documents among ``nodes``, and of few others.
+
+    A filter of fixed size says which ids can't be among them.  It is applied
+    before any text is moved; with very many nodes it only lets more through.
+    """
+    def at(node: str) -> tuple[Column, Column]:
+        spread = F.xxhash64(node)
+        return F.pmod(F.shiftright(spread, 6), F.lit(FILTER_WORDS)), F.pmod(spread, F.lit(64)).cast("int")
+
+    word, bit = at("node")
+    marks = nodes.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).where(F.length("text") > 0)
+    return (texts.withColumn("word", word).join(F.broadcast(marks), "word")
+            .where(F.call_function("shiftright", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1).select("node", "text"))
 
 
 def compare_candidates(docs: DataFrame, groups: DataFrame, text: str, key: str) -> DataFrame:
     """Links between similar documents of each candidate group (``node``, ``component``, ``n_words``).
 
-    A group of more than two blocks is dealt into blocks, and every two blocks
-    meet in a task of their own.
+    A large group is dealt into blocks, each compared by itself; a few
+    documents are in all of them and join what is alike.  Only documents that
+    are still apart from their group's largest class then meet all its blocks.
     """
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_words") / BLOCK).cast("int").alias("n"))
-    mine = F.pmod(F.xxhash64("node"), F.col("n")).cast("int")
-    pairs = F.when(F.col("n") <= 2, F.array(F.struct(F.lit(0).alias("x"), F.lit(0).alias("y")))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("n") - 1),
-                    lambda other: F.struct(F.least(other, mine).alias("x"), F.greatest(other, mine).alias("y"))))
-    placed = groups.join(blocks, "component").select("node", "component", F.explode(pairs).alias("pair"))
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).where(F.length("text") > 0)
-    return (placed.join(texts, "node").select(F.col("node").alias("id"), "component", "pair", "text")
-            .groupBy("component", "pair").applyInPandas(_compare, "a long, b long"))
+    pivots = F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(PIVOTS)]))
+    sizes = groups.groupBy("component").agg(F.ceil(F.sum("n_words") / BLOCK).cast("int").alias("n"), pivots.alias("pivots"))
+    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("n") - 1)
+    once = dealt.select("node", "component", F.lit(0).alias("guest"), F.explode(
+        F.when(F.array_contains("pivots", F.col("node")), every).otherwise(F.array("block"))).alias("block"))
+    links = stored(_compared(docs, once, text, key), "near-links")
+    large = stored(dealt.where("n > 1").select("node", "component", "n", "block", "n_words"), "near-large")
+    if large.isEmpty():
+        return links
+    classes = components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
+    named = large.join(classes.select("node", F.col("component").alias("class")), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    largest = (named.groupBy("component", "class").agg(F.count("*").alias("members"))
+               .groupBy("component").agg(F.max(F.struct("members", "class"))["class"].alias("largest")))
+    apart = stored(named.join(largest, "component").where(F.col("class") != F.col("largest")), "near-apart")
+    guests = apart.groupBy("component").agg(F.ceil(F.sum("n_words") / BLOCK).cast("int").alias("guests"))
+    hosts = large.join(guests, "component").select("node", "component", F.explode(F.sequence(F.lit(0), F.col("guests") - 1)).alias("guest"), "block")
+    visits = apart.join(guests, "component").select(
+        "node", "component", F.pmod(F.xxhash64("node", F.lit("guest")), F.col("guests")).cast("int").alias("guest"), F.explode(every).alias("block"))
+    return links.union(_compared(docs, hosts.union(visits).distinct(), text, key))
+
+
+def _compared(docs: DataFrame, placed: DataFrame, text: str, key: str) -> DataFrame:
+    return (placed.join(texts_of(docs, placed, text, key), "node").select(F.col("node").alias("id"), "component", "guest", "block", "text")
+            .groupBy("component", "guest", "block").applyInPandas(_compare, "a long, b long"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
