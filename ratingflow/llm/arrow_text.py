@@ -91,7 +91,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
         piece = data[at:at + PIECE_BYTES]
         starts, ends, values = _words(piece, np.array([0, len(piece)]), lower)
         if length and len(starts) and starts[0] == 0:
-            found[-1][-1] += values[0] * np.uint64(pow(int(_BASE), length, 2**64))
+            found[-1][-1:] += values[:1] * np.uint64(pow(int(_BASE), length, 2**64))
             length += int(ends[0])
             values = values[1:]
             whole = ends[0] == len(piece)

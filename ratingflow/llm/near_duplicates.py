@@ -23,12 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.arrow_text import mix, shingles, text_pieces, word_hashes
 from ratingflow.llm.components import components
-from ratingflow.llm.tables import stored
+from ratingflow.llm.tables import stored, texts_of
 from ratingflow.sources.tables import load
 
 WORDS = 5
@@ -40,8 +40,6 @@ REGISTERS = BANDS * ROWS
 BLOCK = 1_000_000
 #: Documents of a large group that join all its blocks.
 PIVOTS = 8
-#: Words of 64 bits in the filter of candidates' ids.
-FILTER_WORDS = 1 << 18
 
 
 def weighted_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,23 +199,6 @@ def _same_id(described: DataFrame, firsts: DataFrame) -> DataFrame:
             .select(F.col("first").alias("a"), "b"))
 
 
-def texts_of(docs: DataFrame, nodes: DataFrame, text: str, key: str) -> DataFrame:
-    """``node`` and ``text`` of the documents among ``nodes``, and of few others.
-
-    A filter of fixed size says which ids can't be among them.  It is applied
-    before any text is moved; with very many nodes it only lets more through.
-    """
-    def at(node: str) -> tuple[Column, Column]:
-        spread = F.xxhash64(node)
-        return F.pmod(F.shiftright(spread, 6), F.lit(FILTER_WORDS)), F.pmod(spread, F.lit(64)).cast("int")
-
-    word, bit = at("node")
-    marks = nodes.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).where(F.length("text") > 0)
-    return (texts.withColumn("word", word).join(F.broadcast(marks), "word")
-            .where(F.call_function("shiftright", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1).select("node", "text"))
-
-
 def compare_candidates(docs: DataFrame, groups: DataFrame, text: str, key: str) -> DataFrame:
     """Links between similar documents of each candidate group (``node``, ``component``, ``n_words``).
 

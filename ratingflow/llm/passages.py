@@ -28,11 +28,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.arrow_text import mix, shingles, text_pieces, word_hashes
-from ratingflow.llm.tables import WORD, stored
+from ratingflow.llm.tables import WORD, stored, texts_of
 from ratingflow.sources.tables import load
 
 SEED_WORDS = 4
@@ -110,10 +110,13 @@ def find_seeds(docs: DataFrame, text: str, key: str, buckets: int) -> DataFrame:
                 hashes, rows = word_hashes(data, offsets)
                 runs, at = shingles(hashes, rows, SEED_WORDS)
                 if len(runs):
-                    # In one word said over and over all runs are equal; their number tells them apart.
-                    new = np.concatenate([[True], (runs[1:] != runs[:-1]) | (rows[at[1:]] != rows[at[:-1]])])
-                    number = np.arange(len(runs)) - np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
-                    runs = np.where(new, runs, mix(runs + number.astype(np.uint64)))
+                    # In a few words said over and over the same runs come back; their number tells them apart.
+                    order = np.argsort(mix(runs + rows[at].astype(np.uint64)), kind="stable")
+                    far = (runs[order[1:]] != runs[order[:-1]]) | (rows[at[order[1:]]] != rows[at[order[:-1]]]) | (at[order[1:]] - at[order[:-1]] > NEAR)
+                    new = np.concatenate([[True], far])
+                    number = np.empty(len(runs), np.int64)
+                    number[order] = np.arange(len(runs)) - np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
+                    runs = np.where(number == 0, runs, mix(runs + number.astype(np.uint64)))
                     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
                     yield deal(runs, [runs, ids[first + rows[at]], place[at].astype(np.int32)], buckets)
 
@@ -343,8 +346,9 @@ def align_chains(found: DataFrame, docs: DataFrame, text: str, key: str) -> Data
     The source's words are fetched once per distinct stretch, with some words
     around it, so a source that very many documents repeat is read once.
     """
-    texts = docs.select(F.col(key).alias("text_id"), F.col(text).alias("text"))
     around = LEAST_WORDS
+    firsts = found.select(F.col("source").alias("node"), "source_start", "source_end").distinct()
+    texts = texts_of(docs, found.select(F.col("id").alias("node")), text, key).withColumnRenamed("node", "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -365,21 +369,26 @@ def align_chains(found: DataFrame, docs: DataFrame, text: str, key: str) -> Data
 
     stretch = ["source", "source_start", "source_end"]
     names = ["id", "start", "end", "source", "source_start", "source_end", "identity"]
-    sources = (found.select(*stretch).distinct().join(texts, F.col("source") == F.col("text_id"))
-               .select(*stretch, "text").mapInArrow(cut, "source long, source_start long, source_end long, words binary"))
-    return (found.join(sources, stretch).join(texts, F.col("id") == F.col("text_id"))
-            .select("id", "source", "start", "end", "source_start", "source_end", "words", "text")
+    sources = (firsts.join(texts_of(docs, firsts, text, key), "node").select(F.col("node").alias("source"), *stretch[1:], "text")
+               .mapInArrow(cut, "source long, source_start long, source_end long, words binary"))
+    return (found.join(sources, stretch).join(texts, "id").select("id", "source", "start", "end", "source_start", "source_end", "words", "text")
             .mapInArrow(compare, "id long, start long, `end` long, source long, source_start long, source_end long, identity double"))
 
 
+def _inner() -> Column:
+    """Whether another stretch of the same document holds this one whole; of equal stretches all but the first do."""
+    before = Window.partitionBy("id").orderBy("start", F.desc("end"), "source", "source_start", "source_end")
+    return F.coalesce(F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("end"), F.lit(False))
+
+
 def find_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Passages of ``LEAST_WORDS`` words or more that a document repeats from one with a smaller id.
 
     ``id``, ``start`` and ``end`` (words, from 0, end not included) say where
     the passage stands, ``source`` and its places where it came first, and
-    ``identity`` how alike they are.  Null and short texts have no passages;
-    rows with a null id are left out, and rows that share an id are compared
-    with other ids only.
+    ``identity`` how alike they are.  A passage within another one isn't
+    reported, so copies of copies don't multiply rows.  Null and short texts have no passages; rows with a null id are left
+    out, and rows that share an id are compared with other ids only.
     """
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, chars // BUCKET_CHARS)
@@ -387,7 +396,14 @@ def find_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     found = stored(chain_matches(matches, SEED_WORDS, buckets), "passage-chains")
     mixed = match_seeds(found.where("data IS NOT NULL").select("bucket", "data"), buckets)
     both = found.where("data IS NULL").select(CHAIN).union(chain_matches(mixed, LEAST_WORDS, buckets).select(CHAIN))
-    return align_chains(stored(both, "passage-all-chains"), docs, text, key).distinct()
+    ranked = stored(both.distinct().withColumn("inner", _inner()), "passage-all-chains")
+    outer = stored(align_chains(ranked.where("NOT inner"), docs, text, key), "passages")
+    # A chain within another one only counts where the other has led to no passage.
+    spans = outer.select(F.col("id").alias("span_id"), F.col("start").alias("first"), F.col("end").alias("last")).distinct()
+    rest = stored(ranked.where("inner").join(
+        spans, (F.col("id") == F.col("span_id")) & (F.col("first") <= F.col("start")) & (F.col("end") <= F.col("last")), "left_anti"), "passage-rest")
+    found = outer.union(align_chains(rest, docs, text, key)).distinct()
+    return found.withColumn("inner", _inner()).where("NOT inner").drop("inner")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -396,7 +412,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents without such a passage stay as they are, those with nothing
     left go.
     """
-    spans = find_passages(docs).groupBy(F.col("id").alias("span_id")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = find_passages(docs).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -413,12 +429,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
         return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("span_id"), "left")
-    whole = joined.where("spans IS NULL").select(*[F.col(f"`{c}`") for c in docs.columns])
-    left = joined.where("spans IS NOT NULL").withColumn("text", without("text", "spans")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(spans, F.col("row.doc_id") == F.col("id"), "left")
+    left = (joined.where("spans IS NOT NULL").withColumn("text", without("row.text", "spans"))
+            .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.unionByName(left.select(*[F.col(f"`{c}`") for c in docs.columns]))
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return joined.where("spans IS NULL").select("row.*").unionByName(
+        left.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
