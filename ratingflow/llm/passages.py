@@ -52,34 +52,36 @@ CHANGE_COST, GROWTH_DROP = 4, 12
 BUCKET_CHARS, LEAST_BUCKETS = 8_000_000, 64
 
 
-def deal(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+def deal(keys: np.ndarray, columns: list[np.ndarray], kinds: list[tuple[type, int]], buckets: int) -> pa.RecordBatch:
     """Rows of ``bucket`` and ``data``, the columns' values whose keys fall into the bucket.
 
-    Bytes of the same rank stand together, which makes them easy to compress.
+    A kind says how many of a value's lower bytes are kept.  Bytes of the same
+    rank stand together, which makes them easy to compress.
     """
     bucket = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, np.int64)
-    ordered = [c[order].view(np.uint8).reshape(len(order), c.itemsize) for c in columns]
+    ordered = [c[order].view(np.uint8).reshape(len(order), c.itemsize)[:, :kept] for c, (_, kept) in zip(columns, kinds)]
     data = [b"".join(c[a:b].T.tobytes() for c in ordered) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
     return pa.record_batch([pa.array(bucket[cuts], pa.int32()), pa.array(data, pa.binary())], names=["bucket", "data"])
 
 
-def undeal(data: list[bytes], kinds: list[type]) -> list[np.ndarray]:
+def undeal(data: list[bytes], kinds: list[tuple[type, int]]) -> list[np.ndarray]:
     """The columns of ``deal`` again, from all rows of a bucket."""
-    width = sum(np.dtype(k).itemsize for k in kinds)
+    width = sum(kept for _, kept in kinds)
     parts: list[list[np.ndarray]] = [[] for _ in kinds]
     for row in data:
         n, at = len(row) // width, 0
-        for part, kind in zip(parts, kinds):
-            size = np.dtype(kind).itemsize
-            part.append(np.frombuffer(row, np.uint8, n * size, at).reshape(size, n).T.copy().view(kind).ravel())
-            at += n * size
+        for part, (kind, kept) in zip(parts, kinds):
+            values = np.zeros((n, np.dtype(kind).itemsize), np.uint8)
+            values[:, :kept] = np.frombuffer(row, np.uint8, n * kept, at).reshape(kept, n).T
+            part.append(values.view(kind).ravel())
+            at += n * kept
     return [np.concatenate(p) for p in parts]
 
 
-def per_bucket(dealt: DataFrame, kinds: list[type], work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def per_bucket(dealt: DataFrame, kinds: list[tuple[type, int]], work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """What ``work`` makes of the columns of each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
@@ -97,8 +99,9 @@ def per_bucket(dealt: DataFrame, kinds: list[type], work: Callable[..., Iterator
 
 
 DEALT = "bucket int, data binary"
-SEED_KINDS = [np.uint64, np.int64, np.int32]
-MATCH_KINDS = [np.int64, np.int32, np.int64, np.int32]
+#: Seeds are compared within their bucket, where 6 bytes tell them apart however many buckets there are.
+SEED_KINDS = [(np.uint64, 6), (np.int64, 8), (np.int32, 4)]
+MATCH_KINDS = [(np.int64, 8), (np.int32, 4), (np.int64, 8), (np.int32, 4)]
 
 
 def find_seeds(docs: DataFrame, text: str, key: str, buckets: int) -> DataFrame:
@@ -118,7 +121,7 @@ def find_seeds(docs: DataFrame, text: str, key: str, buckets: int) -> DataFrame:
                     number[order] = np.arange(len(runs)) - np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
                     runs = np.where(number == 0, runs, mix(runs + number.astype(np.uint64)))
                     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-                    yield deal(runs, [runs, ids[first + rows[at]], place[at].astype(np.int32)], buckets)
+                    yield deal(runs, [runs, ids[first + rows[at]], place[at].astype(np.int32)], SEED_KINDS, buckets)
 
     return docs.select(key, text).where(F.col(key).isNotNull()).mapInArrow(run, DEALT)
 
@@ -134,7 +137,7 @@ def match_seeds(seeds: DataFrame, buckets: int) -> DataFrame:
         group = np.cumsum(new) - 1
         shared = np.flatnonzero((doc[first] != doc[last])[group])
         source = first[group[shared]]
-        yield deal(doc[shared], [doc[shared], at[shared], doc[source], at[source]], buckets)
+        yield deal(doc[shared], [doc[shared], at[shared], doc[source], at[source]], MATCH_KINDS, buckets)
 
     return per_bucket(seeds, SEED_KINDS, run, DEALT)
 
@@ -257,7 +260,7 @@ def chain_matches(matches: DataFrame, words: int, buckets: int) -> DataFrame:
                                    pa.nulls(len(found), pa.binary())], names=names)
         if words == SEED_WORDS:
             stretches = mixed_stretches(*columns)
-            dealt = deal(stretches[0], stretches, buckets)
+            dealt = deal(stretches[0], stretches, SEED_KINDS, buckets)
             yield pa.record_batch([*[pa.nulls(dealt.num_rows, pa.int64())] * len(CHAIN), *dealt.columns], names=names)
 
     names = [*CHAIN, "bucket", "data"]
