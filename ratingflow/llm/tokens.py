@@ -31,6 +31,8 @@ from ratingflow.sources.tables import load
 END_ID = 0
 #: Distinct words that a worker remembers the ids of before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Longer parts of a line come up too rarely to be remembered.
+LONGEST_REMEMBERED = 64
 #: Ids per block, about; a longer document is a block of its own.
 BLOCK_IDS = 1 << 17
 
@@ -75,7 +77,8 @@ class Words(dict):
             ids = self[part[:-1]] + self.marks[part[-1]]
         else:
             ids = array("I", self.tokenizer.encode(self.space + part, add_special_tokens=False).ids).tobytes()
-        self[part] = ids
+        if len(part) <= LONGEST_REMEMBERED:
+            self[part] = ids
         return ids
 
 
@@ -92,7 +95,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first, self.later = Words(self.tokenizer, "", {}), Words(self.tokenizer, " ", {})
         self.line_end = self.whole("\n")
 
@@ -110,6 +113,9 @@ class Encoder:
         first, later = self.first, self.later = self._renewed(self.first), self._renewed(self.later)
         line_end, later_ids, out = self.line_end, later.__getitem__, []
         for text in texts:
+            if any(mark in text for mark in self.special):
+                out.append(self.whole(text))
+                continue
             parts: list[bytes | None] = []
             for line in text.split("\n"):
                 start, *rest = line.split(" ")
