@@ -74,8 +74,8 @@ def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarr
     return starts, ends, (sums[ends] - sums[starts]) * inverse[starts]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every word, in order; with ``lower``, ASCII letters count as lower case.
+def word_places(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word, in order; with ``lower``, ASCII letters count as lower case.
 
     A text longer than a piece is read a piece at a time, and a word that
     crosses from one to the next is put together from its parts.
@@ -84,25 +84,30 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     if len(offsets) > 2 or len(data) <= PIECE_BYTES:
         starts, _, values = _words(data, offsets, lower)
-        return mix(values), np.searchsorted(offsets, starts, "right") - 1
-    found: list[np.ndarray] = []
+        return mix(values), starts
+    found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     length = 0  # of the word that reaches the end of what has been read
     for at in range(0, len(data), PIECE_BYTES):
         piece = data[at:at + PIECE_BYTES]
         starts, ends, values = _words(piece, np.array([0, len(piece)]), lower)
+        whole = False
         if length and len(starts) and starts[0] == 0:
             found[-1][-1:] += values[:1] * np.uint64(pow(int(_BASE), length, 2**64))
             length += int(ends[0])
-            values = values[1:]
             whole = ends[0] == len(piece)
-        else:
-            length, whole = 0, False
+            starts, ends, values = starts[1:], ends[1:], values[1:]
         if len(values):
             found.append(values)
+            places.append(at + starts)
         if not whole:
             length = int(ends[-1] - starts[-1]) if len(starts) and ends[-1] == len(piece) else 0
-    hashes = mix(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-    return hashes, np.zeros(len(hashes), np.int64)
+    return mix(np.concatenate(found)), np.concatenate(places)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every word, in order."""
+    hashes, starts = word_places(data, offsets, lower)
+    return hashes, np.searchsorted(offsets, starts, "right") - 1
 
 
 def shingles(hashes: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Document fingerprints that can be subtracted to find what changed.
 
-A text is a set of paragraphs; a long line counts as several, cut where the
-words themselves say so, so an edit moves no cut elsewhere.  Each paragraph
+A text is a set of paragraphs, its lines; a long line counts as several, cut
+where the words themselves say so, so an edit moves no cut elsewhere.  Each paragraph
 digest is added to three cells of an invertible Bloom lookup table.  Cell by
 cell, the difference of two tables holds only the digests that one text has
 and the other lacks.  Cells with a single digest give it away; taking it out
@@ -19,24 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.arrow_text import mix, text_pieces, word_hashes
+from ratingflow.llm.arrow_text import mix, text_pieces, word_places
 
 #: Cells per third of the table that serves as the fingerprint.
 CELLS = 8
 #: A table that fails to peel is followed by one this many times larger.
 GROWTH = 4
-#: A paragraph ends with its line or after a word whose hash has this many low zero bits: every 4 words, about.
-CUT_BITS = 2
+#: Lines with more words than this are cut further, after words whose hash starts with two zero bits: every 4 words, about.
+LONG_LINE, CUT_BITS = 12, 2
 
 
 def digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, digest) of the paragraphs of each row; repeats of a paragraph get digests of their own."""
-    hashes, rows = word_hashes(data, offsets, lower=False)
+    hashes, starts = word_places(data, offsets, lower=False)
+    rows = np.searchsorted(offsets, starts, "right") - 1
     if not len(hashes):
         return rows, hashes
-    ends = (hashes >> np.uint64(64 - CUT_BITS)) == 0
-    ends[:-1] |= rows[1:] != rows[:-1]
-    ends[-1] = True
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    last = np.append((rows[1:] != rows[:-1]) | (line[1:] != line[:-1]), True)  # word of its line
+    lengths = np.diff(np.flatnonzero(last), prepend=-1)
+    ends = last | (((hashes >> np.uint64(64 - CUT_BITS)) == 0) & np.repeat(lengths > LONG_LINE, lengths))
     first = np.concatenate([[0], np.flatnonzero(ends)[:-1] + 1])
     place = np.arange(len(hashes)) - np.repeat(first, np.diff(np.append(first, len(hashes))))
     out = mix(np.add.reduceat(mix(hashes + mix(place.astype(np.uint64))), first))
