@@ -1,7 +1,8 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words.  With a target of, say, 2.3 times
-the source, each of its documents is taken twice for certain and once more
+Every source gets a target number of words, and every document an expected
+number of copies: more for longer documents, so that together they meet the
+target.  Of, say, 2.3 expected copies two are taken for certain and one more
 with probability 0.3.  The extra copies form a Pareto sample: documents are
 ranked by their random odds over their inclusion odds, and the first ones are
 taken until their words reach what the certain copies leave open.  A document
@@ -26,8 +27,10 @@ from ratingflow.sources.tables import load
 MOST_COPIES = 3
 #: Rank buckets per source: a source's cut falls into one of them, which alone is sorted.
 BUCKETS = 4096
-#: Rounds of going on down the ranks, at most, and the share of a target that the closing document is left with.
-ROUNDS, SMALL_GAP = 8, 0.001
+#: Share of a target that the closing document is left with.
+SMALL_GAP = 0.001
+#: A document of twice the length is expected 2**0.25, or 1.19, times as often.
+LENGTH_FAVOR = 0.25
 
 
 def cycled_weight(source: str = "source") -> Column:
@@ -62,18 +65,45 @@ def source_targets(sizes: DataFrame, weight: Column | None = None) -> DataFrame:
                             F.coalesce(F.col("level") * F.col("w"), F.col("top").cast("double"))).alias("target")))
 
 
+def _length_class() -> Column:
+    return F.floor(F.log2(F.greatest(F.col("size"), F.lit(1)))).cast("int")
+
+
+def expected_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``expected``, the copies of a document by its length class (the power of two below its size).
+
+    Copies grow with the length until they reach ``MOST_COPIES``.  The longest
+    classes reach it first, so the level of the others follows from running
+    sums over a source's classes, some twenty.
+    """
+    classes = (sizes.groupBy("source", _length_class().alias("class")).agg(F.sum("size").alias("words"))
+               .withColumn("favor", F.pow(F.lit(2.0), F.col("class") * LENGTH_FAVOR)).alias("a")
+               .join(targets.alias("t"), _same_source("a", "t")).select("a.*", "t.target"))
+    mine = Window.partitionBy("source")
+    longer = mine.orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
+    shorter = mine.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level = ((F.col("target") - MOST_COPIES * F.coalesce(F.sum("words").over(longer), F.lit(0)))
+             / F.nullif(F.sum(F.col("words") * F.col("favor")).over(shorter), F.lit(0.0)))
+    # The longest class that stays below the limit sets the level.
+    below = F.max(F.when(F.col("level") * F.col("favor") <= MOST_COPIES, F.struct("class", "level"))).over(mine)["level"]
+    found = (classes.withColumn("level", level).withColumn("level", below)
+             .withColumn("copies", F.coalesce(F.least(F.lit(float(MOST_COPIES)), F.greatest(F.col("level") * F.col("favor"), F.lit(0.0))), F.lit(float(MOST_COPIES))))
+             .groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("class", "copies"))).alias("expected")))
+    return targets.alias("t").join(found.alias("f"), _same_source("t", "f")).select("t.*", "f.expected")
+
+
 def _same_source(a: str, b: str) -> Column:
     return F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
 
 
 def _with_rank(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """``rows`` joined with their source's target, with their rank in its Pareto sample."""
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    expected = F.try_element_at("expected", _length_class())
     u = (F.shiftrightunsigned("seed", 11) + 0.5) / F.lit(float(1 << 53))
     return (rows.alias("a").join(targets.alias("t"), _same_source("a", "t"))
             .select("a.*", *[F.col(f"t.{c}") for c in targets.columns if c != "source"])
-            .withColumn("certain", F.floor(ratio + 1e-12).cast("int"))
-            .withColumn("p", F.greatest(ratio - F.col("certain"), F.lit(0.0)))
+            .withColumn("certain", F.floor(expected + 1e-12).cast("int"))
+            .withColumn("p", F.greatest(expected - F.col("certain"), F.lit(0.0)))
             .withColumn("rank", F.when(F.col("p") > 1e-12, (u / (1 - u)) / (F.col("p") / (1 - F.col("p")))))
             .withColumn("bucket", F.least(F.floor(BUCKETS * F.col("rank") / (1 + F.col("rank"))), F.lit(BUCKETS - 1)).cast("int")))
 
@@ -104,16 +134,16 @@ def mixing_plan(sizes: DataFrame, weight: Column | None = None) -> DataFrame:
     the gap.  Each cut takes the documents of at most ``most`` words down to a
     bucket, and a rank within that bucket.
     """
-    plan = stored(source_targets(sizes, weight).withColumn(
+    plan = stored(expected_copies(sizes, stored(source_targets(sizes, weight), "mix-shares")).withColumn(
         "cuts", F.array().cast("array<struct<most: double, bucket: int, rank: double>>")), "mix-targets")
-    for turn in range(ROUNDS + 1):
+    while True:
         sampled = _with_rank(sizes, plan)
         left = stored(sampled.groupBy("source").agg((F.max("target") - F.sum(_copies() * F.col("size"))).alias("missing"),
                                                     F.max("target").alias("target")), "mix-left")
         others = (sampled.where(F.col("rank").isNotNull() & ~_in_sample()).alias("a").join(left.alias("l"), _same_source("a", "l"))
                   .select("a.source", "a.size", "a.seed", "a.rank", "a.bucket", "l.missing", "l.target"))
         fitting = others.where((F.col("size") <= F.col("missing")) & (F.col("missing") > SMALL_GAP * F.col("target")))
-        if turn == ROUNDS or fitting.isEmpty():
+        if fitting.isEmpty():
             break
         plan = stored(plan.alias("t").join(_cuts(fitting).alias("c"), _same_source("t", "c"), "left")
                       .select(*[f"t.{c}" for c in plan.columns if c != "cuts"],

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ratingflow.llm import fingerprints, mixing, near_duplicates, packing, passages, quality_rules, tokens
 
@@ -149,6 +150,20 @@ def test_mix_meets_targets_beside_a_dominant_document(spark):
     assert all(abs(got[s] - t) <= 20 for s, t in targets.items())
 
 
+def test_longer_documents_are_taken_more_often_by_their_odds(spark):
+    sizes = (spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a").alias("source"),
+                                      F.element_at(F.array(F.lit(10), F.lit(100), F.lit(1000)), (F.col("id") % 3 + 1).cast("int")).cast("long").alias("size"))
+             .withColumn("seed", F.xxhash64("doc_id")))
+    taken = mixing.count_copies(sizes, mixing.mixing_plan(sizes)).collect()
+    for source in ("a", None):
+        mine = [r for r in taken if r.source == source]
+        copies = {n: np.mean([r.copies for r in mine if r["size"] == n]) for n in (10, 100, 1000)}
+        expected = {n: mine[0].expected[int(np.log2(n))] for n in copies}
+        assert expected[10] < expected[100] < expected[1000]
+        assert sum(n * e for n, e in expected.items()) * 1000 == pytest.approx(mine[0].target)
+        assert copies == pytest.approx(expected, abs=0.06)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -159,7 +174,9 @@ def test_encoder_equals_whole_text_encoding(tokenizer):
     parts = [" ", "  ", "\n", "a", "The", "é", "\t", "1", "'s", ".", "<|endoftext|>", "\x1c", "\xa0", "字", "µ", "ß"]
     rng = random.Random(1)
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(5000)]
-    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    plain = Tokenizer.from_file(tokenizer)
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.encode(["a <|endoftext|>"])[0].endswith(np.uint32(50256).tobytes())
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
 
 
@@ -192,11 +209,30 @@ def test_sequences_hold_every_piece(spark, texts, tokenizer):
 
 
 def test_fingerprint_likeness_equals_that_of_the_digests(spark, texts):
-    rows = spark.createDataFrame([(i, a, b) for i, a in enumerate(texts) for b in texts], "id long, a string, b string")
-    for r in fingerprints.compare_versions(rows, "a", {"b": "b"}).distinct().collect():
-        assert 0 <= r.near_b <= 1
-    same = fingerprints.compare_versions(rows.where("coalesce(a, '') = coalesce(b, '')"), "a", {"b": "b"}).collect()
-    assert all(r.near_b == 1 and r.fingerprint == r.b_fingerprint for r in same)
+    def paragraphs(text):
+        data = (text or "").encode()
+        return set(fingerprints.digests(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[1].tolist())
+
+    rows = [(i * len(texts) + j, a, b) for i, a in enumerate(texts) for j, b in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, a string, b string")
+    for r in fingerprints.compare_versions(docs, "a", {"b": "b"}).collect():
+        a, b = map(paragraphs, rows[r.id][1:])
+        assert r.near_b == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1)
+        if (rows[r.id][1] or "") == (rows[r.id][2] or ""):
+            assert r.fingerprint == r.b_fingerprint
+
+
+def test_a_changed_paragraph_gives_exactly_its_digests():
+    def digests(lines):
+        data = "\n".join(lines).encode()
+        return fingerprints.digests(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+
+    old = [" ".join(words(2 + i % 9, i)) for i in range(200)]
+    new = old[:70] + ["another paragraph here"] + old[71:]
+    rows, keys, signs = fingerprints.differences(digests(old), digests(new), 1)
+    assert dict(zip(keys.tolist(), signs.tolist())) == {int(digests(old[70:71])[1][0]): 1, int(digests(new[70:71])[1][0]): -1}
+    moved = [f"{old[0]} {old[1].split()[0]}", " ".join(old[1].split()[1:]), *old[2:]]
+    assert len(fingerprints.differences(digests(old), digests(moved), 1)[0]) == 4
 
 
 def test_empty_tables(spark, tokenizer):
