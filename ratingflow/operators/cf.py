@@ -164,15 +164,19 @@ def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFr
 
 
 def cf_sums(contrib: DataFrame, business_means: DataFrame, key_cols: tuple[str, ...] = (),
-            extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Weighted deviation sums per pair: S = sum w (r - mean_j), W = sum w, n."""
+            extra_keys: tuple[str, ...] = (), list_used: bool = False) -> DataFrame:
+    """Weighted deviation sums per pair: S = sum w (r - mean_j), W = sum w, n.
+
+    ``list_used`` adds the neighbors themselves (``used``, at most k ids).
+    """
     mj = business_means.select(*key_cols, F.col("business_id").alias("neighbor_id"),
                                F.col("mean_i").alias("mean_j"))
     return (contrib.join(mj, [*key_cols, "neighbor_id"])
             .groupBy(*key_cols, *extra_keys, "user_id", "business_id")
             .agg(F.sum(F.col("similarity") * (F.col("r") - F.col("mean_j"))).alias("s"),
                  F.sum("similarity").alias("w"),
-                 F.count(F.lit(1)).cast("int").alias("n_neighbors")))
+                 F.count(F.lit(1)).cast("int").alias("n_neighbors"),
+                 *([F.collect_list("neighbor_id").alias("used")] if list_used else [])))
 
 
 def cf_score_expr(mu):
@@ -183,24 +187,26 @@ def cf_score_expr(mu):
 
 def predict_item_cf(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
                     means: Means | None = None, k: int = DEFAULT_K,
-                    keep: tuple[str, ...] = (), history_first: bool = False) -> DataFrame:
+                    keep: tuple[str, ...] = (), history_first: bool = False, list_used: bool = False) -> DataFrame:
     """Item-CF score for each distinct pair, falling back to the baseline.
 
     ``pairs`` must hold distinct (user_id, business_id); extra columns listed
     in ``keep`` are carried through.  Output: user_id, business_id, score,
-    n_neighbors, baseline, plus ``keep``.
+    n_neighbors, baseline, plus ``keep`` and, with ``list_used``, the ids of
+    the neighbors behind the score (``used``, empty for the baseline).
     """
     means = means or train_means(train)
     contrib = neighbor_contributions(pairs.select("user_id", "business_id"), train, neighbors, k,
                                      history_first=history_first)
-    sums = cf_sums(contrib, means.businesses)
+    sums = cf_sums(contrib, means.businesses, list_used=list_used)
+    used = [F.coalesce("used", F.array().cast("array<string>")).alias("used")] if list_used else []
     out = (pairs.join(sums, ["user_id", "business_id"], "left")
            .join(means.users.select("user_id", "mean_u"), "user_id", "left")
            .join(means.businesses, "business_id", "left")
            .withColumn("n_neighbors", F.coalesce(F.col("n_neighbors"), F.lit(0)).cast("int")))
     return out.select("user_id", "business_id", *keep,
                       cf_score_expr(means.mu).alias("score"), "n_neighbors",
-                      baseline_expr(means.mu).alias("baseline"))
+                      baseline_expr(means.mu).alias("baseline"), *used)
 
 
 def candidate_strengths(train: DataFrame, neighbors: DataFrame, seed_min_stars: float = 4.0,

@@ -52,7 +52,7 @@ def refresh_pair_sums(old_sums: DataFrame, old_train: DataFrame, new_train: Data
             .where(F.col("n_common") > 0))
 
 
-def changed_neighbor_lists(old_nb: DataFrame, new_nb: DataFrame, max_rank: int = 20) -> DataFrame:
+def changed_neighbor_lists(old_nb: DataFrame, new_nb: DataFrame, max_rank: int) -> DataFrame:
     """Businesses whose top-``max_rank`` neighbor list differs."""
     o = old_nb.where(F.col("rank") <= max_rank).select("business_id", "neighbor_id", F.struct("similarity", "rank").alias("_o"))
     n = new_nb.where(F.col("rank") <= max_rank).select("business_id", "neighbor_id", F.struct("similarity", "rank").alias("_n"))
@@ -60,18 +60,62 @@ def changed_neighbor_lists(old_nb: DataFrame, new_nb: DataFrame, max_rank: int =
     return diff.select("business_id").distinct()
 
 
-def affected_users(changed: DataFrame, new_train: DataFrame, changed_lists: DataFrame,
-                   seed_min_stars: float = 4.0) -> DataFrame:
+def changed_means(old: cf.Means, new: cf.Means) -> DataFrame:
+    """Businesses whose mean train stars differ, appeared or went."""
+    o = old.businesses.select("business_id", F.col("mean_i").alias("_o"))
+    n = new.businesses.select("business_id", F.col("mean_i").alias("_n"))
+    return o.join(n, "business_id", "full").where(~F.col("_o").eqNullSafe(F.col("_n"))).select("business_id")
+
+
+def scored_candidates(train: DataFrame, neighbors: DataFrame, means: cf.Means) -> DataFrame:
+    """Every candidate of the users of ``train`` with its score and the rated businesses behind it.
+
+    At most 50 rows per user, each with at most 20 ids in ``used``.
+    """
+    candidates = cf.candidate_strengths(train, neighbors).select("user_id", "business_id")
+    return (cf.predict_item_cf(candidates, train, neighbors, means, history_first=True, list_used=True)
+            .select("user_id", "business_id", "score", "used"))
+
+
+def score_dependencies(scored: DataFrame) -> DataFrame:
+    """Which users' rows depend on what: (business_id, input, user_id).
+
+    ``input`` is ``mean`` where a business's mean enters one of the user's
+    scores and ``neighbors`` where its neighbor list does.  Candidates without
+    rated neighbors take the baseline, which depends on the mean of all train
+    stars: ``all_stars``, without a business.
+    """
+    own = scored.select("user_id", F.explode(F.array(
+        F.struct("business_id", F.lit("mean").alias("input")),
+        F.struct("business_id", F.lit("neighbors").alias("input")))).alias("d"))
+    used = scored.select("user_id", F.explode("used").alias("business_id"))
+    baseline = scored.where(F.size("used") == 0).select("user_id")
+    return (own.select("d.business_id", "d.input", "user_id")
+            .unionByName(used.withColumn("input", F.lit("mean")))
+            .unionByName(baseline.withColumn("business_id", F.lit(None).cast("string"))
+                         .withColumn("input", F.lit("all_stars")))
+            .distinct())
+
+
+def affected_users(changed: DataFrame, new_train: DataFrame, dependencies: DataFrame, old_nb: DataFrame, new_nb: DataFrame,
+                   old_means: cf.Means, new_means: cf.Means, seed_min_stars: float = 4.0, seed_rank: int = 20) -> DataFrame:
+    """Users of whose recommendations any input changed.
+
+    Besides the users with changed ratings these are the users with a seed
+    whose list of candidates changed, and those that ``dependencies`` leads to
+    from changed neighbor lists and means.
+    """
     seeds = new_train.where(F.col("stars") >= seed_min_stars).select("user_id", "business_id")
-    via_seeds = seeds.join(changed_lists, "business_id", "left_semi").select("user_id")
-    return changed.unionByName(via_seeds).distinct()
-
-
-def refresh_recommendations(old_recs: DataFrame, new_train: DataFrame, new_neighbors: DataFrame,
-                            affected: DataFrame, n: int = 10) -> DataFrame:
-    """Recompute the affected users' top-n; other users keep their stored rows."""
-    means = cf.train_means(new_train)
-    cand = cf.candidate_strengths(new_train.join(affected, "user_id", "left_semi"), new_neighbors)
-    scored = cf.predict_item_cf(cand.select("user_id", "business_id"), new_train, new_neighbors, means)
-    fresh = cf.rank_recommendations(scored, n)
-    return old_recs.join(affected, "user_id", "left_anti").unionByName(fresh)
+    via_seeds = seeds.join(changed_neighbor_lists(old_nb, new_nb, seed_rank), "business_id", "left_semi")
+    moved = (changed_neighbor_lists(old_nb, new_nb, cf.DEFAULT_TOP_K_NEIGHBORS).withColumn("input", F.lit("neighbors"))
+             .unionByName(changed_means(old_means, new_means).withColumn("input", F.lit("mean"))))
+    users = (changed.unionByName(via_seeds.select("user_id"))
+             .unionByName(dependencies.join(moved, ["business_id", "input"], "left_semi").select("user_id")))
+    if old_means.mu != new_means.mu:
+        users = users.unionByName(dependencies.where(F.col("input") == "all_stars").select("user_id"))
+    return users.distinct()
+
+
+def replace_users(old: DataFrame, fresh: DataFrame, users: DataFrame) -> DataFrame:
+    """``old`` with the rows of ``users`` replaced by ``fresh``."""
+    return old.join(users, "user_id", "left_anti").unionByName(fresh)

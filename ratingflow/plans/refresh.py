@@ -1,7 +1,10 @@
 """Refresh jobs run after the review feed lands: ratings, similarity, recommendations.
 
-Each job first publishes the state before the feed (built from the dump),
-then publishes the refreshed version into the same store, replacing it.
+The recommender's tables lie together in one versioned folder.  A refresh
+reads the current version, writes the next one and records it last, so a stop
+at any moment leaves the current version whole and the job can simply run
+again.  With ``state_dir`` a job continues from the version stored there;
+the first run, and a run without it, builds that version from the dump.
 """
 
 from __future__ import annotations
@@ -13,50 +16,104 @@ from ratingflow.plans.store import TableStore
 from ratingflow.plans.workspace import run_dir
 from ratingflow.sources.tables import Tables
 
+# Each level of tables is built from the one before.
+LEVELS = ("ratings", "similarity", "recommendations")
 
-class RefreshState:
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        t = Tables(spark, data_dir)
-        self.store = TableStore(spark, run_dir(spark, name))
-        self.dump = t.reviews
-        latest = self.store.publish("feed_latest", FD.latest_versions(FD.feed_versions(FD.parse_feed(t.review_feed))))
-        self.merged = FD.merge_reviews(self.dump, latest)
-        self.old_ratings = self.store.publish("ratings", R.build_ratings(self.dump))
-        self.touched = RF.touched_pairs(self.dump, latest)
 
-    def new_ratings(self) -> DataFrame:
-        return self.store.publish("ratings", RF.refresh_ratings(self.old_ratings, self.merged, self.touched))
+class RecommenderTables:
+    """One version of the stored tables, up to a level of ``LEVELS``."""
 
+    def __init__(self, store: TableStore, level: str):
+        self.store = store
+        self.name = f"up_to_{level}"
+        self.depth = LEVELS.index(level)
+        self.version, self.path = store.new_version_path(self.name)
+
+    def read(self, table: str) -> DataFrame:
+        return self.store.spark.read.parquet(f"{self.path}/{table}")
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{self.path}/{table}")
+        return self.read(table)
+
+    def record(self) -> RecommenderTables:
+        self.store.record(self.name, self.version)
+        return self
+
+
+def current_tables(store: TableStore, level: str) -> RecommenderTables | None:
+    """The version recorded last, or None before the first."""
+    tables = RecommenderTables(store, level)
+    path = store.path(tables.name)
+    if path is None:
+        return None
+    tables.path = path
+    return tables
+
+
+def build_tables(store: TableStore, reviews: DataFrame, level: str = LEVELS[-1], n: int = 10) -> RecommenderTables:
+    """Every table from the whole review log."""
+    new = RecommenderTables(store, level)
+    train = R.train_rows(new.write("ratings", R.build_ratings(reviews)))
+    if new.depth >= 1:
+        sums = new.write("pair_sums", cf.pair_sums(cf.capped_history(train)))
+        similarity = new.write("similarity", cf.pearson_from_sums(sums))
+        neighbors = new.write("neighbors", cf.similar_businesses(similarity))
+    if new.depth >= 2:
+        scored = new.write("candidates", RF.scored_candidates(train, neighbors, cf.train_means(train)))
+        new.write("dependencies", RF.score_dependencies(scored))
+        new.write("recommendations", cf.rank_recommendations(scored, n))
+    return new.record()
 
-def refresh_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings after the feed, rebuilding only the pairs the feed touched."""
-    return RefreshState(spark, data_dir, "refresh_ratings").new_ratings()
 
+def refresh_tables(store: TableStore, reviews: DataFrame, versions: DataFrame, level: str = LEVELS[-1],
+                   n: int = 10) -> RecommenderTables:
+    """The next version after feed ``versions`` of reviews were merged into ``reviews``.
 
-def _similarity_refresh(spark: SparkSession, data_dir: str, name: str):
-    st = RefreshState(spark, data_dir, name)
-    old_train = R.train_rows(st.old_ratings)
-    old_sums = st.store.publish("pair_sums", cf.pair_sums(cf.capped_history(old_train)))
-    old_sim = st.store.publish("similarity", cf.pearson_from_sums(old_sums))
-    new_train = R.train_rows(st.new_ratings())
-    users = RF.changed_users(old_train, new_train)
-    new_sums = st.store.publish("pair_sums", RF.refresh_pair_sums(old_sums, old_train, new_train, users))
-    new_sim = st.store.publish("similarity", cf.pearson_from_sums(new_sums))
-    return st, old_train, new_train, old_sim, new_sim, users
+    Every table equals a full build from the merged log.  ``touched_users``
+    lists the users whose recommendations were computed anew.
+    """
+    old, new = current_tables(store, level), RecommenderTables(store, level)
+    latest = new.write("feed_latest", FD.latest_versions(versions))
+    old_ratings = old.read("ratings")
+    ratings = new.write("ratings", RF.refresh_ratings(old_ratings, FD.merge_reviews(reviews, latest),
+                                                      RF.touched_pairs(reviews, versions)))
+    if new.depth >= 1:
+        old_train, train = R.train_rows(old_ratings), R.train_rows(ratings)
+        changed = new.write("changed_users", RF.changed_users(old_train, train))
+        sums = new.write("pair_sums", RF.refresh_pair_sums(old.read("pair_sums"), old_train, train, changed))
+        similarity = new.write("similarity", cf.pearson_from_sums(sums))
+        neighbors = new.write("neighbors", cf.similar_businesses(similarity))
+    if new.depth >= 2:
+        means = cf.train_means(train)
+        touched = new.write("touched_users", RF.affected_users(
+            changed, train, old.read("dependencies"), old.read("neighbors"), neighbors, cf.train_means(old_train), means))
+        fresh = new.write("touched_candidates", RF.scored_candidates(
+            train.join(touched, "user_id", "left_semi"), neighbors, means))
+        new.write("candidates", RF.replace_users(old.read("candidates"), fresh, touched))
+        new.write("dependencies", RF.replace_users(old.read("dependencies"), RF.score_dependencies(fresh), touched))
+        new.write("recommendations", RF.replace_users(old.read("recommendations"), cf.rank_recommendations(fresh, n), touched))
+    return new.record()
 
 
-def refresh_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def _after_feed(spark: SparkSession, data_dir: str, state_dir: str | None, level: str) -> RecommenderTables:
+    t = Tables(spark, data_dir)
+    store = TableStore(spark, state_dir or run_dir(spark, f"refresh_{level}"))
+    if current_tables(store, level) is None:
+        build_tables(store, t.reviews, level)
+    return refresh_tables(store, t.reviews, FD.feed_versions(FD.parse_feed(t.review_feed)), level)
+
+
+def refresh_ratings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ratings after the feed, rebuilding only the pairs the feed touched."""
+    return _after_feed(spark, data_dir, state_dir, "ratings").read("ratings")
+
+
+def refresh_item_similarity(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Similarity after the feed, from stored pair sums updated for the changed users only."""
-    st, _ot, _nt, _os, new_sim, _u = _similarity_refresh(spark, data_dir, "refresh_item_similarity")
-    st.store.publish("neighbors", cf.similar_businesses(new_sim))
-    return new_sim
-
-
-def refresh_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Top-n recommendations after the feed, recomputed for the affected users only."""
-    st, old_train, new_train, old_sim, new_sim, users = _similarity_refresh(spark, data_dir, "refresh_recommendations")
-    old_nb = st.store.publish("neighbors", cf.similar_businesses(old_sim))
-    old_recs = st.store.publish("recommendations", cf.recommend_top_n(old_train, old_nb, n))
-    new_nb = st.store.publish("neighbors", cf.similar_businesses(new_sim))
-    affected = RF.affected_users(users, new_train, RF.changed_neighbor_lists(old_nb, new_nb))
-    return st.store.publish("recommendations", RF.refresh_recommendations(old_recs, new_train, new_nb, affected, n))
+    return _after_feed(spark, data_dir, state_dir, "similarity").read("similarity")
+
+
+def refresh_recommendations(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Top-n recommendations after the feed, recomputed for users of whose recommendations an input changed."""
+    return _after_feed(spark, data_dir, state_dir, "recommendations").read("recommendations")
