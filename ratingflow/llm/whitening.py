@@ -33,6 +33,8 @@ COMPONENTS = 32
 NOTHING = 1e-10
 #: Components are done when their error, beside the largest singular value, is below this.
 ACCURACY = 1e-14
+#: Sums of up to so many tasks are added on the driver, which saves a shuffle in each step; those of more tasks are added by Spark first.
+TASKS_AT_ONCE = 256
 
 
 @dataclass
@@ -71,10 +73,13 @@ def summed(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: s
                 value = part(matrix(batch.column(0)))
                 total = value if total is None else total + value
         if total is not None:
-            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "value"])
+            yield pa.record_batch([pa.array([total.tolist()])], names=["sums"])
 
-    sums = vectors.select("x").mapInArrow(run, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).collect()
-    return np.array([r["value"] for r in sorted(sums)])
+    sums = vectors.select("x").mapInArrow(run, f"sums array<{kind}>")
+    if vectors.rdd.getNumPartitions() > TASKS_AT_ONCE:
+        entries = sums.select(F.posexplode("sums").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
+        sums = entries.agg(F.array_sort(F.collect_list(F.struct("at", "value")))["value"].alias("sums"))
+    return np.sum([r["sums"] for r in sums.collect()], axis=0)
 
 
 def _without(vector: np.ndarray, basis: list[np.ndarray], duals: list[np.ndarray]) -> np.ndarray:

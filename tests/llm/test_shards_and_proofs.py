@@ -105,6 +105,13 @@ def test_whitening_equals_a_direct_decomposition(spark):
     assert whitening.identity_error(rows, fit) < 1e-10
 
 
+def test_sums_of_many_tasks_equal_those_of_few(spark, monkeypatch):
+    rows = whitening.whole_vectors(embeddings(spark, [[a / 4, a * a / 8, 1.0] for a in range(40)]), "vec_id", "embedding").repartition(5)
+    few = whitening.summed(rows, lambda x: x.sum(axis=0), "long")
+    monkeypatch.setattr(whitening, "TASKS_AT_ONCE", 2)
+    assert few.tolist() == whitening.summed(rows, lambda x: x.sum(axis=0), "long").tolist()
+
+
 def test_whitening_leaves_out_dimensions_that_do_not_vary(spark):
     vectors = [[a / 4, a / 4, 1.0, b / 2] for a in range(5) for b in range(3)] * 10
     rows = whitening.whole_vectors(embeddings(spark, vectors), "vec_id", "embedding")
