@@ -28,8 +28,8 @@ from ratingflow.sources.tables import load
 
 #: Labelled documents of each class that the marks are learned from, at most.
 LEARNED_DOCUMENTS = 10_000
-#: Log-likelihood ratio from which a word's frequencies differ beyond chance, and the most words kept.
-LEAST_RATIO, MOST_MARKS = 15.0, 50_000
+#: Log-likelihood ratio from which a word's frequencies differ beyond chance.  Few words of the bounded sample reach it.
+LEAST_RATIO = 15.0
 #: Marks that count for a document.
 STRONGEST = 3
 REMEMBERED_TOKENS = 500_000
@@ -108,13 +108,30 @@ def restore(token: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], word) for (a, b), (score, word) in states.items())[1]
 
 
-_EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$|([@$])\1\1+$")
+_EDGES = re.compile(r"^[^\w@$]+|(?<![^\w@$])[^\w@$]+$|([@$])\1\1+$")
 _WORDS = re.compile(r"[^\W\d_]+")
 #: Signs between letters, a look-alike beside a letter, or a doubled letter.
 _DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[*._-]+[^\w\s]*[^\W\d_]|[^\W\d_][^\w\s]*[\d@$!|+(]|[\d@$!|+(][^\w\s]*[^\W\d_]|([^\W\d_])\1")
 _SPACED = re.compile(r"(?<!\S)(?:\w\s){2,}\w(?!\w)")
-#: Longer tokens are keys, links or numbers, not words; they count as they are written.
-LONGEST_WORD = 40
+#: Longer tokens are read in windows of so many characters, each of which starts in the middle of the one before.
+WINDOW = 80
+#: What stands between the words of a long token, and what a window needs to be worth restoring.
+_BREAKS = re.compile(r"[^\w@$!|+(]+|_+")
+_WORTH = re.compile(r"[^\W\d_][\d@$!|+(]|[\d@$!|+(][^\W\d_]| [^\W\d_] |([^\W\d_])\1")
+
+
+def restore_windows(token: str, model: np.ndarray) -> Iterator[str]:
+    """The likeliest words in a long token.
+
+    Words at the edges of a window may be cut, so they are left to the next
+    one; every word of up to 36 characters lies inside some window.
+    """
+    token = _BREAKS.sub(" ", token)
+    for start in range(0, max(1, len(token) - WINDOW // 2), WINDOW // 2):
+        part = token[start:start + WINDOW]
+        if _WORTH.search(part):
+            words = restore(part, model).split()
+            yield from words[start > 0:len(words) - (start + WINDOW < len(token))]
 
 
 class Reader(dict):
@@ -129,10 +146,12 @@ class Reader(dict):
             self.clear()
         words = _WORDS.findall(token)
         bare = _EDGES.sub("", token)
-        if len(bare) <= LONGEST_WORD and _DISGUISED.search(bare):
-            words.append(restore(bare, self.model))
-        if " " in token:
+        if len(bare) > WINDOW // 2:
+            words.extend(restore_windows(bare, self.model))
+        elif " " in token:
             words = restore(token, self.model).split()
+        elif _DISGUISED.search(bare):
+            words.append(restore(bare, self.model))
         if self.marks is None:
             found = tuple((w, 0.0) for w in words)
         else:
@@ -180,7 +199,7 @@ def learn_marks(labelled: DataFrame, model: np.ndarray) -> tuple[dict[str, float
                  + part(nt - F.col("t"), (1 - share) * nt) + part(nc - F.col("c"), (1 - share) * nc))
     weight = F.log(((F.col("t") + 0.5) / (nt + 1)) / ((F.col("c") + 0.5) / (nc + 1)))
     rows = (counts.where("word != ''").select("word", weight.alias("weight"), ratio.alias("ratio"))
-            .where((F.col("weight") > 0) & (F.col("ratio") > LEAST_RATIO)).orderBy(F.desc("ratio"), "word").limit(MOST_MARKS).collect())
+            .where((F.col("weight") > 0) & (F.col("ratio") > LEAST_RATIO)).collect())
     marks = {r["word"]: r["weight"] for r in rows}
     scored = strengths(labelled, model, marks, ["toxic"]).collect()
     return marks, best_cut(np.array([r["strength"] for r in scored]), np.array([r["toxic"] for r in scored]))

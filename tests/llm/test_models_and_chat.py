@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def test_languages_of_held_out_texts(spark):
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    hidden = ["z0rgat", "zorrrgat", "z o r g a t", "z.o.r.g.a.t", "zoorgat", "zorg47", "a z o r g a t"]
+    hidden = ["z0rgat", "zorrrgat", "z o r g a t", "z.o.r.g.a.t", "zoorgat", "zorg47", "a z o r g a t",
+              "thaeri/onowen/ono_tha_wensti_erisi/sti-z0rg4t-tha/eriwen/ononon/wen"]
     rows = [(i, text(ALPHA, 40, i, ["a", "a"] + (["zorgat"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
     rows += [(1000 + i, text(ALPHA, 30, i) + " " + word, 1) for i, word in enumerate(hidden)] + [(2000, None, 0), (2001, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -45,6 +48,14 @@ def test_toxic_texts_and_disguised_words(scored):
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows)
 
 
+def test_long_runs_of_signs_are_read_in_linear_time():
+    reader = toxicity.Reader(np.zeros((toxicity.CLASSES,) * 3), {})
+    start = time.perf_counter()
+    for text_ in (" ".join("0123456789" * 10_000), "a" + "." * 100_000 + "b", "1" * 100_000, "x" * 100_000):
+        assert reader.read(text_) == {}
+    assert time.perf_counter() - start < 60
+
+
 def test_no_labels_means_not_toxic(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
