@@ -118,7 +118,8 @@ def _cuts(fitting: DataFrame) -> DataFrame:
         .select("source", "missing", F.col("cut.bucket").alias("cut_bucket"), "cut.before"), "mix-cuts")
     at_cut = (fitting.alias("a").join(cut.alias("c"), _same_source("a", "c") & (F.col("a.bucket") == F.col("c.cut_bucket")))
               .select("a.*", "c.before"))
-    inside = Window.partitionBy("source").orderBy("rank")
+    # Row by row, so that each cut takes at least one row.  Rows that repeat in full share a rank and come in together.
+    inside = Window.partitionBy("source").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = (at_cut.withColumn("through", F.col("before") + F.sum("size").over(inside)).where("through <= missing")
             .groupBy("source").agg(F.max("rank").alias("cut_rank")))
     return (cut.alias("c").join(last.alias("l"), _same_source("c", "l"), "left")

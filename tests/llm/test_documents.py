@@ -150,6 +150,17 @@ def test_mix_meets_targets_beside_a_dominant_document(spark):
     assert all(abs(got[s] - t) <= 20 for s, t in targets.items())
 
 
+def test_mix_ends_when_repeated_rows_fit_only_apart(spark):
+    rows = [(i // 2, "a", 60, i // 2) for i in range(6)] + [(9, "b", 200, 9)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, n long").withColumn("seed", F.xxhash64("n"))
+    taken = mixing.count_copies(sizes, mixing.mixing_plan(sizes)).collect()
+    got = collections.Counter()
+    for r in taken:
+        got[r.source] += r.copies * r["size"]
+    assert len(taken) == 7 and all(abs(got[r.source] - r.target) <= 200 for r in taken)
+    assert len({(r.doc_id, r.copies) for r in taken}) == 4
+
+
 def test_longer_documents_are_taken_more_often_by_their_odds(spark):
     sizes = (spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a").alias("source"),
                                       F.element_at(F.array(F.lit(10), F.lit(100), F.lit(1000)), (F.col("id") % 3 + 1).cast("int")).cast("long").alias("size"))
