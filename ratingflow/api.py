@@ -45,12 +45,13 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | str) ->
     return _json.read_json_arrays(spark, path, schema)
 
 
-def write_json_array(df: DataFrame, path: str, shards: int | None = 8, order_by: str | None = None) -> None:
-    """Write whole records as at most ``shards`` JSON array files (``None``: sized by row count)."""
-    _json.write_json_arrays(df, path, shards, order_by)
+def write_json_array(df: DataFrame, path: str, shards: int | None = 8, order_by: str | None = None,
+                     file_bytes: int = _json.FILE_BYTES) -> None:
+    """Write whole records as at most ``shards`` JSON array files (``None``: files of at most ``file_bytes``)."""
+    _json.write_json_arrays(df, path, shards, order_by, file_bytes)
 
 
-def convert_jsonl_to_array(spark: SparkSession, src: str, dst: str, shards: int = 8) -> tuple[DataFrame, DataFrame]:
+def convert_jsonl_to_array(spark: SparkSession, src: str, dst: str, shards: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Rewrite JSON-lines review files as JSON array files; returns (records read back, rejected lines)."""
     from ratingflow.plans.feed import convert_jsonl_to_arrays
     return convert_jsonl_to_arrays(spark, src, dst, shards)

@@ -58,7 +58,7 @@ def convert_jsonl_to_arrays(spark: SparkSession, src_root: str, dst: str, shards
 
     Lines that are one JSON object are written as whole review records; the
     others are listed as rejected (feed_file, line_no) in the folder
-    ``<dst>-rejected``.  The number of files follows the number of records
+    ``<dst>-rejected``.  The number of files follows their bytes
     unless ``shards`` is given.  Returns the records read back from the written
     files and the rejected lines.
     """

@@ -59,7 +59,7 @@ def export_review_cohorts(spark: SparkSession, data_dir: str, user_cohort: str =
 
     The flagged reviews are written once as a snapshot; both outputs are
     filtered from that snapshot, so they see the same reviews.  Without
-    ``shards`` each output gets one file per million reviews, so a cohort
+    ``shards`` the files of each output are sized by their bytes, so a cohort
     holding a hot business is still written by many tasks.
     """
     t = Tables(spark, data_dir)

@@ -14,12 +14,15 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingflow.functions.exprs import UNICODE_TRIM
-from ratingflow.plans.workspace import shared_root
+from ratingflow.plans.workspace import materialize, run_dir, shared_root
 from ratingflow.functions.json_fields import (number_or_numeric_text, one_object, string_field,
                                               whole_number_field)
 
@@ -43,7 +46,8 @@ def _frame_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn a partition's JSON records into the lines of one JSON array.
 
     The first record is prefixed with '[', the others with ',', and a final
-    ']' line closes the array.  A partition without records gives ``[]``.
+    ']' line closes the array.  A partition without records gives no
+    file, but for the first, whose file is always written: it gives ``[]``.
     Batches stream through; memory stays bounded.
     """
     started = False
@@ -55,36 +59,82 @@ def _frame_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             prefix.iloc[0] = "["
             started = True
         yield pd.DataFrame({"value": prefix + pdf["j"]})
-    yield pd.DataFrame({"value": ["]" if started else "[]"]})
+    if started or TaskContext.get().partitionId() == 0:
+        yield pd.DataFrame({"value": ["]" if started else "[]"]})
 
 
-# Records per file when the shard count is derived from the data.
-RECORDS_PER_FILE = 1_000_000
+# Most bytes of a file when the number of files is derived from the data.
+FILE_BYTES = 128 << 20
+
+
+def _running_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``end``, where each record ends in the text of its partition."""
+    end = 0
+    for batch in batches:
+        if batch.num_rows:
+            ends = pc.add(pc.cumulative_sum(batch["bytes"]), end)
+            end = ends[-1].as_py()
+            yield pa.RecordBatch.from_arrays([*batch.columns, ends], names=[*batch.schema.names, "end"])
+
+
+def _by_bytes(df: DataFrame, file_bytes: int, order_by: str | None) -> DataFrame | None:
+    """JSON records of ``df``, in one partition for each file of at most ``file_bytes``; None without rows.
+
+    The records are stored once with their place in the running byte total of
+    their partition, so a repeated task puts them into the same files.  Sums
+    over the partitions before turn that place into one in the whole text,
+    which is cut every half ``file_bytes``; a record belongs where it starts.
+    A record of over half ``file_bytes`` is the last to start in its stretch
+    and gets a file of its own.
+    """
+    spark = df.sparkSession
+    if order_by:
+        df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
+    # Each record takes its own bytes, a bracket or comma, and a line end.
+    records = to_json_records(df).select("j", (F.octet_length("j") + 2).cast("long").alias("bytes"),
+                                         F.spark_partition_id().alias("part"))
+    placed = materialize(records.mapInArrow(_running_bytes, "j string, bytes long, part int, end long"),
+                         run_dir(spark, "json_records"))
+    parts = placed.groupBy("part").agg(F.max("end").alias("total"), F.max("bytes").alias("longest"))
+    total, longest = parts.agg(F.sum("total"), F.max("longest")).first()
+    if total is None:
+        return None
+    stretch = max(1, (file_bytes - 2) // 2)  # the closing bracket has a line of its own
+    # One row per partition: a window over all of them is tiny.
+    before = parts.select("part", F.coalesce(F.sum("total").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    file = F.floor((F.col("before") + F.col("end") - F.col("bytes")) / stretch)
+    files = (total - 1) // stretch + 1
+    if longest > stretch:
+        file, files = 2 * file + (F.col("bytes") > stretch).cast("int"), 2 * files
+    return (placed.join(F.broadcast(before), "part").withColumn("file", file.cast("int"))
+            .repartitionById(files, "file").sortWithinPartitions("part", "end").select("j"))
 
 
 def write_json_arrays(df: DataFrame, path: str, shards: int | None = 8, order_by: str | None = None,
-                      records_per_file: int = RECORDS_PER_FILE) -> None:
+                      file_bytes: int = FILE_BYTES) -> None:
     """Write ``df`` as at most ``shards`` files, each one JSON array of whole records.
 
     A JSON array file is written (and later parsed) by a single task, so the
-    number of files has to grow with the data: with ``shards=None`` it is
-    derived from the row count, one file per ``records_per_file`` rows.
+    number of files has to grow with the data: with ``shards=None`` no file
+    exceeds ``file_bytes``, unless it holds a single record that does.
     With ``order_by`` the rows are range-partitioned and sorted on that column,
     so reading the files in name order gives the records in that order.
     Zero rows give a single file holding ``[]``.
     """
     spark = df.sparkSession
     if shards is None:
-        n = df.count()
-        shards = max(1, -(-n // records_per_file))
-    if df.isEmpty():
+        records = _by_bytes(df, file_bytes, order_by)
+    elif df.isEmpty():
+        records = None
+    elif order_by:
+        records = to_json_records(df.repartitionByRange(shards, order_by).sortWithinPartitions(order_by))
+    else:
+        records = to_json_records(df.repartition(shards))
+    if records is None:
         spark.createDataFrame([("[]",)], "value string").coalesce(1).write.text(path)
-        return
-    if order_by:
-        parted = df.repartitionByRange(shards, order_by).sortWithinPartitions(order_by)
     else:
-        parted = df.repartition(shards)
-    to_json_records(parted).mapInPandas(_frame_array, "value string").write.text(path)
+        records.mapInPandas(_frame_array, "value string").write.text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str,

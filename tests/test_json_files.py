@@ -113,3 +113,25 @@ def test_every_shard_of_a_short_table_is_an_array(spark, tmp_path):
     write_json_arrays(spark.range(1), str(tmp_path / "out"), 8)
     files = [p.read_text() for p in (tmp_path / "out").glob("part-*")]
     assert files and sum(len(json.loads(text)) for text in files) == 1
+
+
+def test_files_stay_below_a_number_of_bytes(spark, tmp_path):
+    # lengths vary, with some records over half the limit and one over all of it
+    rows = [(i, "é" * (i % 40) + "x" * (600 if i % 50 == 7 else 1500 if i == 123 else 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "n long, text string").repartition(7)
+    write_json_arrays(df, str(tmp_path / "sorted"), None, order_by="n", file_bytes=1000)
+    write_json_arrays(df, str(tmp_path / "any"), None, file_bytes=1000)
+    write_json_arrays(df, str(tmp_path / "one"), None)
+    for name in ("sorted", "any", "one"):
+        files = sorted((tmp_path / name).glob("part-*"))
+        arrays = [json.loads(f.read_text("utf-8")) for f in files]
+        assert all(arrays[1:])
+        got = [(r["n"], r["text"]) for array in arrays for r in array]
+        assert (got if name == "sorted" else sorted(got)) == rows
+        if name == "one":
+            assert len(files) == 1
+        else:
+            assert all(f.stat().st_size <= 1000 or [r["n"] for r in a] == [123] for f, a in zip(files, arrays))
+            assert len(files) <= 2.5 * sum(f.stat().st_size for f in files) / 1000
+    write_json_arrays(df.limit(0), str(tmp_path / "none"), None)
+    assert [f.read_text() for f in (tmp_path / "none").glob("part-*")] == ["[]\n"]
