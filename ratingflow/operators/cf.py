@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import clamp
+from ratingflow.operators.skew import hot_keys, spread_join
 
 DEFAULT_MIN_COMMON = 3
 DEFAULT_MAX_ITEMS_PER_USER = 500
@@ -143,7 +144,8 @@ def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFr
 
     Pairs join the bounded neighbor list first (at most 200 rows per i), then
     u's ratings on (user_id, neighbor_id), so fan-out never depends on how
-    many ratings a heavy user has.  ``train_keyed=False`` joins ratings shared
+    many ratings a heavy user has.  The pairs of a hot business are spread over
+    several tasks, each with a copy of its neighbor list.  ``train_keyed=False`` joins ratings shared
     by every key, such as every setting of a parameter grid.
 
     ``history_first`` joins u's ratings first and then neighbors on both ids.
@@ -157,7 +159,8 @@ def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFr
     if history_first:
         rated = pairs.join(history, [*tk, "user_id"]).join(near, [*key_cols, "business_id", "neighbor_id"])
     else:
-        rated = pairs.join(near, [*key_cols, "business_id"]).join(history, [*tk, "user_id", "neighbor_id"])
+        by_business = [*key_cols, "business_id"]
+        rated = spread_join(pairs, near, by_business, hot_keys(pairs, by_business), "user_id").join(history, [*tk, "user_id", "neighbor_id"])
     w = Window.partitionBy(*key_cols, "user_id", "business_id").orderBy("rank")
     out = rated.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
     return out if keep_position else out.drop("_pos")
