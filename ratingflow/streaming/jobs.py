@@ -2,7 +2,7 @@
 
 Every job reads its source with ``readStream``, keeps its progress in a
 checkpoint folder, and writes through an exactly-once ``foreachBatch`` sink
-(``BatchLog`` or a versioned ``TableStore`` keyed by batch id), so a stop and
+(``BatchLog``, a ``BucketTable`` or a versioned ``TableStore`` keyed by batch id), so a stop and
 restart neither loses nor repeats work.  Results never depend on how the
 input is cut into batches.
 """
@@ -24,6 +24,7 @@ from ratingflow.plans.scores import PARSED_CTE
 from ratingflow.plans.store import TableStore
 from ratingflow.plans.workspace import materialize, run_dir
 from ratingflow.sources.tables import table_path
+from ratingflow.streaming.buckets import BucketTable
 from ratingflow.streaming.sinks import BatchLog, run_available
 
 
@@ -53,10 +54,11 @@ def business_rating_stats_stream(spark: SparkSession, reviews_path: str, schema:
 
     The stream remembers every review_id, so reviews count once in whatever
     order and however late they arrive, and is then aggregated per business in
-    update mode.  ``build_session`` keeps this state in RocksDB, on disk.  Each batch's updated running totals replace those keys in
-    a versioned table tagged with the batch id, so a replayed batch is skipped.
+    update mode.  ``build_session`` keeps this state in RocksDB, on disk.  Each
+    batch's updated running totals replace those keys in a bucketed table, of
+    which only the touched buckets are rewritten.
     """
-    store = TableStore(spark, f"{root}/store")
+    stats = BucketTable(spark, f"{root}/stats", ["business_id"], STATS_SCHEMA)
     stream = (source(spark, reviews_path, schema, max_files)
               .where(F.col("business_id").isNotNull() & valid_stars("stars"))
               .dropDuplicates(["review_id"])
@@ -64,18 +66,10 @@ def business_rating_stats_stream(spark: SparkSession, reviews_path: str, schema:
               .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("sum_stars"),
                    F.max("loaded_at").alias("last_loaded_at")))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch("stats") >= batch_id:
-            return
-        current = store.read("stats") if store.has("stats") else spark.createDataFrame([], STATS_SCHEMA)
-        upd = current.join(batch.select("business_id"), "business_id", "left_anti").unionByName(batch)
-        store.publish("stats", upd, batch_id)
-
-    q = (stream.writeStream.outputMode("update").foreachBatch(process)
+    q = (stream.writeStream.outputMode("update").foreachBatch(stats.upsert)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    stats = store.read("stats") if store.has("stats") else spark.createDataFrame([], STATS_SCHEMA)
-    return stats.select("business_id", "n_reviews", (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars"),
+    return stats.read().select("business_id", "n_reviews", (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars"),
                         "last_loaded_at")
 
 
@@ -208,31 +202,20 @@ def score_band_counts_stream(spark: SparkSession, payloads_path: str, schema: St
     """Served scores per hour of served_at and band, however late the payloads arrive.
 
     The state is one count per hour and band.  Each batch's updated counts
-    replace those keys in a versioned table.  Hours are cut from served_at as
+    replace those keys in a bucketed table.  Hours are cut from served_at as
     it is written, so no time zone moves them.
     """
-    store = TableStore(spark, f"{root}/store")
+    table = BucketTable(spark, f"{root}/band_counts", ["window_start", "band"], BAND_COUNT_SCHEMA)
     stream = source(spark, payloads_path, schema, max_files)
     hour = F.col("served_at") - F.make_dt_interval(mins=F.minute("served_at"), secs=F.expr("extract(SECOND FROM served_at)"))
     counts = (stream.select(hour.alias("window_start"), S.band_or_unscored_from_payload("payload").alias("band"))
               .groupBy("window_start", "band").agg(F.count(F.lit(1)).alias("n_payloads"))
               .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")).select(*BAND_COUNT_COLUMNS))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch("band_counts") >= batch_id:
-            return
-        current = (store.read("band_counts") if store.has("band_counts")
-                   else spark.createDataFrame([], BAND_COUNT_SCHEMA))
-        keys = ["window_start", "band"]
-        upd = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        store.publish("band_counts", upd, batch_id)
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(process)
+    q = (counts.writeStream.outputMode("update").foreachBatch(table.upsert)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    if not store.has("band_counts"):
-        return spark.createDataFrame([], BAND_COUNT_SCHEMA)
-    return store.read("band_counts").select(*BAND_COUNT_COLUMNS)
+    return table.read().select(*BAND_COUNT_COLUMNS)
 
 
 # ---------------------------------------------------------------- score requests
