@@ -16,6 +16,7 @@ from ratingflow.operators import boosted as B, catalog as C, cf, features as FT,
 from ratingflow.operators import ratings as R, scores as S
 from ratingflow.operators.evaluate import compare_to_reference, long_scores, rmse_table
 from ratingflow.plans.catalog import POSITIONS_CTE as _POSITIONS_CTE
+from ratingflow.plans.parallel import side_by_side
 from ratingflow.plans.quality import MEMBER_DATE_CTE as _MEMBER_DATE_CTE
 from ratingflow.plans.recommender import RATINGS_CTE as _RATINGS_CTE
 from ratingflow.plans.recommender import CFModel
@@ -52,6 +53,13 @@ class RecommenderArtifacts:
         t = self.tables
         self.ratings = self.store.publish("ratings", R.build_ratings(t.reviews))
         self.train = R.train_rows(self.ratings)
+        # The blend weight has models of its own, fitted on other rows.
+        _, self.alpha_table = side_by_side(self.spark, [
+            self._fit_models, lambda: self.store.publish("alpha", fit_hybrid_alpha_table(self.spark, self.ratings, t))])
+        self.alpha = float(self.alpha_table.first()["alpha"])
+
+    def _fit_models(self) -> None:
+        t = self.tables
         sim = self.store.publish("similarity", cf.item_similarity(self.train))
         self.cf = CFModel(self.spark, self.train, similarity=sim,
                           neighbors=self.store.publish("neighbors", cf.similar_businesses(sim)))
@@ -61,8 +69,6 @@ class RecommenderArtifacts:
         self.model = B.train_boosted(self.features.where(F.col("split") == "train"))
         self.model_path = f"{self.root}/boosted_model"
         B.save(self.model, self.model_path)
-        self.alpha_table = self.store.publish("alpha", fit_hybrid_alpha_table(self.spark, self.ratings, t))
-        self.alpha = float(self.alpha_table.first()["alpha"])
 
     def _load(self) -> None:
         self.ratings = self.store.read("ratings")
