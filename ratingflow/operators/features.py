@@ -19,6 +19,7 @@ from ratingflow.operators.quality import category_entries, member_date
 
 FOLDS = 5
 ALL_TRAIN = -1  # statistics target meaning "every training rating"
+ALL_TARGETS = (ALL_TRAIN, *range(FOLDS))
 DEFAULT_AS_OF = "2025-01-01"
 FEATURE_COLUMNS = ["u_n", "u_mean", "u_std", "u_min", "u_max", "u_review_count", "u_average_stars",
                    "u_useful", "u_days_member", "u_missing", "b_n", "b_mean", "b_std", "b_min", "b_max",
@@ -71,9 +72,9 @@ def business_features(train: DataFrame, businesses: DataFrame) -> DataFrame:
                     "has_saturday_hours"))
 
 
-def out_of_fold_stats(train: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Rating statistics per (key, target): target f uses the folds other than f,
-    target -1 uses all training ratings.
+def out_of_fold_stats(train: DataFrame, key: str, prefix: str, wanted: tuple[int, ...] = ALL_TARGETS) -> DataFrame:
+    """Rating statistics per (key, target) for the ``wanted`` targets: target f uses
+    the folds other than f, target -1 uses all training ratings.
 
     Partial sums per (key, fold) are fanned out to the targets they feed and
     summed again, so the work is a fixed multiple of one grouped aggregate.
@@ -83,7 +84,7 @@ def out_of_fold_stats(train: DataFrame, key: str, prefix: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"),
                      F.sum(F.col("stars") * F.col("stars")).alias("ss"),
                      F.min("stars").alias("mn"), F.max("stars").alias("mx")))
-    targets = F.filter(F.array(*[F.lit(t) for t in [ALL_TRAIN, *range(FOLDS)]]),
+    targets = F.filter(F.array(*[F.lit(t) for t in wanted]),
                        lambda t: t != F.col("fold"))
     fanned = per_fold.withColumn("target", F.explode(targets))
     agg = fanned.groupBy(key, "target").agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
@@ -108,23 +109,25 @@ def pair_features(rows: DataFrame, train: DataFrame, users: DataFrame, businesse
     if "split" in cols:
         fold = bucket_fold("bucket")
         target = F.when(F.col("split") == "train", fold).otherwise(F.lit(ALL_TRAIN))
+        wanted = ALL_TARGETS
     else:
         fold = F.lit(None).cast("int")
         target = F.lit(ALL_TRAIN)
+        wanted = (ALL_TRAIN,)
     base = rows.withColumn("fold", fold).withColumn("target", target)
     # Statistics and catalog fields are combined per (id, target) first --
     # small tables, one row per id and target -- so the rating rows take one
     # join per side instead of two.
-    targets = F.explode(F.array(*[F.lit(t) for t in [ALL_TRAIN, *range(FOLDS)]]))
+    targets = F.explode(F.array(*[F.lit(t) for t in wanted]))
     uc = user_catalog_features(users, as_of).select(
         "user_id", F.col("review_count").alias("u_review_count"), F.col("average_stars").alias("u_average_stars"),
         F.col("useful").alias("u_useful"), F.col("days_member").alias("u_days_member"))
     bc = business_catalog_features(businesses).select(
         "business_id", F.col("review_count").alias("b_review_count"), F.col("stars").alias("b_stars"),
         F.col("n_categories").alias("b_n_categories"), F.col("has_saturday_hours").alias("b_has_saturday"))
-    uside = out_of_fold_stats(train, "user_id", "u_").join(uc.withColumn("target", targets),
+    uside = out_of_fold_stats(train, "user_id", "u_", wanted).join(uc.withColumn("target", targets),
                                                             ["user_id", "target"], "full")
-    bside = out_of_fold_stats(train, "business_id", "b_").join(bc.withColumn("target", targets),
+    bside = out_of_fold_stats(train, "business_id", "b_", wanted).join(bc.withColumn("target", targets),
                                                                 ["business_id", "target"], "full")
     j = base.join(uside, ["user_id", "target"], "left").join(bside, ["business_id", "target"], "left")
     m = F.lit(float(mu) if mu is not None else 0.0)
