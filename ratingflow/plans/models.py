@@ -9,6 +9,8 @@ process the artifacts built for a data folder are reused.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,10 +204,12 @@ def measure_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     a = artifacts(spark, data_dir)
     train = a.features.where(F.col("split") == "train")
     test = a.features.where(F.col("split") == "test")
+    inputs_without = {left_out: [c for c in FT.FEATURE_COLUMNS if c not in group]
+                      for left_out, group in FT.FEATURE_GROUPS.items()}
+    fits = side_by_side(spark, [partial(B.train_boosted, train, inputs) for inputs in inputs_without.values()])
     squares = None
-    for left_out, group in {"none": [], **FT.FEATURE_GROUPS}.items():
-        inputs = [c for c in FT.FEATURE_COLUMNS if c not in group]
-        model = B.train_boosted(train, inputs) if group else a.model
+    for left_out, inputs, model in [("none", FT.FEATURE_COLUMNS, a.model),
+                                    *zip(inputs_without, inputs_without.values(), fits)]:
         rows = B.predict_boosted(model, test, keep=("label",)).select(
             F.lit(left_out).alias("left_out"), F.lit(len(inputs)).alias("n_features"),
             F.pow(F.col("score") - F.col("label"), 2).alias("square"))
