@@ -88,11 +88,16 @@ def item_similarity(train: DataFrame, min_common: int = DEFAULT_MIN_COMMON,
 
 def similar_businesses(similarity: DataFrame, k: int = DEFAULT_TOP_K_NEIGHBORS,
                        key_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Top-k positively correlated neighbors of each business, in both directions."""
-    pos = similarity.where(F.col("similarity") > 0)
-    both = (pos.select(*key_cols, "business_id", "neighbor_id", "similarity")
-            .unionByName(pos.select(*key_cols, F.col("neighbor_id").alias("business_id"),
-                                    F.col("business_id").alias("neighbor_id"), "similarity")))
+    """Top-k positively correlated neighbors of each business, in both directions.
+
+    Each row gives both directions itself: a union of two selections would
+    compute ``similarity`` twice.
+    """
+    there = F.struct("business_id", "neighbor_id")
+    back = F.struct(F.col("neighbor_id").alias("business_id"), F.col("business_id").alias("neighbor_id"))
+    both = (similarity.where(F.col("similarity") > 0)
+            .select(*key_cols, F.explode(F.array(there, back)).alias("_pair"), "similarity")
+            .select(*key_cols, "_pair.business_id", "_pair.neighbor_id", "similarity"))
     w = Window.partitionBy(*key_cols, "business_id").orderBy(F.col("similarity").desc(),
                                                             F.col("neighbor_id").asc())
     return (both.withColumn("rank", F.row_number().over(w).cast("int"))
