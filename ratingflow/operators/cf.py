@@ -52,7 +52,11 @@ def pair_sums(history: DataFrame, key_cols: tuple[str, ...] = ()) -> DataFrame:
         F.col("a.business_id").alias("business_id"),
         F.col("b.business_id").alias("neighbor_id"),
         F.col("a.stars").alias("x"), F.col("b.stars").alias("y"))
-    return joined.groupBy(*key_cols, "business_id", "neighbor_id").agg(
+    return _co_rating_sums(joined, key_cols)
+
+
+def _co_rating_sums(co_ratings: DataFrame, key_cols: tuple[str, ...]) -> DataFrame:
+    return co_ratings.groupBy(*key_cols, "business_id", "neighbor_id").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
@@ -60,6 +64,35 @@ def pair_sums(history: DataFrame, key_cols: tuple[str, ...] = ()) -> DataFrame:
         F.sum(F.col("x") * F.col("y")).alias("sxy"))
 
 
+def left_out_pair_sums(train: DataFrame, folds: int,
+                       max_items_per_user: int = DEFAULT_MAX_ITEMS_PER_USER) -> DataFrame:
+    """``pair_sums`` of the ``folds`` models that each leave one fold of ``train`` out, keyed by it (``cv``).
+
+    Each rating carries a bit for every model whose capped history holds it.
+    So a co-rating is joined and shuffled once, and repeated for its models
+    only where its pair is summed.
+    """
+    so_far = (Window.partitionBy("user_id").orderBy("bucket", "business_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    models = F.lit(0)
+    for f in range(folds):
+        fits = F.col("fold") != f
+        place = F.count_if(fits).over(so_far)
+        models = models.bitwiseOR(F.when(fits & (place <= max_items_per_user), 1 << f).otherwise(0))
+    history = train.select("user_id", "business_id", "stars", models.alias("models")).where(F.col("models") != 0)
+    a, b = history.alias("a"), history.alias("b")
+    shared = F.col("a.models").bitwiseAND(F.col("b.models"))
+    co_ratings = a.join(b, (F.col("a.user_id") == F.col("b.user_id"))
+                        & (F.col("a.business_id") < F.col("b.business_id")) & (shared != 0)).select(
+        F.col("a.business_id").alias("business_id"), F.col("b.business_id").alias("neighbor_id"),
+        F.col("a.stars").alias("x"), F.col("b.stars").alias("y"), shared.alias("models"))
+    # A set number of partitions: they grow several times over after the shuffle.
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of_model = F.array(*[F.when(F.col("models").bitwiseAND(1 << f) != 0, f) for f in range(folds)])
+    return _co_rating_sums(co_ratings.repartition(parts, "business_id", "neighbor_id")
+                           .withColumn("cv", F.explode(of_model)).where(F.col("cv").isNotNull()), ("cv",))
+
+
 def pearson_from_sums(sums: DataFrame, min_common=DEFAULT_MIN_COMMON,
                       key_cols: tuple[str, ...] = ()) -> DataFrame:
     """Pearson correlation from co-rating sums, rounded to nine places.
@@ -144,28 +177,44 @@ def baseline_predictions(pairs: DataFrame, means: Means) -> DataFrame:
 def neighbor_contributions(pairs: DataFrame, train: DataFrame, neighbors: DataFrame,
                            k: int = DEFAULT_K, key_cols: tuple[str, ...] = (),
                            keep_position: bool = False, train_keyed: bool = True,
-                           history_first: bool = False) -> DataFrame:
+                           history_first: bool = False, other_than: str | None = None) -> DataFrame:
     """For each pair (u, i): up to k neighbors j of i that u rated, best rank first.
 
-    Pairs join the bounded neighbor list first (at most 200 rows per i), then
-    u's ratings on (user_id, neighbor_id), so fan-out never depends on how
-    many ratings a heavy user has.  The pairs of a hot business are spread over
-    several tasks, each with a copy of its neighbor list.  ``train_keyed=False`` joins ratings shared
-    by every key, such as every setting of a parameter grid.
-
-    ``history_first`` joins u's ratings first and then neighbors on both ids.
-    It suits pairs that are bounded per user, such as recommendation
-    candidates: the rows in between are then a bounded multiple of the ratings,
-    and no business meets its neighbor list in one task.
+    A pair meets the shorter of two lists first, i's neighbors (at most 200) or
+    u's ratings, and then the other on both ids.  So the rows in between follow
+    neither how many ratings a heavy user has nor how many neighbors a popular
+    business has.  The pairs of a hot business are spread over several tasks.
+    ``train_keyed=False`` joins ratings shared by every key, such as every
+    setting of a parameter grid; ``other_than`` names a column of ``train``
+    whose value must then differ from the key, such as the fold left out.
+
+    ``history_first`` joins u's ratings first for every pair.  It suits pairs
+    that are bounded per user, such as recommendation candidates: the rows in
+    between are then a bounded multiple of the ratings.
     """
     tk = key_cols if train_keyed else ()
-    history = train.select(*tk, "user_id", F.col("business_id").alias("neighbor_id"), F.col("stars").alias("r"))
+    history = train.select(*tk, "user_id", F.col("business_id").alias("neighbor_id"), F.col("stars").alias("r"),
+                           *([F.col(other_than).alias("_own")] if other_than else []))
     near = neighbors.select(*key_cols, "business_id", "neighbor_id", "similarity", "rank")
+
+    def usable(rated: DataFrame) -> DataFrame:
+        return rated.where(F.col("_own") != F.col(key_cols[0])).drop("_own") if other_than else rated
+
+    def by_history(some: DataFrame) -> DataFrame:
+        return usable(some.join(history, [*tk, "user_id"])).join(near, [*key_cols, "business_id", "neighbor_id"])
+
     if history_first:
-        rated = pairs.join(history, [*tk, "user_id"]).join(near, [*key_cols, "business_id", "neighbor_id"])
+        rated = by_history(pairs)
     else:
         by_business = [*key_cols, "business_id"]
-        rated = spread_join(pairs, near, by_business, hot_keys(pairs, by_business), "user_id").join(history, [*tk, "user_id", "neighbor_id"])
+        hot = hot_keys(pairs, by_business)
+        listed = near.groupBy(*by_business).agg(F.count(F.lit(1)).alias("_listed"))
+        ratings = history.groupBy(*tk, "user_id").agg(F.count(F.lit(1)).alias("_ratings"))
+        sized = spread_join(pairs, listed, by_business, hot, "user_id").join(ratings, [*tk, "user_id"])
+        few = F.col("_ratings") <= F.col("_listed")
+        by_list = usable(spread_join(sized.where(~few), near, by_business, hot, "user_id")
+                         .join(history, [*tk, "user_id", "neighbor_id"]))
+        rated = by_history(sized.where(few)).unionByName(by_list).drop("_listed", "_ratings")
     w = Window.partitionBy(*key_cols, "user_id", "business_id").orderBy("rank")
     out = rated.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= k)
     return out if keep_position else out.drop("_pos")
@@ -248,10 +297,14 @@ def rank_recommendations(scored: DataFrame, n: int = 10) -> DataFrame:
 
 
 def recommend_top_n(train: DataFrame, neighbors: DataFrame, n: int = 10, k: int = DEFAULT_K,
-                    means: Means | None = None) -> DataFrame:
-    """Best unseen businesses per user, ranked by item-CF score."""
+                    means: Means | None = None, candidates: DataFrame | None = None) -> DataFrame:
+    """Best unseen businesses per user, ranked by item-CF score.
+
+    Scoring reads the candidates more than once: large jobs store the result of
+    ``candidate_strengths`` and give it as ``candidates``.
+    """
     means = means or train_means(train)
-    cand = candidate_strengths(train, neighbors)
+    cand = candidate_strengths(train, neighbors) if candidates is None else candidates
     scored = predict_item_cf(cand.select("user_id", "business_id"), train, neighbors, means, k,
                              history_first=True)
     return rank_recommendations(scored, n)

@@ -34,7 +34,8 @@ def tune_item_cf_table(fit: DataFrame, validation: DataFrame, ks=K_GRID, min_com
     sums = cf.pair_sums(cf.capped_history(fit, max_items_per_user)).withColumn(
         "min_common", F.explode(_lits(min_commons)))
     sim = cf.pearson_from_sums(sums, F.col("min_common"), key_cols=("min_common",))
-    nb = cf.similar_businesses(sim, top_k, key_cols=("min_common",))
+    nb = materialize(cf.similar_businesses(sim, top_k, key_cols=("min_common",)),
+                     f"{run_dir(fit.sparkSession, 'tune_item_cf')}/neighbors")
     pairs = validation.select("user_id", "business_id", "stars").withColumn(
         "min_common", F.explode(_lits(min_commons)))
     contrib = cf.neighbor_contributions(pairs.select("min_common", "user_id", "business_id"), fit, nb,
@@ -72,15 +73,15 @@ def cross_validate_table(train: DataFrame, folds: int = FOLDS, k: int = cf.DEFAU
     tr = train.select("user_id", "business_id", "stars", "bucket").withColumn("fold", bucket_fold("bucket", folds))
     # Each rating feeds the models of the folds it is not in.
     fit = tr.withColumn("cv", F.explode(F.filter(_lits(range(folds)), lambda f: f != F.col("fold"))))
-    sim = cf.pearson_from_sums(cf.pair_sums(cf.capped_history(fit, max_items_per_user, key_cols=("cv",)),
-                                            key_cols=("cv",)), min_common, key_cols=("cv",))
-    nb = cf.similar_businesses(sim, top_k, key_cols=("cv",))
+    sim = cf.pearson_from_sums(cf.left_out_pair_sums(tr, folds, max_items_per_user), min_common, key_cols=("cv",))
+    nb = materialize(cf.similar_businesses(sim, top_k, key_cols=("cv",)),
+                     f"{run_dir(train.sparkSession, 'cross_validate_item_cf')}/neighbors")
     mu = fit.groupBy("cv").agg(F.avg("stars").alias("mu"))
     um = fit.groupBy("cv", "user_id").agg(F.avg("stars").alias("mean_u"))
     bm = fit.groupBy("cv", "business_id").agg(F.avg("stars").alias("mean_i"))
     held = tr.select(F.col("fold").alias("cv"), "user_id", "business_id", "stars")
-    contrib = cf.neighbor_contributions(held.select("cv", "user_id", "business_id"), fit, nb, k,
-                                        key_cols=("cv",))
+    contrib = cf.neighbor_contributions(held.select("cv", "user_id", "business_id"), tr, nb, k,
+                                        key_cols=("cv",), train_keyed=False, other_than="fold")
     s = cf.cf_sums(contrib, bm, key_cols=("cv",))
     scored = (held.join(s, ["cv", "user_id", "business_id"], "left")
               .join(um, ["cv", "user_id"], "left").join(bm, ["cv", "business_id"], "left")

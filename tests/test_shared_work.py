@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ratingflow.functions.exprs import bucket_fold
 from ratingflow.operators import cf, features as FT, ratings as R
+from ratingflow.operators.refresh import SUM_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -20,3 +24,25 @@ def test_pairs_to_score_take_only_whole_train_statistics(spark):
     every = FT.out_of_fold_stats(train, "user_id", "u_").where(f"target = {FT.ALL_TRAIN}")
     wanted = FT.out_of_fold_stats(train, "user_id", "u_", (FT.ALL_TRAIN,))
     assert sorted(map(tuple, wanted.collect())) == sorted(map(tuple, every.collect()))
+
+
+def test_left_out_folds_share_one_join_and_keep_their_own_history_limits(spark):
+    train = _train(spark).withColumn("fold", bucket_fold("bucket")).cache()
+    sums = cf.left_out_pair_sums(train, 5, max_items_per_user=3)
+    got = sorted(map(tuple, sums.select("cv", "business_id", "neighbor_id", *SUM_COLUMNS).collect()))
+    want = []
+    for f in range(5):
+        alone = cf.pair_sums(cf.capped_history(train.where(F.col("fold") != f), 3))
+        want += map(tuple, alone.select(F.lit(f), "business_id", "neighbor_id", *SUM_COLUMNS).collect())
+    assert got == sorted(want)
+
+
+def test_pairs_do_not_meet_every_neighbor_of_a_popular_business(spark):
+    """One rating per user and 150 neighbors: a pair passes on one row, not 150."""
+    train = spark.range(100).select(F.format_string("u%d", "id").alias("user_id"), F.lit("n7").alias("business_id"),
+                                    F.lit(4.0).alias("stars"))
+    neighbors = spark.range(1, 151).select(F.lit("popular").alias("business_id"), F.format_string("n%d", "id").alias("neighbor_id"),
+                                           F.lit(0.5).alias("similarity"), F.col("id").cast("int").alias("rank"))
+    contributions = cf.neighbor_contributions(train.select("user_id", F.lit("popular").alias("business_id")), train, neighbors)
+    assert {(r.neighbor_id, r["rank"]) for r in contributions.collect()} == {("n7", 7)} and contributions.count() == 100
+    assert "_listed" in contributions._jdf.queryExecution().optimizedPlan().toString()
