@@ -1,9 +1,9 @@
 """Incremental maintenance of ratings, similarity and recommendations.
 
 After the feed is merged, only the (user, business) pairs it touched are
-rebuilt, and only the users whose training ratings changed contribute new
-co-rating sums.  Pair sums are additive over users, so the refreshed sums are
-the stored sums minus the changed users' old contribution plus their new one;
+rebuilt, and only co-ratings with a changed training rating contribute to the
+co-rating sums.  Pair sums are additive, so the refreshed sums are the stored
+sums minus those co-ratings' old contribution plus their new one;
 with star values that are exact in floating point this equals a full rebuild.
 """
 
@@ -40,14 +40,37 @@ def changed_users(old_train: DataFrame, new_train: DataFrame) -> DataFrame:
     return diff.select("user_id").distinct()
 
 
+def pair_sum_changes(old_train: DataFrame, new_train: DataFrame, users: DataFrame,
+                     max_items_per_user: int = cf.DEFAULT_MAX_ITEMS_PER_USER) -> DataFrame:
+    """What each changed co-rating of ``users`` adds to the sums of its pair.
+
+    Co-ratings of two unchanged ratings leave their sums as they are and give no row.
+    """
+    def ratings(train: DataFrame, version: str) -> DataFrame:
+        theirs = cf.capped_history(train.join(users, "user_id", "left_semi"), max_items_per_user)
+        return theirs.withColumnRenamed("stars", version)
+
+    history = (ratings(old_train, "old").join(ratings(new_train, "new"), ["user_id", "business_id"], "full")
+               .withColumn("changed", ~F.col("old").eqNullSafe(F.col("new"))))
+    a, b = history.alias("a"), history.alias("b")
+    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.business_id") < F.col("b.business_id"))
+                   & (F.col("a.changed") | F.col("b.changed")))
+
+    def terms(version: str) -> list[F.Column]:
+        x, y = F.col(f"a.{version}"), F.col(f"b.{version}")
+        there = x.isNotNull() & y.isNotNull()
+        return [F.when(there, term).otherwise(F.lit(0)) for term in (F.lit(1).cast("long"), x, y, x * x, y * y, x * y)]
+
+    return (pairs.where((F.col("a.old").isNotNull() & F.col("b.old").isNotNull())
+                        | (F.col("a.new").isNotNull() & F.col("b.new").isNotNull()))
+            .select(F.col("a.business_id").alias("business_id"), F.col("b.business_id").alias("neighbor_id"),
+                    *[(new - old).alias(c) for c, new, old in zip(SUM_COLUMNS, terms("new"), terms("old"))]))
+
+
 def refresh_pair_sums(old_sums: DataFrame, old_train: DataFrame, new_train: DataFrame, users: DataFrame,
                       max_items_per_user: int = cf.DEFAULT_MAX_ITEMS_PER_USER) -> DataFrame:
-    def part(train, sign):
-        s = cf.pair_sums(cf.capped_history(train.join(users, "user_id", "left_semi"), max_items_per_user))
-        return s.select("business_id", "neighbor_id", *[(F.col(c) * sign).alias(c) for c in SUM_COLUMNS])
-
     allp = (old_sums.select("business_id", "neighbor_id", *SUM_COLUMNS)
-            .unionByName(part(old_train, -1)).unionByName(part(new_train, 1)))
+            .unionByName(pair_sum_changes(old_train, new_train, users, max_items_per_user)))
     return (allp.groupBy("business_id", "neighbor_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
             .where(F.col("n_common") > 0))
 
@@ -67,12 +90,12 @@ def changed_means(old: cf.Means, new: cf.Means) -> DataFrame:
     return o.join(n, "business_id", "full").where(~F.col("_o").eqNullSafe(F.col("_n"))).select("business_id")
 
 
-def scored_candidates(train: DataFrame, neighbors: DataFrame, means: cf.Means) -> DataFrame:
-    """Every candidate of the users of ``train`` with its score and the rated businesses behind it.
+def scored_candidates(candidates: DataFrame, train: DataFrame, neighbors: DataFrame, means: cf.Means) -> DataFrame:
+    """Every candidate (user_id, business_id) with its score and the rated businesses behind it.
 
-    At most 50 rows per user, each with at most 20 ids in ``used``.
+    At most 50 rows per user, each with at most 20 ids in ``used``.  Scoring
+    reads ``candidates`` more than once, so they should be stored.
     """
-    candidates = cf.candidate_strengths(train, neighbors).select("user_id", "business_id")
     return (cf.predict_item_cf(candidates, train, neighbors, means, history_first=True, list_used=True)
             .select("user_id", "business_id", "score", "used"))
 
@@ -83,7 +106,7 @@ def score_dependencies(scored: DataFrame) -> DataFrame:
     ``input`` is ``mean`` where a business's mean enters one of the user's
     scores and ``neighbors`` where its neighbor list does.  Candidates without
     rated neighbors take the baseline, which depends on the mean of all train
-    stars: ``all_stars``, without a business.
+    stars: ``all_stars``, without a business.  Rows may repeat.
     """
     own = scored.select("user_id", F.explode(F.array(
         F.struct("business_id", F.lit("mean").alias("input")),
@@ -93,8 +116,7 @@ def score_dependencies(scored: DataFrame) -> DataFrame:
     return (own.select("d.business_id", "d.input", "user_id")
             .unionByName(used.withColumn("input", F.lit("mean")))
             .unionByName(baseline.withColumn("business_id", F.lit(None).cast("string"))
-                         .withColumn("input", F.lit("all_stars")))
-            .distinct())
+                         .withColumn("input", F.lit("all_stars"))))
 
 
 def affected_users(changed: DataFrame, new_train: DataFrame, dependencies: DataFrame, old_nb: DataFrame, new_nb: DataFrame,

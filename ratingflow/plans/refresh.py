@@ -60,8 +60,8 @@ def build_tables(store: TableStore, reviews: DataFrame, level: str = LEVELS[-1],
         similarity = new.write("similarity", cf.pearson_from_sums(sums))
         neighbors = new.write("neighbors", cf.similar_businesses(similarity))
     if new.depth >= 2:
-        scored = new.write("candidates", RF.scored_candidates(train, neighbors, cf.train_means(train)))
-        new.write("dependencies", RF.score_dependencies(scored))
+        picked = new.write("picked", cf.candidate_strengths(train, neighbors).select("user_id", "business_id"))
+        scored = new.write("candidates", RF.scored_candidates(picked, train, neighbors, cf.train_means(train)))
         new.write("recommendations", cf.rank_recommendations(scored, n))
     return new.record()
 
@@ -87,11 +87,11 @@ def refresh_tables(store: TableStore, reviews: DataFrame, versions: DataFrame, l
     if new.depth >= 2:
         means = cf.train_means(train)
         touched = new.write("touched_users", RF.affected_users(
-            changed, train, old.read("dependencies"), old.read("neighbors"), neighbors, cf.train_means(old_train), means))
-        fresh = new.write("touched_candidates", RF.scored_candidates(
-            train.join(touched, "user_id", "left_semi"), neighbors, means))
+            changed, train, RF.score_dependencies(old.read("candidates")), old.read("neighbors"), neighbors, cf.train_means(old_train), means))
+        their_train = train.join(touched, "user_id", "left_semi")
+        picked = new.write("picked", cf.candidate_strengths(their_train, neighbors).select("user_id", "business_id"))
+        fresh = new.write("touched_candidates", RF.scored_candidates(picked, their_train, neighbors, means))
         new.write("candidates", RF.replace_users(old.read("candidates"), fresh, touched))
-        new.write("dependencies", RF.replace_users(old.read("dependencies"), RF.score_dependencies(fresh), touched))
         new.write("recommendations", RF.replace_users(old.read("recommendations"), cf.rank_recommendations(fresh, n), touched))
     return new.record()
 

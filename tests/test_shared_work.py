@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import bucket_fold
-from ratingflow.operators import cf, features as FT, ratings as R
-from ratingflow.operators.refresh import SUM_COLUMNS
+from ratingflow.operators import cf, features as FT, ratings as R, refresh as RF
 from tests.conftest import data_dir
 
 
@@ -29,11 +28,11 @@ def test_pairs_to_score_take_only_whole_train_statistics(spark):
 def test_left_out_folds_share_one_join_and_keep_their_own_history_limits(spark):
     train = _train(spark).withColumn("fold", bucket_fold("bucket")).cache()
     sums = cf.left_out_pair_sums(train, 5, max_items_per_user=3)
-    got = sorted(map(tuple, sums.select("cv", "business_id", "neighbor_id", *SUM_COLUMNS).collect()))
+    got = sorted(map(tuple, sums.select("cv", "business_id", "neighbor_id", *RF.SUM_COLUMNS).collect()))
     want = []
     for f in range(5):
         alone = cf.pair_sums(cf.capped_history(train.where(F.col("fold") != f), 3))
-        want += map(tuple, alone.select(F.lit(f), "business_id", "neighbor_id", *SUM_COLUMNS).collect())
+        want += map(tuple, alone.select(F.lit(f), "business_id", "neighbor_id", *RF.SUM_COLUMNS).collect())
     assert got == sorted(want)
 
 
@@ -46,3 +45,14 @@ def test_pairs_do_not_meet_every_neighbor_of_a_popular_business(spark):
     contributions = cf.neighbor_contributions(train.select("user_id", F.lit("popular").alias("business_id")), train, neighbors)
     assert {(r.neighbor_id, r["rank"]) for r in contributions.collect()} == {("n7", 7)} and contributions.count() == 100
     assert "_listed" in contributions._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unchanged_ratings_add_nothing_to_refreshed_sums(spark):
+    columns = "user_id string, business_id string, stars double, bucket string"
+    old = spark.createDataFrame([("u", b, 3.0, "40") for b in "abcd"], columns)
+    new = spark.createDataFrame([("u", b, 5.0 if b == "a" else 3.0, "40") for b in "abcd"], columns)
+    users = old.select("user_id").distinct()
+    assert {(r.business_id, r.neighbor_id) for r in RF.pair_sum_changes(old, new, users).collect()} == {("a", b) for b in "bcd"}
+    refreshed = RF.refresh_pair_sums(cf.pair_sums(cf.capped_history(old)), old, new, users)
+    full = cf.pair_sums(cf.capped_history(new))
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.select(refreshed.columns).collect()))
