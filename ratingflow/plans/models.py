@@ -92,6 +92,11 @@ class RecommenderArtifacts:
     def predict_boosted(self, pairs: DataFrame) -> DataFrame:
         return B.predict_boosted(self.model, self.pair_features(pairs))
 
+    def candidates(self) -> DataFrame:
+        """Every user's unseen businesses to score, stored because scoring reads them more than once."""
+        found = cf.candidate_strengths(self.train, self.cf.neighbors).select("user_id", "business_id")
+        return materialize(found, f"{run_dir(self.spark, 'candidates')}/candidates")
+
     def predict_hybrid(self, pairs: DataFrame, history_first: bool = False) -> DataFrame:
         """cf, n_neighbors, boosted and the blended score for distinct pairs."""
         cfp = self.cf.predict(pairs.select("user_id", "business_id"), history_first=history_first).select(
@@ -120,7 +125,7 @@ def fit_hybrid_alpha_table(spark: SparkSession, ratings: DataFrame, t: Tables) -
     """Blend weight fitted on the validation slice with models fitted on the rest of training."""
     fit = R.fit_rows(ratings)
     val = R.validation_rows(ratings)
-    cf_fit = CFModel(spark, fit)
+    cf_fit = CFModel(spark, fit, persist_dir=run_dir(spark, "alpha_similarity"))
     relabeled = (fit.select("user_id", "business_id", "stars", "bucket", F.lit("train").alias("split"))
                  .unionByName(val.select("user_id", "business_id", "stars", "bucket", F.lit("test").alias("split"))))
     feats = FT.pair_features(relabeled, fit, t.users, t.businesses, cf_fit.means.mu)
@@ -229,11 +234,14 @@ def build_recommender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.compare_models()
 
 
-def recommend_top_n_hybrid(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Top-n unseen businesses per user by hybrid score, written as a table."""
+def recommend_top_n_hybrid(spark: SparkSession, data_dir: str, n: int = 10,
+                           candidates: DataFrame | None = None) -> DataFrame:
+    """Top-n unseen businesses per user by hybrid score, written as a table.
+
+    ``candidates`` are those of ``RecommenderArtifacts.candidates``, if they are at hand.
+    """
     a = artifacts(spark, data_dir)
-    cand = cf.candidate_strengths(a.train, a.cf.neighbors)
-    scored = a.predict_hybrid(cand.select("user_id", "business_id"), history_first=True)
+    scored = a.predict_hybrid(a.candidates() if candidates is None else candidates, history_first=True)
     return a.store.publish("recommendations_hybrid", cf.rank_recommendations(scored, n))
 
 

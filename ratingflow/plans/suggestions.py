@@ -45,9 +45,10 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str, n: int = G.LIST
     rated = a.train.select("user_id", "business_id")
     popular = G.popular_picks(wanted, rated.join(wanted, "user_id", "left_semi"),
                               G.popularity(a.train, rated.select("business_id").distinct()), n)
+    candidates = a.candidates()
     by_model = {
-        "item_cf": cf.recommend_top_n(a.train, a.cf.neighbors, n=n, means=a.cf.means),
-        "hybrid": recommend_top_n_hybrid(spark, data_dir, n),
+        "item_cf": cf.recommend_top_n(a.train, a.cf.neighbors, n=n, means=a.cf.means, candidates=candidates),
+        "hybrid": recommend_top_n_hybrid(spark, data_dir, n, candidates),
         "popular": popular.withColumn("rank", F.col("pick") + 1),
     }
     lists = None
