@@ -7,7 +7,8 @@ table never has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,13 @@ def train_boosted(features: DataFrame, inputs: list[str] = FEATURE_COLUMNS, **pa
     p = {**GBT_PARAMS, **params}
     assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in inputs], outputCol="_features")
     gbt = GBTRegressor(featuresCol="_features", labelCol="label", predictionCol="_prediction", **p)
-    train = _numeric(features.where(F.col("label").isNotNull()))
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    # A fit passes over its rows many times: their vectors are put together once.
+    train = (assembler.transform(_numeric(features.where(F.col("label").isNotNull())))
+             .select("label", "_features").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return PipelineModel([assembler, gbt.fit(train)])
+    finally:
+        train.unpersist()
 
 
 def feature_importances(model: PipelineModel, spark: SparkSession) -> DataFrame:

@@ -66,7 +66,14 @@ def _co_rating_sums(co_ratings: DataFrame, key_cols: tuple[str, ...]) -> DataFra
 
 def left_out_pair_sums(train: DataFrame, folds: int,
                        max_items_per_user: int = DEFAULT_MAX_ITEMS_PER_USER) -> DataFrame:
-    """``pair_sums`` of the ``folds`` models that each leave one fold of ``train`` out, keyed by it (``cv``).
+    """``pair_sums`` of the ``folds`` models that each leave one fold of ``train`` out, keyed by it (``cv``)."""
+    return pair_sums_by_model(train, [F.col("fold") != f for f in range(folds)], "cv", max_items_per_user)
+
+
+def pair_sums_by_model(train: DataFrame, fits: list[F.Column], key: str = "model",
+                       max_items_per_user: int = DEFAULT_MAX_ITEMS_PER_USER) -> DataFrame:
+    """``pair_sums`` of several models, each fitted on the rows of ``train`` where its condition in ``fits``
+    holds, keyed by the model's place in that list.
 
     Each rating carries a bit for every model whose capped history holds it.
     So a co-rating is joined and shuffled once, and repeated for its models
@@ -75,10 +82,9 @@ def left_out_pair_sums(train: DataFrame, folds: int,
     so_far = (Window.partitionBy("user_id").orderBy("bucket", "business_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     models = F.lit(0)
-    for f in range(folds):
-        fits = F.col("fold") != f
-        place = F.count_if(fits).over(so_far)
-        models = models.bitwiseOR(F.when(fits & (place <= max_items_per_user), 1 << f).otherwise(0))
+    for m, fitted in enumerate(fits):
+        place = F.count_if(fitted).over(so_far)
+        models = models.bitwiseOR(F.when(fitted & (place <= max_items_per_user), 1 << m).otherwise(0))
     history = train.select("user_id", "business_id", "stars", models.alias("models")).where(F.col("models") != 0)
     a, b = history.alias("a"), history.alias("b")
     shared = F.col("a.models").bitwiseAND(F.col("b.models"))
@@ -88,9 +94,9 @@ def left_out_pair_sums(train: DataFrame, folds: int,
         F.col("a.stars").alias("x"), F.col("b.stars").alias("y"), shared.alias("models"))
     # A set number of partitions: they grow several times over after the shuffle.
     parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    of_model = F.array(*[F.when(F.col("models").bitwiseAND(1 << f) != 0, f) for f in range(folds)])
+    of_model = F.array(*[F.when(F.col("models").bitwiseAND(1 << m) != 0, m) for m in range(len(fits))])
     return _co_rating_sums(co_ratings.repartition(parts, "business_id", "neighbor_id")
-                           .withColumn("cv", F.explode(of_model)).where(F.col("cv").isNotNull()), ("cv",))
+                           .withColumn(key, F.explode(of_model)).where(F.col(key).isNotNull()), (key,))
 
 
 def pearson_from_sums(sums: DataFrame, min_common=DEFAULT_MIN_COMMON,

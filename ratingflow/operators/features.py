@@ -2,9 +2,9 @@
 
 Rating statistics come from training ratings only.  For a training row they
 are computed from the other four folds, so no row ever sees its own label;
-for any other row from all training ratings.  Statistics are built from
-per-(user, fold) partial sums, so each side needs one small aggregate rather
-than a pass per fold.
+for any other row from all training ratings.  Each side needs one grouped
+aggregate, which holds the statistics of every fold side by side, rather than
+a pass per fold.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import bucket_fold
 from ratingflow.operators.quality import category_entries, member_date
+from ratingflow.operators.skew import hot_keys, spread_join
 
 FOLDS = 5
 ALL_TRAIN = -1  # statistics target meaning "every training rating"
 ALL_TARGETS = (ALL_TRAIN, *range(FOLDS))
 DEFAULT_AS_OF = "2025-01-01"
+STATS = ("n", "mean", "std", "min", "max")
 FEATURE_COLUMNS = ["u_n", "u_mean", "u_std", "u_min", "u_max", "u_review_count", "u_average_stars",
                    "u_useful", "u_days_member", "u_missing", "b_n", "b_mean", "b_std", "b_min", "b_max",
                    "b_review_count", "b_stars", "b_n_categories", "b_has_saturday", "b_missing"]
@@ -72,29 +74,30 @@ def business_features(train: DataFrame, businesses: DataFrame) -> DataFrame:
                     "has_saturday_hours"))
 
 
-def out_of_fold_stats(train: DataFrame, key: str, prefix: str, wanted: tuple[int, ...] = ALL_TARGETS) -> DataFrame:
-    """Rating statistics per (key, target) for the ``wanted`` targets: target f uses
-    the folds other than f, target -1 uses all training ratings.
+def stats_by_target(train: DataFrame, key: str, wanted: tuple[int, ...] = ALL_TARGETS) -> DataFrame:
+    """Rating statistics of every ``key`` for the ``wanted`` targets, side by side in the array ``stats``:
+    target f uses the folds other than f, target -1 uses all training ratings.
 
-    Partial sums per (key, fold) are fanned out to the targets they feed and
-    summed again, so the work is a fixed multiple of one grouped aggregate.
+    One grouped aggregate, combined map-side, sums every target at once.
     """
-    per_fold = (train.withColumn("fold", bucket_fold("bucket"))
-                .groupBy(key, "fold")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"),
-                     F.sum(F.col("stars") * F.col("stars")).alias("ss"),
-                     F.min("stars").alias("mn"), F.max("stars").alias("mx")))
-    targets = F.filter(F.array(*[F.lit(t) for t in wanted]),
-                       lambda t: t != F.col("fold"))
-    fanned = per_fold.withColumn("target", F.explode(targets))
-    agg = fanned.groupBy(key, "target").agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
-                                            F.sum("ss").alias("ss"), F.min("mn").alias("mn"),
-                                            F.max("mx").alias("mx"))
-    mean = F.col("s") / F.col("n")
-    var = F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0))
-    return agg.select(key, "target", F.col("n").alias(f"{prefix}n"), mean.alias(f"{prefix}mean"),
-                      F.sqrt(var).alias(f"{prefix}std"), F.col("mn").alias(f"{prefix}min"),
-                      F.col("mx").alias(f"{prefix}max"))
+    def of(target: int) -> F.Column:
+        stars = F.when(F.col("fold") != target, F.col("stars"))  # no fold is -1
+        n, mean = F.count(stars), F.sum(stars) / F.count(stars)
+        var = F.greatest(F.sum(stars * stars) / F.count(stars) - mean * mean, F.lit(0.0))
+        return F.struct(n.alias("n"), mean.alias("mean"), F.when(n > 0, F.sqrt(var)).alias("std"),
+                        F.min(stars).alias("min"), F.max(stars).alias("max"))
+
+    return (train.select(key, "stars", bucket_fold("bucket").alias("fold"))
+            .groupBy(key).agg(F.array(*[of(t) for t in wanted]).alias("stats")))
+
+
+def out_of_fold_stats(train: DataFrame, key: str, prefix: str, wanted: tuple[int, ...] = ALL_TARGETS) -> DataFrame:
+    """``stats_by_target`` as one row per (key, target) that has ratings."""
+    targets = F.array(*[F.lit(t) for t in wanted])
+    return (stats_by_target(train, key, wanted)
+            .select(key, F.explode(F.arrays_zip(targets.alias("target"), "stats")).alias("_of"))
+            .where(F.col("_of.stats.n") > 0)
+            .select(key, "_of.target", *[F.col(f"_of.stats.{c}").alias(f"{prefix}{c}") for c in STATS]))
 
 
 def pair_features(rows: DataFrame, train: DataFrame, users: DataFrame, businesses: DataFrame,
@@ -115,21 +118,24 @@ def pair_features(rows: DataFrame, train: DataFrame, users: DataFrame, businesse
         target = F.lit(ALL_TRAIN)
         wanted = (ALL_TRAIN,)
     base = rows.withColumn("fold", fold).withColumn("target", target)
-    # Statistics and catalog fields are combined per (id, target) first --
-    # small tables, one row per id and target -- so the rating rows take one
-    # join per side instead of two.
-    targets = F.explode(F.array(*[F.lit(t) for t in wanted]))
+    # Statistics and catalog fields are combined per id first -- small tables,
+    # one row per id -- so the rating rows take one join per side.
     uc = user_catalog_features(users, as_of).select(
         "user_id", F.col("review_count").alias("u_review_count"), F.col("average_stars").alias("u_average_stars"),
         F.col("useful").alias("u_useful"), F.col("days_member").alias("u_days_member"))
     bc = business_catalog_features(businesses).select(
         "business_id", F.col("review_count").alias("b_review_count"), F.col("stars").alias("b_stars"),
         F.col("n_categories").alias("b_n_categories"), F.col("has_saturday_hours").alias("b_has_saturday"))
-    uside = out_of_fold_stats(train, "user_id", "u_", wanted).join(uc.withColumn("target", targets),
-                                                            ["user_id", "target"], "full")
-    bside = out_of_fold_stats(train, "business_id", "b_", wanted).join(bc.withColumn("target", targets),
-                                                                ["business_id", "target"], "full")
-    j = base.join(uside, ["user_id", "target"], "left").join(bside, ["business_id", "target"], "left")
+    uside = stats_by_target(train, "user_id", wanted).join(uc, "user_id", "full")
+    bside = stats_by_target(train, "business_id", wanted).join(bc, "business_id", "full")
+
+    def own(prefix: str) -> dict[str, F.Column]:
+        stats = F.get("stats", F.col("target") - F.lit(wanted[0]))
+        return {f"{prefix}{c}": stats[c] for c in STATS}
+
+    j = base.join(uside, "user_id", "left").withColumns(own("u_")).drop("stats")
+    j = (spread_join(j, bside, ["business_id"], hot_keys(rows, ["business_id"]), "user_id", "left")
+         .withColumns(own("b_")).drop("stats"))
     m = F.lit(float(mu) if mu is not None else 0.0)
     zero_l = F.lit(0).cast("long")
     filled = {

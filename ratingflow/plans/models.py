@@ -55,14 +55,19 @@ class RecommenderArtifacts:
         t = self.tables
         self.ratings = self.store.publish("ratings", R.build_ratings(t.reviews))
         self.train = R.train_rows(self.ratings)
-        # The blend weight has models of its own, fitted on other rows.
+        # The blend weight has models of its own, fitted on fewer rows; most co-ratings count for both.
+        sums = cf.pair_sums_by_model(self.train, [F.lit(True), R.outside_validation()])
+        both = materialize(cf.pearson_from_sums(sums, key_cols=("model",)),
+                           f"{run_dir(self.spark, 'similarities')}/similarities")
+        main, alpha = [both.where(F.col("model") == m).drop("model") for m in range(2)]
         _, self.alpha_table = side_by_side(self.spark, [
-            self._fit_models, lambda: self.store.publish("alpha", fit_hybrid_alpha_table(self.spark, self.ratings, t))])
+            partial(self._fit_models, main),
+            lambda: self.store.publish("alpha", fit_hybrid_alpha_table(self.spark, self.ratings, t, alpha))])
         self.alpha = float(self.alpha_table.first()["alpha"])
 
-    def _fit_models(self) -> None:
+    def _fit_models(self, similarity: DataFrame) -> None:
         t = self.tables
-        sim = self.store.publish("similarity", cf.item_similarity(self.train))
+        sim = self.store.publish("similarity", similarity)
         self.cf = CFModel(self.spark, self.train, similarity=sim,
                           neighbors=self.store.publish("neighbors", cf.similar_businesses(sim)))
         self.mu = self.cf.means.mu
@@ -121,13 +126,17 @@ class RecommenderArtifacts:
             "model", "n", "n_scored", "rmse", "reduction", "relative_reduction")
 
 
-def fit_hybrid_alpha_table(spark: SparkSession, ratings: DataFrame, t: Tables) -> DataFrame:
-    """Blend weight fitted on the validation slice with models fitted on the rest of training."""
+def fit_hybrid_alpha_table(spark: SparkSession, ratings: DataFrame, t: Tables, similarity: DataFrame) -> DataFrame:
+    """Blend weight fitted on the validation slice with models fitted on the rest of training.
+
+    ``similarity`` is that of businesses over the rest of training.
+    """
     fit = R.fit_rows(ratings)
     val = R.validation_rows(ratings)
-    cf_fit = CFModel(spark, fit, persist_dir=run_dir(spark, "alpha_similarity"))
-    relabeled = (fit.select("user_id", "business_id", "stars", "bucket", F.lit("train").alias("split"))
-                 .unionByName(val.select("user_id", "business_id", "stars", "bucket", F.lit("test").alias("split"))))
+    cf_fit = CFModel(spark, fit, persist_dir=run_dir(spark, "alpha_neighbors"), similarity=similarity)
+    relabeled = R.train_rows(ratings).select(
+        "user_id", "business_id", "stars", "bucket",
+        F.when(R.outside_validation(), "train").otherwise("test").alias("split"))
     feats = FT.pair_features(relabeled, fit, t.users, t.businesses, cf_fit.means.mu)
     feats = materialize(feats, f"{run_dir(spark, 'alpha_features')}/features")
     model = B.train_boosted(feats.where(F.col("split") == "train"))

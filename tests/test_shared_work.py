@@ -56,3 +56,24 @@ def test_unchanged_ratings_add_nothing_to_refreshed_sums(spark):
     refreshed = RF.refresh_pair_sums(cf.pair_sums(cf.capped_history(old)), old, new, users)
     full = cf.pair_sums(cf.capped_history(new))
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.select(refreshed.columns).collect()))
+
+
+def test_rating_rows_meet_one_row_per_user_and_business(spark):
+    """The statistics of every fold come with that row, so nothing is repeated per fold."""
+    d = data_dir("sf0.001")
+    ratings = R.build_ratings(spark.read.parquet(f"{d}/reviews.parquet"))
+    users, businesses = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("users", "businesses"))
+    plan = FT.pair_features(ratings, R.train_rows(ratings), users, businesses, 3.0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "_part" in plan  # only the rows of hot businesses are spread
+
+
+def test_models_on_part_of_the_ratings_share_one_join_and_keep_their_own_history_limits(spark):
+    train = _train(spark).cache()
+    sums = cf.pair_sums_by_model(train, [F.lit(True), R.outside_validation()], max_items_per_user=3)
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+    got = sorted(map(tuple, sums.select("model", "business_id", "neighbor_id", *RF.SUM_COLUMNS).collect()))
+    want = []
+    for m, rows in enumerate([train, R.fit_rows(train)]):
+        alone = cf.pair_sums(cf.capped_history(rows, 3))
+        want += map(tuple, alone.select(F.lit(m), "business_id", "neighbor_id", *RF.SUM_COLUMNS).collect())
+    assert got == sorted(want)
