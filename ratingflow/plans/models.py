@@ -255,10 +255,12 @@ def recommend_top_n_hybrid(spark: SparkSession, data_dir: str, n: int = 10,
 
 
 def _resolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the requested pairs, stored because scoring reads them more than once."""
     t = Tables(spark, data_dir)
     up = C.positions(t.users, "user_id")
     bp = C.positions(t.businesses, "business_id")
-    return C.resolve_pairs(t.score_requests, up, bp).select("request_id", "user_id", "business_id")
+    resolved = C.resolve_pairs(t.score_requests, up, bp).select("request_id", "user_id", "business_id")
+    return materialize(resolved, f"{run_dir(spark, 'resolved_requests')}/requests")
 
 
 def score_requests_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:

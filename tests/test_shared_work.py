@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.exprs import bucket_fold
 from ratingflow.operators import cf, features as FT, ratings as R, refresh as RF
+from ratingflow.plans import models as M
 from tests.conftest import data_dir
 
 
@@ -77,3 +78,8 @@ def test_models_on_part_of_the_ratings_share_one_join_and_keep_their_own_history
         alone = cf.pair_sums(cf.capped_history(rows, 3))
         want += map(tuple, alone.select(F.lit(m), "business_id", "neighbor_id", *RF.SUM_COLUMNS).collect())
     assert got == sorted(want)
+
+
+def test_scoring_reads_stored_requests(spark):
+    """Scoring reads the requested pairs several times; their positions are looked up once."""
+    assert "Join" not in M._resolved_requests(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
